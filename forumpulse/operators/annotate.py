@@ -151,7 +151,10 @@ def with_mentions(tokenized: DataFrame, model: GazetteerModel) -> DataFrame:
 def entity_mentions(posts: DataFrame, model: GazetteerModel) -> DataFrame:
     """One row per surviving gazetteer match: kind, post_id, start_pos, end_pos, label, phrase."""
     tagged = with_mentions(with_tokens(posts.filter(F.col("text").isNotNull())), model)
-    return tagged.select("kind", "post_id", F.inline("mentions"))
+    # The outer form keeps the optimizer from copying the whole annotation
+    # into an inferred "mentions is not empty" filter below this step.
+    rows = tagged.select("kind", "post_id", F.inline_outer("mentions"))
+    return rows.filter(F.col("start_pos").isNotNull())
 
 
 def post_tokens(posts: DataFrame) -> DataFrame:
