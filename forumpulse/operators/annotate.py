@@ -20,6 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forumpulse.functions.barrier import settle
 from forumpulse.functions.lookup import collect_bounded
 from forumpulse.functions.text import KEY_SEP, gaps, index_range, kept_normals, normal, normals, tokens
 
@@ -60,10 +61,12 @@ def with_tokens(posts: DataFrame, text_col: str = "text") -> DataFrame:
     ``_kp`` (positions of kept tokens) and ``_kn`` (their normals)."""
     tok = tokens(F.col(text_col))
     out = posts.withColumn("_tok", tok).withColumn("_gap", gaps(F.col(text_col)))
-    out = out.withColumn("_nrm", normals(F.col("_tok")))
+    out = settle(out, ["_tok", "_gap"])
+    out = settle(out.withColumn("_nrm", normals(F.col("_tok"))), ["_nrm"])
     out = out.withColumn("_kp", F.filter(index_range(F.size("_tok")),
                                          lambda i: F.col("_nrm").getItem(i).isNotNull()))
-    return out.withColumn("_kn", F.transform("_kp", lambda i: F.col("_nrm").getItem(i)))
+    out = settle(out, ["_kp"])
+    return settle(out.withColumn("_kn", F.transform("_kp", lambda i: F.col("_nrm").getItem(i))), ["_kn"])
 
 
 def _candidates(model: GazetteerModel) -> Column:
@@ -71,10 +74,9 @@ def _candidates(model: GazetteerModel) -> Column:
     if not model.entries:
         return F.array().cast("array<struct<s:int,len:int,label:string>>")
     lookup = F.create_map(*[x for e in model.entries for x in (F.lit(e[0]), F.lit(e[1]))])
-    firsts = F.array(*[F.lit(f) for f in sorted({e[3] for e in model.entries})])
     kn = F.col("_kn")
     n_kept = F.size(kn)
-    present = F.array_intersect(kn, firsts)
+    present = F.col("_present")
 
     def at_start(s: Column) -> Column:
         options = []
@@ -142,10 +144,13 @@ def _mention(m: Column) -> Column:
 
 def with_mentions(tokenized: DataFrame, model: GazetteerModel) -> DataFrame:
     """Add ``_surv`` (surviving matches over kept tokens), ``mentions`` and ``tags``."""
-    out = tokenized.withColumn("_cand", _candidates(model))
-    out = out.withColumn("_surv", _survivors(F.col("_cand"), model))
+    firsts = F.array(*[F.lit(f) for f in sorted({e[3] for e in model.entries})]) if model.entries \
+        else F.array().cast("array<string>")
+    out = settle(tokenized.withColumn("_present", F.array_intersect(F.col("_kn"), firsts)), ["_present"])
+    out = settle(out.withColumn("_cand", _candidates(model)), ["_cand"])
+    out = settle(out.withColumn("_surv", _survivors(F.col("_cand"), model)), ["_surv"])
     out = out.withColumn("mentions", F.transform("_surv", _mention))
-    return out.withColumn("tags", _tags(F.col("_surv")))
+    return settle(out.withColumn("tags", _tags(F.col("_surv"))), ["mentions", "tags"])
 
 
 def entity_mentions(posts: DataFrame, model: GazetteerModel) -> DataFrame:

@@ -18,6 +18,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forumpulse.functions.barrier import settle
 from forumpulse.operators.annotate import GazetteerModel, with_mentions, with_tokens
 from forumpulse.operators.sentiment import SentimentModel, with_sentiment
 
@@ -47,25 +48,10 @@ def annotate_posts(posts: DataFrame, gazetteer: GazetteerModel, sentiment: Senti
     tagged = tagged.withColumn("chunks", F.transform("mentions", lambda m: m["phrase"]))
     tagged = tagged.withColumn("_feat", F.array_distinct(F.transform("_kn", F.lower)))
     scored = with_sentiment(tagged, sentiment)
-    scored = scored.drop("_tok", "_gap", "_nrm", "_kp", "_kn", "_cand", "_surv", "_feat", "score")
+    scored = scored.drop("_tok", "_gap", "_nrm", "_kp", "_kn", "_present", "_cand", "_surv", "_feat", "score")
     return settle(scored, ["mentions", "tags", "chunks", "sentiment", "confidence"])
 
 
-def settle(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Compute ``columns`` once, before any later filter on them.
-
-    The optimizer pushes filters below projections by substituting column
-    definitions; for the annotation columns, which nest many array
-    functions that reference each other, that substitution would copy the
-    whole annotation into the filter (repeatedly, once per reference).
-    Passing the columns through a one-row generator keeps later filters
-    above it, so each annotation is computed exactly once per row.
-    """
-    others = [c for c in df.columns if c not in columns]
-    packed = F.array(F.struct(*[F.col(c) for c in columns]))
-    return df.select(*others, F.inline(packed))
-
-
 def entity_types(tags: Column) -> Column:
     """Distinct tags other than O of a post (every tag in the post, not only the entity's)."""
     return F.array_except(tags, F.array(F.lit("O")))
