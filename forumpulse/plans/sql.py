@@ -299,7 +299,247 @@ FROM (SELECT *, {fold_core('text')} AS text_key FROM posts
         AND trim(text) NOT IN ('[deleted]', '[removed]'))
 WHERE text_key <> '' GROUP BY text_key HAVING count(*) >= 3""")
 
+ANNOTATED_CTE = """
+ann_flags AS (
+    SELECT kind, post_id, bool_or(list_contains(finished_result_sentiment, 'positive')) AS has_pos,
+           bool_or(list_contains(finished_result_sentiment, 'negative')) AS has_neg
+    FROM nlp_annotations GROUP BY ALL
+),
+annotated AS (
+    SELECT p.*, CASE WHEN has_pos AND NOT has_neg THEN 'positive'
+                     WHEN has_neg AND NOT has_pos THEN 'negative' ELSE 'none' END AS sentiment
+    FROM posts p JOIN ann_flags USING (kind, post_id)
+),
+ann_entities AS (
+    SELECT DISTINCT kind, post_id, unnest(finished_ner_converter) AS entity FROM nlp_annotations
+),
+annotated_entities AS (SELECT a.*, e.entity FROM annotated a JOIN ann_entities e USING (kind, post_id))"""
+
+SENTIMENT_COUNTS = ("count(*) AS posts, count(*) FILTER (WHERE sentiment = 'positive') AS positive, "
+                    "count(*) FILTER (WHERE sentiment = 'negative') AS negative")
+
+ENTITY_MENTION_COUNTS = with_ctes(CURRENT_POSTS_CTE, ANNOTATED_CTE, body=f"""
+SELECT subreddit, entity, count(*) AS posts, count(DISTINCT CASE WHEN {VALID_AUTHOR} THEN author END) AS authors
+FROM annotated_entities GROUP BY ALL""")
+
+TOP_ENTITIES_PER_SUBREDDIT = with_ctes(CURRENT_POSTS_CTE, ANNOTATED_CTE, body="""
+SELECT subreddit, CAST(rank AS INTEGER) AS rank, entity, posts FROM (
+    SELECT subreddit, entity, count(*) AS posts,
+           row_number() OVER (PARTITION BY subreddit ORDER BY count(*) DESC, entity ASC) AS rank
+    FROM annotated_entities GROUP BY subreddit, entity) WHERE rank <= 10""")
+
+ENTITY_COOCCURRENCE = with_ctes(CURRENT_POSTS_CTE, ANNOTATED_CTE, body="""
+SELECT a.entity AS entity_a, b.entity AS entity_b, count(*) AS posts
+FROM annotated_entities a JOIN annotated_entities b USING (kind, post_id)
+WHERE a.entity < b.entity GROUP BY ALL HAVING count(*) >= 2""")
+
+ENTITY_FIRST_SEEN = with_ctes(CURRENT_POSTS_CTE, ANNOTATED_CTE, body="""
+SELECT entity, subreddit, min(created_ts) AS first_ts, arg_min(post_id, (created_ts, post_id)) AS first_post_id,
+       count(*) AS posts
+FROM annotated_entities GROUP BY ALL""")
+
+ENTITY_SENTIMENT_DAILY = with_ctes(CURRENT_POSTS_CTE, ANNOTATED_CTE, body=f"""
+SELECT entity, CAST(created_ts AS DATE) AS day, {SENTIMENT_COUNTS},
+       (count(*) FILTER (WHERE sentiment = 'positive') - count(*) FILTER (WHERE sentiment = 'negative'))
+           / count(*) AS net
+FROM annotated_entities GROUP BY ALL""")
+
+ENTITY_SENTIMENT_ROLLING = with_ctes(CURRENT_POSTS_CTE, ANNOTATED_CTE, body="""
+, days AS (SELECT CAST(d AS DATE) AS day FROM range(DATE '2026-03-01', DATE '2026-03-15', INTERVAL 1 DAY) t(d)),
+ents AS (SELECT DISTINCT entity FROM annotated_entities)
+SELECT e.entity, d.day, count(a.post_id) AS posts,
+       count(a.post_id) FILTER (WHERE a.sentiment = 'positive') AS positive,
+       count(a.post_id) FILTER (WHERE a.sentiment = 'negative') AS negative,
+       CASE WHEN count(a.post_id) FILTER (WHERE a.sentiment IN ('positive', 'negative')) > 0
+            THEN count(a.post_id) FILTER (WHERE a.sentiment = 'positive')
+                 / count(a.post_id) FILTER (WHERE a.sentiment IN ('positive', 'negative')) END AS positive_share
+FROM ents e CROSS JOIN days d
+LEFT JOIN annotated_entities a ON a.entity = e.entity
+     AND CAST(a.created_ts AS DATE) BETWEEN d.day - INTERVAL 6 DAY AND d.day
+GROUP BY ALL""")
+
+SENTIMENT_SHIFT = with_ctes(CURRENT_POSTS_CTE, ANNOTATED_CTE, body="""
+SELECT entity, subreddit, pa / (pa + na) AS share_a, pb / (pb + nb) AS share_b,
+       pb / (pb + nb) - pa / (pa + na) AS shift
+FROM (SELECT entity, subreddit,
+             count(*) FILTER (WHERE sentiment = 'positive' AND created_ts >= TIMESTAMP '2026-03-01' AND created_ts < TIMESTAMP '2026-03-08') AS pa,
+             count(*) FILTER (WHERE sentiment = 'negative' AND created_ts >= TIMESTAMP '2026-03-01' AND created_ts < TIMESTAMP '2026-03-08') AS na,
+             count(*) FILTER (WHERE sentiment = 'positive' AND created_ts >= TIMESTAMP '2026-03-08' AND created_ts < TIMESTAMP '2026-03-15') AS pb,
+             count(*) FILTER (WHERE sentiment = 'negative' AND created_ts >= TIMESTAMP '2026-03-08' AND created_ts < TIMESTAMP '2026-03-15') AS nb
+      FROM annotated_entities GROUP BY ALL)
+WHERE pa + na >= 5 AND pb + nb >= 5""")
+
+ENTITY_SENTIMENT_BY_KIND = with_ctes(CURRENT_POSTS_CTE, ANNOTATED_CTE, body=f"""
+SELECT entity, kind, {SENTIMENT_COUNTS} FROM annotated_entities GROUP BY ALL""")
+
+AUTHOR_ENTITY_STANCE = with_ctes(CURRENT_POSTS_CTE, ANNOTATED_CTE, body=f"""
+SELECT author, entity, {SENTIMENT_COUNTS} FROM annotated_entities WHERE {VALID_AUTHOR}
+GROUP BY ALL HAVING count(*) >= 3""")
+
+THREAD_SENTIMENT = with_ctes(CURRENT_POSTS_CTE, ANNOTATED_CTE, body="""
+SELECT sub_id, count(*) AS comments, count(*) FILTER (WHERE sentiment = 'positive') AS positive,
+       count(*) FILTER (WHERE sentiment = 'negative') AS negative,
+       CASE WHEN count(*) FILTER (WHERE sentiment IN ('positive', 'negative')) > 0
+            THEN count(*) FILTER (WHERE sentiment = 'positive')
+                 / count(*) FILTER (WHERE sentiment IN ('positive', 'negative')) END AS positive_share
+FROM annotated WHERE kind = 'C' GROUP BY sub_id""")
+
+APPROX_ENTITY_COUNTS = with_ctes(CURRENT_POSTS_CTE, ANNOTATED_CTE, body="""
+SELECT c.subreddit, c.entity, CAST(c.posts AS DOUBLE) AS posts_estimate
+FROM (SELECT subreddit, entity, count(*) AS posts FROM annotated_entities GROUP BY ALL) c
+JOIN (SELECT subreddit, count(DISTINCT (kind, post_id)) AS total FROM annotated_entities GROUP BY ALL) t
+  USING (subreddit)
+WHERE c.posts >= 0.01 * t.total""")
+
+SENTIMENT_AGREEMENT = with_ctes(CURRENT_POSTS_CTE, ANNOTATED_CTE, MODEL_CTE, SCORED_CTE, body="""
+SELECT a.kind, a.sentiment AS model_label, s.sentiment AS our_label, count(*) AS posts
+FROM annotated a JOIN post_sentiment s USING (kind, post_id) WHERE a.text IS NOT NULL GROUP BY ALL""")
+
+TAGGER_AGREEMENT = with_ctes(CURRENT_POSTS_CTE, TOKENS_CTE, GAZETTEER_CTE, ANNOTATED_CTE, body="""
+, model_sets AS (SELECT kind, post_id, list(DISTINCT entity) AS model FROM ann_entities GROUP BY ALL),
+our_sets AS (SELECT kind, post_id, list(DISTINCT phrase) AS ours FROM mentions GROUP BY ALL),
+per_post AS (
+    SELECT a.kind, coalesce(m.model, []) AS model, coalesce(o.ours, []) AS ours
+    FROM annotated a LEFT JOIN model_sets m USING (kind, post_id) LEFT JOIN our_sets o USING (kind, post_id)
+    WHERE a.text IS NOT NULL
+)
+SELECT kind, count(*) AS posts, sum(len(model)) AS model_phrases, sum(len(ours)) AS our_phrases,
+       sum(len(list_intersect(model, ours))) AS shared,
+       CASE WHEN sum(len(ours)) > 0 THEN sum(len(list_intersect(model, ours))) / sum(len(ours)) END AS precision,
+       CASE WHEN sum(len(model)) > 0 THEN sum(len(list_intersect(model, ours))) / sum(len(model)) END AS recall
+FROM per_post GROUP BY kind""")
+
+TERM_MENTIONS_BY_PERIOD = with_ctes(CURRENT_POSTS_CTE, TERMS_CTE, TERM_MATCHES_CTE, body="""
+SELECT kind, search_term, subreddit, date_trunc('day', created_ts) AS bucket, count(*) AS mentions
+FROM term_matches GROUP BY ALL""")
+
+TERM_SHARE_OF_VOICE = with_ctes(CURRENT_POSTS_CTE, TERMS_CTE, TERM_MATCHES_CTE, body="""
+SELECT m.search_term, m.subreddit, m.day, m.mentions, t.posts, m.mentions / t.posts AS share
+FROM (SELECT search_term, subreddit, CAST(created_ts AS DATE) AS day, count(*) AS mentions
+      FROM term_matches GROUP BY ALL) m
+JOIN (SELECT subreddit, CAST(created_ts AS DATE) AS day, count(*) AS posts FROM posts GROUP BY ALL) t
+  USING (subreddit, day)""")
+
+TERM_MENTION_SPIKES = with_ctes(CURRENT_POSTS_CTE, TERMS_CTE, TERM_MATCHES_CTE, body="""
+, days AS (SELECT CAST(d AS DATE) AS day FROM range(DATE '2026-03-01', DATE '2026-03-15', INTERVAL 1 DAY) t(d)),
+used AS (SELECT DISTINCT search_term FROM term_matches
+         WHERE CAST(created_ts AS DATE) BETWEEN DATE '2026-03-01' AND DATE '2026-03-14'),
+daily AS (
+    SELECT u.search_term, d.day,
+           (SELECT count(*) FROM term_matches m WHERE m.search_term = u.search_term
+              AND CAST(m.created_ts AS DATE) = d.day) AS mentions
+    FROM used u CROSS JOIN days d
+),
+stats AS (
+    SELECT search_term, day, mentions,
+           avg(mentions) OVER w AS baseline_mean, stddev_pop(mentions) OVER w AS baseline_sd
+    FROM daily WINDOW w AS (PARTITION BY search_term ORDER BY day ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING)
+)
+SELECT search_term, day, mentions, baseline_mean, baseline_sd FROM stats
+WHERE day >= DATE '2026-03-08' AND mentions >= 5 AND mentions > baseline_mean + 3 * baseline_sd""")
+
+TOP_SUBREDDITS_PER_TERM = with_ctes(CURRENT_POSTS_CTE, TERMS_CTE, TERM_MATCHES_CTE, body="""
+SELECT kind, search_term, CAST(rank AS INTEGER) AS rank, subreddit, mentions FROM (
+    SELECT kind, search_term, subreddit, count(*) AS mentions,
+           row_number() OVER (PARTITION BY kind, search_term ORDER BY count(*) DESC, subreddit ASC) AS rank
+    FROM term_matches GROUP BY kind, search_term, subreddit) WHERE rank <= 10""")
+
+TOP_AUTHORS_PER_TERM = with_ctes(CURRENT_POSTS_CTE, TERMS_CTE, TERM_MATCHES_CTE, body=f"""
+SELECT search_term, CAST(rank AS INTEGER) AS rank, author, mentions FROM (
+    SELECT search_term, author, count(*) AS mentions,
+           row_number() OVER (PARTITION BY search_term ORDER BY count(*) DESC, author ASC) AS rank
+    FROM term_matches WHERE {VALID_AUTHOR} GROUP BY search_term, author) WHERE rank <= 10""")
+
+WATCHLIST_GAPS = with_ctes(CURRENT_POSTS_CTE, SEARCHES_CTE, body=f"""
+SELECT s.kind, s.search_term, p.subreddit, count(*) AS mentions
+FROM (SELECT DISTINCT kind, search_term FROM searches WHERE {fold_core('search_term')} <> '') s
+JOIN posts p ON p.kind = s.kind AND p.text IS NOT NULL
+ AND p.created_ts > {AS_OF} - INTERVAL 7 DAY AND p.created_ts <= {AS_OF}
+ AND contains({fold('p.text')}, {fold('s.search_term')})
+WHERE NOT EXISTS (SELECT 1 FROM searches w WHERE w.kind = s.kind AND w.search_term = s.search_term
+                  AND w.subreddit = p.subreddit)
+GROUP BY ALL HAVING count(*) >= 10""")
+
+REPLY_LATENCY = with_ctes(CURRENT_POSTS_CTE, body="""
+SELECT s.post_id AS sub_id, s.subreddit, c.comments, c.first_reply_ts,
+       (epoch_us(c.first_reply_ts) - epoch_us(s.created_ts)) / 1e6 AS latency_seconds
+FROM (SELECT sub_id, count(*) AS comments, min(created_ts) AS first_reply_ts FROM posts WHERE kind = 'C'
+      GROUP BY sub_id) c
+JOIN posts s ON s.kind = 'S' AND s.post_id = c.sub_id""")
+
+TRENDING_THREADS = with_ctes(CURRENT_POSTS_CTE, body=f"""
+SELECT subreddit, CAST(rank AS INTEGER) AS rank, sub_id, title, comments FROM (
+    SELECT s.subreddit, s.post_id AS sub_id, s.text AS title, c.comments,
+           row_number() OVER (PARTITION BY s.subreddit ORDER BY c.comments DESC, s.post_id ASC) AS rank
+    FROM (SELECT sub_id, count(*) AS comments FROM posts
+          WHERE kind = 'C' AND created_ts > {AS_OF} - INTERVAL 24 HOUR AND created_ts <= {AS_OF}
+          GROUP BY sub_id) c
+    JOIN posts s ON s.kind = 'S' AND s.post_id = c.sub_id) WHERE rank <= 10""")
+
+AUTHOR_BURSTS = with_ctes(CURRENT_POSTS_CTE, body=f"""
+SELECT author, date_trunc('hour', created_ts) AS hour, count(*) AS posts, count(DISTINCT subreddit) AS subreddits
+FROM posts WHERE {VALID_AUTHOR} GROUP BY ALL HAVING count(*) >= 10""")
+
+SUBREDDIT_AUTHOR_OVERLAP = with_ctes(CURRENT_POSTS_CTE, body=f"""
+, active AS (SELECT DISTINCT subreddit, author FROM posts WHERE {VALID_AUTHOR}),
+sizes AS (SELECT subreddit, count(*) AS n FROM active GROUP BY 1)
+SELECT a.subreddit AS subreddit_a, b.subreddit AS subreddit_b, count(*) AS shared,
+       count(*) / (any_value(sa.n) + any_value(sb.n) - count(*)) AS jaccard
+FROM active a JOIN active b ON a.author = b.author AND a.subreddit < b.subreddit
+JOIN sizes sa ON sa.subreddit = a.subreddit JOIN sizes sb ON sb.subreddit = b.subreddit
+GROUP BY 1, 2 HAVING count(*) >= 5""")
+
+POSTS_REJECTS = with_ctes(CURRENT_POSTS_CTE, body="""
+SELECT kind, post_id, 'null_text' AS reason FROM posts WHERE text IS NULL
+UNION ALL SELECT kind, post_id, 'blank_text' FROM posts
+  WHERE text IS NOT NULL AND NOT regexp_matches(text, '[^\\p{Z}\\p{Cc}\\s]')
+UNION ALL SELECT kind, post_id, 'removed_text' FROM posts WHERE trim(text) IN ('[deleted]', '[removed]')
+UNION ALL SELECT kind, post_id, 'created_after_retrieval' FROM posts WHERE created_ts > retrieved_ts
+UNION ALL SELECT c.kind, c.post_id, 'orphan' FROM posts c
+  WHERE c.kind = 'C' AND NOT EXISTS (SELECT 1 FROM submissions s WHERE s.sub_id = c.sub_id)
+UNION ALL SELECT c.kind, c.post_id, 'early_reply' FROM posts c JOIN posts s ON s.kind = 'S' AND s.post_id = c.sub_id
+  WHERE c.kind = 'C' AND c.created_ts < s.created_ts""")
+
+COMMENT_DEPTH = """
+WITH RECURSIVE current AS (
+    SELECT comment_id, sub_id, parent_id FROM (
+        SELECT *, row_number() OVER (PARTITION BY comment_id ORDER BY retrieved_ts DESC) AS rn FROM comments)
+    WHERE rn = 1
+),
+walk(comment_id, depth, root_id) AS (
+    SELECT comment_id, 1, comment_id FROM current WHERE parent_id IS NULL
+    UNION ALL
+    SELECT c.comment_id, w.depth + 1, w.root_id FROM current c JOIN walk w ON c.parent_id = w.comment_id
+)
+SELECT c.comment_id, c.sub_id, CAST(w.depth AS INTEGER) AS depth, w.root_id
+FROM current c LEFT JOIN walk w USING (comment_id)"""
+
 ORACLE_SQL = {
+    "entity_mention_counts": ENTITY_MENTION_COUNTS,
+    "top_entities_per_subreddit": TOP_ENTITIES_PER_SUBREDDIT,
+    "entity_cooccurrence": ENTITY_COOCCURRENCE,
+    "entity_first_seen": ENTITY_FIRST_SEEN,
+    "entity_sentiment_daily": ENTITY_SENTIMENT_DAILY,
+    "entity_sentiment_rolling": ENTITY_SENTIMENT_ROLLING,
+    "sentiment_shift": SENTIMENT_SHIFT,
+    "entity_sentiment_by_kind": ENTITY_SENTIMENT_BY_KIND,
+    "author_entity_stance": AUTHOR_ENTITY_STANCE,
+    "thread_sentiment": THREAD_SENTIMENT,
+    "approx_entity_counts": APPROX_ENTITY_COUNTS,
+    "sentiment_agreement": SENTIMENT_AGREEMENT,
+    "tagger_agreement": TAGGER_AGREEMENT,
+    "term_mentions_by_period": TERM_MENTIONS_BY_PERIOD,
+    "term_share_of_voice": TERM_SHARE_OF_VOICE,
+    "term_mention_spikes": TERM_MENTION_SPIKES,
+    "top_subreddits_per_term": TOP_SUBREDDITS_PER_TERM,
+    "top_authors_per_term": TOP_AUTHORS_PER_TERM,
+    "watchlist_gaps": WATCHLIST_GAPS,
+    "reply_latency": REPLY_LATENCY,
+    "trending_threads": TRENDING_THREADS,
+    "author_bursts": AUTHOR_BURSTS,
+    "subreddit_author_overlap": SUBREDDIT_AUTHOR_OVERLAP,
+    "posts_rejects": POSTS_REJECTS,
+    "comment_depth": COMMENT_DEPTH,
     "post_tokens": POST_TOKENS,
     "entity_mentions": ENTITY_MENTIONS,
     "sentiment_model_fit": SENTIMENT_MODEL_FIT,
