@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from forumpulse.functions.text import fold_core
 from forumpulse.functions.timeframe import minus_seconds, time_frame_seconds_col
 from forumpulse.operators import posts as post_ops
 from forumpulse.operators import search as search_ops
@@ -63,7 +62,6 @@ def counts_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
         "payload_id", "_pos", "kind", F.col("b.key").alias("subreddit"),
         F.col("b.doc_count").alias("service_count"), "search_term", "fetched_ts",
         minus_seconds(F.col("fetched_ts"), F.col("_secs")).alias("_start"))
-    buckets = buckets.withColumn("_term", fold_core(F.trim("search_term"))).filter(F.col("_term") != "")
     terms = buckets.select("kind", "search_term").distinct()
     posts = post_ops.current_posts(t.submissions, t.comments, ["kind", "post_id", "subreddit", "text", "created_ts"])
     matched = search_ops.match_terms(posts, terms, kind_col="kind").select(

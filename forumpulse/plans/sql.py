@@ -199,11 +199,17 @@ mentions AS (
     JOIN posts p ON p.kind = sv.kind AND p.post_id = sv.post_id
 )"""
 
-MODEL_CTE = f"""
-train AS (
+def model_cte(train_filter: str = "TRUE") -> str:
+    """The fitted sentiment model (top 32 features) over training rows passing ``train_filter``."""
+    return MODEL_CTE_TEMPLATE.replace("{train_filter}", train_filter)
+
+
+MODEL_CTE_TEMPLATE = f"""
+labelled AS (
     SELECT sample_id, text, lower(trim(sentiment)) AS label FROM sentiment_training
     WHERE text IS NOT NULL AND lower(trim(sentiment)) IN ('positive', 'negative')
 ),
+train AS (SELECT * FROM labelled WHERE {{train_filter}}),
 label_counts AS (
     SELECT count(*) FILTER (WHERE label = 'positive') AS n_pos, count(*) FILTER (WHERE label = 'negative') AS n_neg
     FROM train
@@ -233,6 +239,8 @@ model AS (
     ORDER BY mi DESC, feature ASC LIMIT 32
 )"""
 
+MODEL_CTE = model_cte()
+
 SCORED_CTE = f"""
 post_features AS (
     SELECT kind, post_id, {features('text')} AS feats FROM posts WHERE text IS NOT NULL
@@ -514,7 +522,177 @@ walk(comment_id, depth, root_id) AS (
 SELECT c.comment_id, c.sub_id, CAST(w.depth AS INTEGER) AS depth, w.root_id
 FROM current c LEFT JOIN walk w USING (comment_id)"""
 
+
+def _valid_json_array(doc: str, path: str) -> str:
+    return (f"(json_valid({doc}) AND json_type({doc}) = 'OBJECT' AND json_type({doc}, '{path}') = 'ARRAY' "
+            f"AND coalesce(list_bool_and(list_transform(json_extract({doc}, '{path}[*]'), "
+            f"lambda e: json_type(e) = 'OBJECT')), TRUE))")
+
+
+ELEMENT_TEXT = ("CASE kind WHEN 'S' THEN json_extract_string(e, '$.title') "
+                "WHEN 'C' THEN json_extract_string(e, '$.body') END")
+USABLE_TEXT = "(t IS NOT NULL AND regexp_matches(t, '[^\\p{Z}\\p{Cc}\\s]'))"
+
+PAYLOADS_CTE = f"""
+classified AS (
+    SELECT *, CASE
+        WHEN NOT json_valid(payload) OR json_type(payload) <> 'OBJECT' THEN 'malformed'
+        WHEN json_type(payload, '$.data') IS NULL THEN 'no_data'
+        WHEN NOT {_valid_json_array('payload', '$.data')} THEN 'malformed'
+        ELSE 'ok' END AS status
+    FROM search_payloads
+),
+elements AS (
+    SELECT payload_id, kind, search_term, subreddit AS searched, timezone('UTC', fetched_ts) AS fetched_ts,
+           unnest(json_extract(payload, '$.data[*]')) AS e,
+           generate_subscripts(json_extract(payload, '$.data[*]'), 1) - 1 AS position
+    FROM classified WHERE status = 'ok'
+),
+payload_posts AS (
+    SELECT payload_id, CAST(position AS INTEGER) AS position, kind, json_extract_string(e, '$.subreddit') AS subreddit,
+           t AS text, search_term, fetched_ts
+    FROM (SELECT *, {ELEMENT_TEXT} AS t FROM elements) WHERE {USABLE_TEXT}
+)"""
+
+PAYLOADS_INGEST = with_ctes(PAYLOADS_CTE, body="""
+SELECT payload_id, position, kind, subreddit, text, search_term, fetched_ts FROM payload_posts""")
+
+PAYLOAD_MISSES = with_ctes(PAYLOADS_CTE, body="""
+SELECT payload_id, kind, search_term, subreddit,
+       CASE WHEN status <> 'ok' THEN status
+            WHEN json_array_length(payload, '$.data') = 0 THEN 'empty' ELSE 'no_text' END AS reason
+FROM classified c
+WHERE NOT EXISTS (SELECT 1 FROM payload_posts p WHERE p.payload_id = c.payload_id)""")
+
+BUCKETS_CTE = f"""
+count_buckets AS (
+    SELECT payload_id, kind, search_term, frequency, time_frame, timezone('UTC', fetched_ts) AS fetched_ts,
+           unnest(json_extract(payload, '$.aggs.subreddit[*]')) AS b,
+           generate_subscripts(json_extract(payload, '$.aggs.subreddit[*]'), 1) AS pos
+    FROM count_payloads WHERE {_valid_json_array('payload', '$.aggs.subreddit')}
+),
+buckets AS (
+    SELECT payload_id, pos, kind, json_extract_string(b, '$.key') AS subreddit,
+           CAST(json_extract(b, '$.doc_count') AS BIGINT) AS mention_count, search_term AS raw_term,
+           lower(trim(search_term)) AS search_term, frequency, time_frame, fetched_ts
+    FROM count_buckets
+)"""
+
+COUNTS_RECONCILE = with_ctes(CURRENT_POSTS_CTE, BUCKETS_CTE, body=f"""
+, windows AS (
+    SELECT *, fetched_ts - to_seconds(CAST(regexp_extract(time_frame, '^([0-9]+)', 1) AS BIGINT)
+              * CASE right(time_frame, 1) WHEN 's' THEN 1 WHEN 'm' THEN 60 WHEN 'h' THEN 3600 ELSE 86400 END)
+              AS start_ts
+    FROM buckets WHERE regexp_full_match(time_frame, '[0-9]+[smhd]')
+)
+SELECT payload_id, subreddit, mention_count AS service_count, post_count, mention_count - post_count AS difference
+FROM (SELECT w.*, (SELECT count(*) FROM posts p
+                   WHERE p.kind = w.kind AND p.subreddit = w.subreddit AND p.created_ts > w.start_ts
+                     AND p.created_ts <= w.fetched_ts AND p.text IS NOT NULL AND {fold_core('w.raw_term')} <> ''
+                     AND contains({fold('p.text')}, {fold('w.raw_term')})) AS post_count
+      FROM windows w)""")
+
+SERVICE_COUNT_TREND = with_ctes(BUCKETS_CTE, body="""
+SELECT kind, search_term, time_frame, subreddit, payload_id, fetched_ts, mention_count,
+       lag(mention_count) OVER w AS prev_count, mention_count - lag(mention_count) OVER w AS change
+FROM (SELECT kind, search_term, time_frame, subreddit, payload_id, fetched_ts, sum(mention_count) AS mention_count
+      FROM buckets GROUP BY ALL)
+WINDOW w AS (PARTITION BY kind, search_term, time_frame, subreddit ORDER BY fetched_ts, payload_id)""")
+
+TOKEN_VECTORS = with_ctes(CURRENT_POSTS_CTE, TOKENS_CTE, body="""
+SELECT t.kind, t.post_id, t.pos, t.token,
+       coalesce(v.vector, list_transform(range((SELECT max(len(vector)) FROM word_vectors)),
+                                         lambda x: CAST(0 AS FLOAT))) AS vector,
+       v.word IS NOT NULL AS known
+FROM tokens t LEFT JOIN word_vectors v ON v.word = lower(t.token)""")
+
+SENTIMENT_MODEL_EVAL = with_ctes(model_cte("sample_id % 5 <> 0"), body=f"""
+, test AS (SELECT sample_id, label, {features('text')} AS feats FROM labelled WHERE sample_id % 5 = 0),
+scored AS (
+    SELECT label, len(feats) AS nf,
+           round(ln((SELECT n_pos FROM label_counts) / (SELECT n_neg FROM label_counts))
+                 + coalesce((SELECT sum(m.weight) FROM model m WHERE list_contains(feats, m.feature)), 0), 9) AS score
+    FROM test
+),
+predicted AS (
+    SELECT label, CASE WHEN nf = 0 OR score = 0 THEN 'na' WHEN score > 0 THEN 'positive' ELSE 'negative' END AS pred
+    FROM scored
+),
+labels AS (SELECT * FROM (VALUES ('positive'), ('negative')) v(label))
+SELECT l.label,
+       (SELECT count(*) FROM predicted p WHERE p.label = l.label) AS support,
+       (SELECT count(*) FROM predicted p WHERE p.pred = l.label) AS predicted,
+       (SELECT count(*) FROM predicted p WHERE p.label = l.label AND p.pred = l.label) AS correct,
+       CASE WHEN (SELECT count(*) FROM predicted p WHERE p.pred = l.label) > 0
+            THEN (SELECT count(*) FROM predicted p WHERE p.label = l.label AND p.pred = l.label)
+                 / (SELECT count(*) FROM predicted p WHERE p.pred = l.label) END AS precision,
+       CASE WHEN (SELECT count(*) FROM predicted p WHERE p.label = l.label) > 0
+            THEN (SELECT count(*) FROM predicted p WHERE p.label = l.label AND p.pred = l.label)
+                 / (SELECT count(*) FROM predicted p WHERE p.label = l.label) END AS recall
+FROM labels l""")
+
+COMMENT_ROWS_CTE = """
+comment_rows AS (
+    SELECT comment_id, sub_id, parent_id, subreddit, author, body, score,
+           timezone('UTC', created_ts) AS created_ts, timezone('UTC', retrieved_ts) AS retrieved_ts
+    FROM comments
+)"""
+
+STREAM_POSTS_DEDUPE = with_ctes(COMMENT_ROWS_CTE, body="""
+SELECT comment_id, sub_id, parent_id, subreddit, author, body, score, created_ts, retrieved_ts FROM (
+    SELECT *, row_number() OVER (PARTITION BY comment_id ORDER BY retrieved_ts DESC) AS rn FROM comment_rows)
+WHERE rn = 1""")
+
+STREAM_WATCHLIST_HITS = with_ctes(COMMENT_ROWS_CTE, SEARCHES_CTE, body=f"""
+SELECT s.search_term, s.subreddit, c.comment_id, min(c.retrieved_ts) AS first_retrieved_ts
+FROM searches s JOIN comment_rows c ON s.kind = 'C' AND c.subreddit = s.subreddit
+WHERE c.body IS NOT NULL AND {fold_core('s.search_term')} <> ''
+  AND contains({fold('c.body')}, {fold('s.search_term')})
+GROUP BY ALL""")
+
+STREAM_TERM_COUNTS = with_ctes(COMMENT_ROWS_CTE, TERMS_CTE, body=f"""
+SELECT t.search_term, c.subreddit, count(DISTINCT c.comment_id) AS mentions
+FROM terms t JOIN comment_rows c ON c.body IS NOT NULL AND contains({fold('c.body')}, {fold('t.search_term')})
+GROUP BY ALL""")
+
+STREAM_TERM_ALERTS = with_ctes(COMMENT_ROWS_CTE, TERMS_CTE, body=f"""
+SELECT t.search_term, date_trunc('hour', c.created_ts) AS window_start, count(DISTINCT c.comment_id) AS mentions
+FROM terms t JOIN comment_rows c ON c.body IS NOT NULL AND contains({fold('c.body')}, {fold('t.search_term')})
+WHERE c.retrieved_ts <= c.created_ts + INTERVAL 6 HOUR
+GROUP BY ALL HAVING count(DISTINCT c.comment_id) >= 10""")
+
+STREAM_ENTITY_SENTIMENT_HOURLY = with_ctes(COMMENT_ROWS_CTE, body="""
+, on_time AS (SELECT DISTINCT comment_id, date_trunc('hour', created_ts) AS window_start FROM comment_rows
+              WHERE retrieved_ts <= created_ts + INTERVAL 6 HOUR),
+flags AS (
+    SELECT post_id AS comment_id,
+           CASE WHEN bool_or(list_contains(finished_result_sentiment, 'positive'))
+                 AND NOT bool_or(list_contains(finished_result_sentiment, 'negative')) THEN 'positive'
+                WHEN bool_or(list_contains(finished_result_sentiment, 'negative'))
+                 AND NOT bool_or(list_contains(finished_result_sentiment, 'positive')) THEN 'negative'
+                ELSE 'none' END AS sentiment
+    FROM nlp_annotations WHERE kind = 'C' GROUP BY post_id
+),
+ents AS (SELECT DISTINCT post_id AS comment_id, unnest(finished_ner_converter) AS entity FROM nlp_annotations
+         WHERE kind = 'C')
+SELECT e.entity, o.window_start, count(*) AS posts, count(*) FILTER (WHERE f.sentiment = 'positive') AS positive,
+       count(*) FILTER (WHERE f.sentiment = 'negative') AS negative
+FROM on_time o JOIN flags f USING (comment_id) JOIN ents e USING (comment_id)
+GROUP BY ALL""")
+
 ORACLE_SQL = {
+    "payloads_ingest": PAYLOADS_INGEST,
+    "payload_misses": PAYLOAD_MISSES,
+    "counts_reconcile": COUNTS_RECONCILE,
+    "service_count_trend": SERVICE_COUNT_TREND,
+    "token_vectors": TOKEN_VECTORS,
+    "sentiment_model_eval": SENTIMENT_MODEL_EVAL,
+    "stream_payloads_ingest": PAYLOADS_INGEST,
+    "stream_posts_dedupe": STREAM_POSTS_DEDUPE,
+    "stream_watchlist_hits": STREAM_WATCHLIST_HITS,
+    "stream_term_counts": STREAM_TERM_COUNTS,
+    "stream_term_alerts": STREAM_TERM_ALERTS,
+    "stream_entity_sentiment_hourly": STREAM_ENTITY_SENTIMENT_HOURLY,
     "entity_mention_counts": ENTITY_MENTION_COUNTS,
     "top_entities_per_subreddit": TOP_ENTITIES_PER_SUBREDDIT,
     "entity_cooccurrence": ENTITY_COOCCURRENCE,
