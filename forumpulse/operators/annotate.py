@@ -48,7 +48,7 @@ def gazetteer_entries(gazetteer: DataFrame) -> DataFrame:
                      .filter(F.size("norms") > 0)
                      .groupBy(F.array_join("norms", KEY_SEP).alias("key"))
                      .agg(F.min("label").alias("label"), F.first(F.size("norms")).alias("length"),
-                          F.first(F.col("norms").getItem(0)).alias("first")))
+                          F.first(F.col("norms")[0]).alias("first")))
 
 
 def build_gazetteer(gazetteer: DataFrame) -> GazetteerModel:
@@ -64,9 +64,9 @@ def with_tokens(posts: DataFrame, text_col: str = "text") -> DataFrame:
     out = settle(out, ["_tok", "_gap"])
     out = settle(out.withColumn("_nrm", normals(F.col("_tok"))), ["_nrm"])
     out = out.withColumn("_kp", F.filter(index_range(F.size("_tok")),
-                                         lambda i: F.col("_nrm").getItem(i).isNotNull()))
+                                         lambda i: F.col("_nrm")[i].isNotNull()))
     out = settle(out, ["_kp"])
-    return settle(out.withColumn("_kn", F.transform("_kp", lambda i: F.col("_nrm").getItem(i))), ["_kn"])
+    return settle(out.withColumn("_kn", F.transform("_kp", lambda i: F.col("_nrm")[i])), ["_kn"])
 
 
 def _candidates(model: GazetteerModel) -> Column:
@@ -86,7 +86,7 @@ def _candidates(model: GazetteerModel) -> Column:
             options.append(F.struct(s.alias("s"), F.lit(n).alias("len"), label.alias("label")))
         return F.filter(F.array(*options), lambda c: c["label"].isNotNull())
 
-    starts = F.filter(index_range(n_kept), lambda s: F.array_contains(present, kn.getItem(s)))
+    starts = F.filter(index_range(n_kept), lambda s: F.array_contains(present, kn[s]))
     return F.when(F.size(present) > 0, F.flatten(F.transform(starts, at_start))) \
             .otherwise(F.array().cast("array<struct<s:int,len:int,label:string>>"))
 
@@ -115,7 +115,7 @@ def _tags(surv: Column) -> Column:
 
     def segment(m: Column, j: Column) -> Column:
         prev_end = F.when(j == 0, F.lit(-1)).otherwise(
-            surv.getItem(j - 1)["s"] + surv.getItem(j - 1)["len"] - 1)
+            surv[j - 1]["s"] + surv[j - 1]["len"] - 1)
         outside = F.array_repeat(F.lit("O"), m["s"] - prev_end - 1)
         begin = F.array(F.concat(F.lit("B-"), m["label"]))
         inside = F.array_repeat(F.concat(F.lit("I-"), m["label"]), m["len"] - 1)
@@ -131,13 +131,13 @@ def _phrase(first_pos: Column, last_pos: Column) -> Column:
     """Original text from token ``first_pos`` to token ``last_pos`` (tokens and gaps)."""
     return F.array_join(F.transform(
         F.sequence(first_pos, last_pos),
-        lambda i: F.when(i == first_pos, F.col("_tok").getItem(i))
-                   .otherwise(F.concat(F.col("_gap").getItem(i), F.col("_tok").getItem(i)))), "")
+        lambda i: F.when(i == first_pos, F.col("_tok")[i])
+                   .otherwise(F.concat(F.col("_gap")[i], F.col("_tok")[i]))), "")
 
 
 def _mention(m: Column) -> Column:
-    start = F.col("_kp").getItem(m["s"])
-    end = F.col("_kp").getItem(m["s"] + m["len"] - 1)
+    start = F.col("_kp")[m["s"]]
+    end = F.col("_kp")[m["s"] + m["len"] - 1]
     return F.struct(start.alias("start_pos"), end.alias("end_pos"), m["label"].alias("label"),
                     _phrase(start, end).alias("phrase"))
 

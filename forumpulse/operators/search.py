@@ -141,7 +141,7 @@ def match_terms(posts: DataFrame, terms: DataFrame, text_col: str = "text",
         (F.col("kind") if has_kind else F.lit(None).cast("string")).alias("kind"),
         F.col("search_term").alias("term"),
         fold(F.trim("search_term")).alias("fterm"),
-        F.split(fold_core(F.trim("search_term")), " ").getItem(0).alias("first"),
+        F.split(fold_core(F.trim("search_term")), " ")[0].alias("first"),
     ).filter(F.col("first") != "")
     rows = collect_bounded(prepared, what="term list")
     if not rows:
