@@ -271,8 +271,8 @@ SELECT feature, mi, df_pos, df_neg, n_pos, n_neg, weight FROM model""")
 POST_SENTIMENT = with_ctes(CURRENT_POSTS_CTE, MODEL_CTE, SCORED_CTE, body="""
 SELECT kind, post_id, score, sentiment, confidence FROM post_sentiment""")
 
-POST_ANNOTATIONS = with_ctes(CURRENT_POSTS_CTE, TOKENS_CTE, GAZETTEER_CTE, MODEL_CTE, SCORED_CTE, body="""
-, tags AS (
+ANNOTATIONS_CTE = """
+annotated_tags AS (
     SELECT kp.kind, kp.post_id,
            list(CASE WHEN m.s = kp.k THEN 'B-' || m.label WHEN m.s IS NOT NULL THEN 'I-' || m.label ELSE 'O' END
                 ORDER BY kp.k) AS tags
@@ -280,13 +280,79 @@ POST_ANNOTATIONS = with_ctes(CURRENT_POSTS_CTE, TOKENS_CTE, GAZETTEER_CTE, MODEL
       ON m.kind = kp.kind AND m.post_id = kp.post_id AND kp.k BETWEEN m.s AND m.s + m.n - 1
     GROUP BY ALL
 ),
-chunks AS (SELECT kind, post_id, list(phrase ORDER BY start_pos) AS chunks FROM mentions GROUP BY ALL)
-SELECT p.kind, p.post_id, p.subreddit, p.created_ts,
-       coalesce(t.tags, CAST([] AS VARCHAR[])) AS tags, coalesce(c.chunks, CAST([] AS VARCHAR[])) AS chunks,
-       s.sentiment, s.confidence
-FROM posts p JOIN post_sentiment s USING (kind, post_id)
-LEFT JOIN tags t USING (kind, post_id) LEFT JOIN chunks c USING (kind, post_id)
-WHERE p.text IS NOT NULL""")
+annotated_chunks AS (SELECT kind, post_id, list(phrase ORDER BY start_pos) AS chunks FROM mentions GROUP BY ALL),
+annotations AS (
+    SELECT p.kind, p.post_id, p.subreddit, p.created_ts,
+           coalesce(t.tags, CAST([] AS VARCHAR[])) AS tags, coalesce(c.chunks, CAST([] AS VARCHAR[])) AS chunks,
+           s.sentiment, s.confidence
+    FROM posts p JOIN post_sentiment s USING (kind, post_id)
+    LEFT JOIN annotated_tags t USING (kind, post_id) LEFT JOIN annotated_chunks c USING (kind, post_id)
+    WHERE p.text IS NOT NULL
+)"""
+
+POST_ANNOTATIONS = with_ctes(CURRENT_POSTS_CTE, TOKENS_CTE, GAZETTEER_CTE, MODEL_CTE, SCORED_CTE, ANNOTATIONS_CTE,
+                             body="""
+SELECT kind, post_id, subreddit, created_ts, tags, chunks, sentiment, confidence FROM annotations""")
+
+REPORT_AGGREGATES = """count(*) FILTER (WHERE sentiment = 'positive') AS positive_count,
+       avg(CASE WHEN sentiment = 'positive' THEN confidence ELSE 0.0 END) AS positive_confidence_avg,
+       count(*) FILTER (WHERE sentiment = 'negative') AS negative_count,
+       avg(CASE WHEN sentiment = 'negative' THEN confidence ELSE 0.0 END) AS negative_confidence_avg"""
+
+# The whole watchlist report without its load timestamp.
+WATCHLIST_REPORT = with_ctes(CURRENT_POSTS_CTE, SEARCHES_CTE, MATCHES_CTE, TOKENS_CTE, GAZETTEER_CTE, MODEL_CTE,
+                             SCORED_CTE, ANNOTATIONS_CTE, body=f"""
+, hits AS (
+    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY kind, search_term, subreddit
+                                                ORDER BY created_ts DESC, post_id DESC) AS rn
+                   FROM search_matches) WHERE rn <= 500)
+SELECT h.kind, h.subreddit, h.search_term AS named_entities, u.entity_type, {REPORT_AGGREGATES}
+FROM hits h JOIN annotations a USING (kind, post_id),
+     unnest(list_distinct(list_filter(a.tags, lambda x: x <> 'O'))) AS u(entity_type)
+WHERE list_contains(a.chunks, h.search_term)
+GROUP BY ALL""")
+
+# Report counts for every entity found in recent posts, without the load timestamp.
+ENTITY_REPORT_ALL = with_ctes(CURRENT_POSTS_CTE, TOKENS_CTE, GAZETTEER_CTE, MODEL_CTE, SCORED_CTE,
+                              ANNOTATIONS_CTE, body=f"""
+SELECT a.kind, a.subreddit, c.named_entities, u.entity_type, {REPORT_AGGREGATES}
+FROM annotations a, unnest(list_distinct(a.chunks)) AS c(named_entities),
+     unnest(list_distinct(list_filter(a.tags, lambda x: x <> 'O'))) AS u(entity_type)
+WHERE a.created_ts > {AS_OF} - INTERVAL 24 HOUR AND a.created_ts <= {AS_OF}
+GROUP BY ALL""")
+
+# The external model's report for the watchlist hits, without the load timestamp.
+ANNOTATION_REPORT = with_ctes(CURRENT_POSTS_CTE, SEARCHES_CTE, MATCHES_CTE, body="""
+, hits AS (
+    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY kind, search_term, subreddit
+                                                ORDER BY created_ts DESC, post_id DESC) AS rn
+                   FROM search_matches) WHERE rn <= 500),
+units AS (
+    SELECT h.kind, h.subreddit, h.search_term, t.entity_type, l.sentiment, TRY_CAST(m.meta._2 AS DOUBLE) AS confidence
+    FROM hits h JOIN nlp_annotations n USING (kind, post_id),
+         unnest(list_distinct(list_filter(n.finished_ner, lambda x: x <> 'O'))) AS t(entity_type),
+         unnest(n.finished_result_sentiment) AS l(sentiment),
+         unnest(n.finished_result_sentiment_metadata) AS m(meta)
+    WHERE list_contains(n.finished_ner_converter, h.search_term)
+)
+SELECT kind, subreddit, search_term AS named_entities, entity_type,
+       count(*) FILTER (WHERE sentiment = 'positive') AS positive_count,
+       avg(CASE WHEN sentiment = 'positive' THEN confidence ELSE 0.0 END) AS positive_confidence_avg,
+       count(*) FILTER (WHERE sentiment = 'negative') AS negative_count,
+       avg(CASE WHEN sentiment = 'negative' THEN confidence ELSE 0.0 END) AS negative_confidence_avg
+FROM units GROUP BY ALL""")
+
+# Posts per (kind, term, subreddit) over the 7 days before as_of, without the load timestamp.
+TERM_COUNTS = with_ctes(CURRENT_POSTS_CTE, body=f"""
+, kind_terms AS (
+    SELECT DISTINCT kind, lower(trim(search_term)) AS search_term FROM watchlist
+    WHERE search_term IS NOT NULL AND trim(search_term) <> '' AND {fold_core('search_term')} <> ''
+)
+SELECT p.kind, p.subreddit, t.search_term, count(*) AS mention_count, 'day' AS frequency, '7d' AS time_frame
+FROM kind_terms t JOIN posts p ON p.kind = t.kind AND p.text IS NOT NULL
+ AND p.created_ts > {AS_OF} - INTERVAL 7 DAY AND p.created_ts <= {AS_OF}
+ AND contains({fold('p.text')}, {fold('t.search_term')})
+GROUP BY ALL""")
 
 VOCABULARY_RANK = with_ctes(CURRENT_POSTS_CTE, TOKENS_CTE, body="""
 SELECT token, occurrences, posts, row_number() OVER (ORDER BY occurrences DESC, token ASC) - 1 AS rank
@@ -578,6 +644,10 @@ buckets AS (
     FROM count_buckets
 )"""
 
+# Mention counts from count responses, without the load timestamp.
+COUNTS_REPORT = with_ctes(BUCKETS_CTE, body="""
+SELECT payload_id, kind, subreddit, mention_count, search_term, frequency, time_frame FROM buckets""")
+
 COUNTS_RECONCILE = with_ctes(CURRENT_POSTS_CTE, BUCKETS_CTE, body=f"""
 , windows AS (
     SELECT *, fetched_ts - to_seconds(CAST(regexp_extract(time_frame, '^([0-9]+)', 1) AS BIGINT)
