@@ -212,3 +212,15 @@ def write_posts_version(spark: SparkSession, table_path: str, posts: DataFrame)
     path = f"{table_path}/version=1"
     post_ops.write_posts_table(posts.select(*post_ops.POST_COLUMNS), path)
     return path
+
+
+def entity_tag_model(spark: SparkSession, data_dir: str, model=None) -> DataFrame:
+    """Entity tags and phrases of every current post from a model over token word vectors.
+
+    ``model`` is a callable (kept tokens, vectors) -> tags; by default a
+    baseline that marks capitalised words without a vector as names.
+    """
+    from forumpulse.operators.vectors import tag_with_vector_model
+
+    t = Tables(spark, data_dir)
+    return tag_with_vector_model(_current(t, ["kind", "post_id", "text"]), t.word_vectors, model)
