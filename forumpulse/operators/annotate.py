@@ -21,18 +21,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forumpulse.functions.barrier import settle
-from forumpulse.functions.lookup import collect_bounded
+from forumpulse.functions.lookup import MAX_LOOKUP_ROWS, LookupTooLarge, collect_bounded
 from forumpulse.functions.text import KEY_SEP, gaps, index_range, kept_normals, normal, normals, tokens
 
 
 @dataclass(frozen=True)
 class GazetteerModel:
-    """Gazetteer entries keyed by their joined normal tokens."""
+    """Gazetteer entries keyed by their joined normal tokens.
+
+    Small gazetteers are shipped in the plan (``entries``); one above the
+    lookup limit stays a table (``table``) and is matched with a join.
+    """
 
     entries: tuple[tuple[str, str, int, str], ...]  # (key, label, length, first normal)
+    table: DataFrame | None = None
+    table_lengths: tuple[int, ...] = ()
 
     @property
     def lengths(self) -> list[int]:
+        if self.table is not None:
+            return list(self.table_lengths)
         return sorted({e[2] for e in self.entries})
 
     @property
@@ -51,8 +59,15 @@ def gazetteer_entries(gazetteer: DataFrame) -> DataFrame:
                           F.first(F.col("norms")[0]).alias("first")))
 
 
-def build_gazetteer(gazetteer: DataFrame) -> GazetteerModel:
-    rows = collect_bounded(gazetteer_entries(gazetteer), what="gazetteer")
+def build_gazetteer(gazetteer: DataFrame, max_rows: int = MAX_LOOKUP_ROWS) -> GazetteerModel:
+    """A gazetteer model; entries are shipped in the plan up to ``max_rows``, else joined."""
+    entries = gazetteer_entries(gazetteer)
+    try:
+        rows = collect_bounded(entries, max_rows, what="gazetteer")
+    except LookupTooLarge:
+        table = entries.checkpoint()
+        lengths = tuple(sorted(r["length"] for r in table.select("length").distinct().collect()))
+        return GazetteerModel((), table, lengths)
     return GazetteerModel(tuple(sorted((r["key"], r["label"], int(r["length"]), r["first"]) for r in rows)))
 
 
@@ -142,12 +157,48 @@ def _mention(m: Column) -> Column:
                     _phrase(start, end).alias("phrase"))
 
 
-def with_mentions(tokenized: DataFrame, model: GazetteerModel) -> DataFrame:
-    """Add ``_surv`` (surviving matches over kept tokens), ``mentions`` and ``tags``."""
-    firsts = F.array(*[F.lit(f) for f in sorted({e[3] for e in model.entries})]) if model.entries \
-        else F.array().cast("array<string>")
-    out = settle(tokenized.withColumn("_present", F.array_intersect(F.col("_kn"), firsts)), ["_present"])
-    out = settle(out.withColumn("_cand", _candidates(model)), ["_cand"])
+def _candidates_by_join(tokenized: DataFrame, model: GazetteerModel, keys: list[str]) -> DataFrame:
+    """Add ``_cand`` by joining each post's kept-token n-grams to a large gazetteer table.
+
+    The n-grams are built with ``lead`` over each post's kept tokens, joined
+    to the gazetteer on (key, length), gathered per post and joined back.
+    """
+    from pyspark.sql import Window
+
+    posts = tokenized.select(*keys, "_kn").dropDuplicates(keys)
+    words = posts.select(*keys, F.posexplode_outer("_kn").alias("s", "w")).filter(F.col("s").isNotNull())
+    w = Window.partitionBy(*keys).orderBy("s")
+    grams = []
+    for n in model.lengths:
+        parts = [F.col("w")] + [F.lead("w", i).over(w) for i in range(1, n)]
+        grams.append(words.select(*keys, F.col("s").cast("int").alias("s"), F.lit(n).alias("len"),
+                                  F.concat_ws(KEY_SEP, *parts).alias("key"), parts[-1].isNotNull().alias("_full")))
+    gram_rows = grams[0]
+    for g in grams[1:]:
+        gram_rows = gram_rows.unionByName(g)
+    table = model.table.select("key", F.col("length").alias("len"), "label")
+    matches = gram_rows.filter("_full").join(table, ["key", "len"])
+    per_post = matches.groupBy(*keys).agg(
+        F.array_sort(F.collect_list(F.struct("s", "len", "label"))).alias("_cand"))
+    empty = F.array().cast("array<struct<s:int,len:int,label:string>>")
+    return (tokenized.join(per_post, keys, "left")
+                     .withColumn("_cand", F.coalesce(F.col("_cand"), empty))
+                     .withColumn("_present", F.array().cast("array<string>")))
+
+
+def with_mentions(tokenized: DataFrame, model: GazetteerModel, keys: list[str] | None = None) -> DataFrame:
+    """Add ``_surv`` (surviving matches over kept tokens), ``mentions`` and ``tags``.
+
+    ``keys`` identify a post row; they are needed only when the gazetteer
+    is too large to ship and is joined instead (default kind, post_id).
+    """
+    if model.table is not None:
+        out = settle(_candidates_by_join(tokenized, model, keys or ["kind", "post_id"]), ["_cand"])
+    else:
+        firsts = F.array(*[F.lit(f) for f in sorted({e[3] for e in model.entries})]) if model.entries \
+            else F.array().cast("array<string>")
+        out = settle(tokenized.withColumn("_present", F.array_intersect(F.col("_kn"), firsts)), ["_present"])
+        out = settle(out.withColumn("_cand", _candidates(model)), ["_cand"])
     out = settle(out.withColumn("_surv", _survivors(F.col("_cand"), model)), ["_surv"])
     out = out.withColumn("mentions", F.transform("_surv", _mention))
     return settle(out.withColumn("tags", _tags(F.col("_surv"))), ["mentions", "tags"])

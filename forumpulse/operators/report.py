@@ -37,14 +37,14 @@ def load_stamp(df: DataFrame, load_ts: dt.datetime | None = None) -> DataFrame:
 
 
 def annotate_posts(posts: DataFrame, gazetteer: GazetteerModel, sentiment: SentimentModel,
-                   text_col: str = "text") -> DataFrame:
+                   text_col: str = "text", keys: list[str] | None = None) -> DataFrame:
     """Add ``tags``, ``chunks``, ``mentions``, ``sentiment`` and ``confidence`` to each post.
 
     One narrow pass: tokens, gazetteer matches and sentiment are computed
     inside each row; working columns are dropped at the end.
     """
     tok = with_tokens(posts.filter(F.col(text_col).isNotNull()), text_col)
-    tagged = with_mentions(tok, gazetteer)
+    tagged = with_mentions(tok, gazetteer, keys)
     tagged = tagged.withColumn("chunks", F.transform("mentions", lambda m: m["phrase"]))
     tagged = tagged.withColumn("_feat", F.array_distinct(F.transform("_kn", F.lower)))
     scored = with_sentiment(tagged, sentiment)

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forumpulse.functions.lookup import collect_bounded, fits_broadcast
+from forumpulse.functions.lookup import MAX_LOOKUP_ROWS, LookupTooLarge, collect_bounded, fits_broadcast
 from forumpulse.functions.text import fold, fold_core
 from forumpulse.functions.timeframe import lookback_start
 
@@ -126,8 +126,28 @@ def distinct_terms(watchlist: DataFrame, by_kind: bool = False) -> DataFrame:
     return rows.select(*cols).distinct()
 
 
+def _match_terms_by_join(posts: DataFrame, prepared: DataFrame, text_col: str, kind_col: str | None) -> DataFrame:
+    """``match_terms`` for a term list too large to ship: join words to terms' first words.
+
+    Each post's distinct words (with a row identity, not the text) are
+    joined to the terms on the first word; the few candidate pairs are
+    joined back to their posts for the phrase test.
+    """
+    keyed = posts.filter(F.col(text_col).isNotNull()).withColumn("_rid", F.xxhash64(*[F.col(c) for c in posts.columns]))
+    words = keyed.select("_rid", *([F.col(kind_col).alias("_kind")] if kind_col else []),
+                         F.explode(F.array_distinct(F.split(fold_core(F.col(text_col)), " "))).alias("first"))
+    terms = prepared.select(F.col("kind").alias("_kind"), "term", "fterm", "first")
+    on = ["first", "_kind"] if kind_col else ["first"]
+    if not kind_col:
+        terms = terms.drop("_kind")
+    cand = words.join(terms, on).select("_rid", "term", "fterm").dropDuplicates(["_rid", "term"])
+    joined = keyed.join(cand, "_rid").filter(F.instr(fold(F.col(text_col)), F.col("fterm")) > 0)
+    return joined.withColumn("search_term", F.col("term")).drop("_rid", "term", "fterm")
+
+
 def match_terms(posts: DataFrame, terms: DataFrame, text_col: str = "text",
-                kind_col: str | None = None) -> DataFrame:
+                kind_col: str | None = None, max_rows: int = MAX_LOOKUP_ROWS,
+                allow_join: bool = True) -> DataFrame:
     """Add one row per (post, matching term) with the term in ``search_term``.
 
     ``terms`` has ``search_term`` and optionally ``kind`` (then a term only
@@ -135,6 +155,8 @@ def match_terms(posts: DataFrame, terms: DataFrame, text_col: str = "text",
     table applied inside each task: a post's distinct words are intersected
     with the terms' first words (a hash-set operation) and only the terms
     whose first word occurs get the phrase test.  Posts never shuffle.
+    A term list above ``max_rows`` is matched with joins instead (batch only;
+    ``allow_join=False`` raises, as streams cannot join back to themselves).
     """
     has_kind = "kind" in terms.columns and kind_col is not None
     prepared = terms.select(
@@ -143,7 +165,12 @@ def match_terms(posts: DataFrame, terms: DataFrame, text_col: str = "text",
         fold(F.trim("search_term")).alias("fterm"),
         F.split(fold_core(F.trim("search_term")), " ")[0].alias("first"),
     ).filter(F.col("first") != "")
-    rows = collect_bounded(prepared, what="term list")
+    try:
+        rows = collect_bounded(prepared, max_rows, what="term list")
+    except LookupTooLarge:
+        if not allow_join:
+            raise
+        return _match_terms_by_join(posts, prepared, text_col, kind_col if has_kind else None)
     if not rows:
         return posts.withColumn("search_term", F.lit(None).cast("string")).filter(F.lit(False))
     lit_terms = F.array(*[

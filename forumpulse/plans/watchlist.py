@@ -148,7 +148,8 @@ def payload_report(spark: SparkSession, data_dir: str, out_path: str | None = No
 
     t = Tables(spark, data_dir)
     posts = search_payload_posts(t.search_payloads)
-    annotated = annotate_posts(posts, build_gazetteer(t.gazetteer), fit(t.sentiment_training))
+    annotated = annotate_posts(posts, build_gazetteer(t.gazetteer), fit(t.sentiment_training),
+                               keys=["payload_id", "position"])
     report = sentiment_report(annotated, ["payload_id", "kind", "subreddit"], run_timestamp())
     cols = ["payload_id", *REPORT_COLUMNS]
     out_path = out_path or work_path(spark, "payload_report")

@@ -48,3 +48,18 @@ def test_terms_without_letters_match_nothing(spark):
                                      "kind string, search_term string, subreddit string")
     rows = [("C", 1, "s", "!! wow !!", AS_OF, AS_OF), ("C", 2, "s", "", AS_OF, AS_OF)]
     assert watchlist_hits(searches, _versions(spark, rows), AS_OF).count() == 0
+
+
+def test_large_term_lists_are_joined(spark, small_dir):
+    from forumpulse.operators.posts import current_posts
+    from forumpulse.operators.search import distinct_terms, match_terms
+    from forumpulse.sources.tables import Tables
+
+    t = Tables(spark, small_dir)
+    posts = current_posts(t.submissions, t.comments, ["kind", "post_id", "text"])
+    for terms in (distinct_terms(t.watchlist), distinct_terms(t.watchlist, by_kind=True)):
+        kind_col = "kind" if "kind" in terms.columns else None
+        shipped = match_terms(posts, terms, kind_col=kind_col).select("kind", "post_id", "search_term").collect()
+        joined = match_terms(posts, terms, kind_col=kind_col, max_rows=1).select(
+            "kind", "post_id", "search_term").collect()
+        assert len(shipped) > 0 and sorted(shipped) == sorted(joined)
