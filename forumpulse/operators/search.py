@@ -31,10 +31,6 @@ def clean_watchlist(watchlist: DataFrame) -> DataFrame:
                      .select(*SEARCH_KEYS).distinct())
 
 
-def _maybe_broadcast(df: DataFrame) -> DataFrame:
-    return F.broadcast(df) if fits_broadcast(df) else df
-
-
 def as_of_literal(as_of: dt.datetime | str | None) -> Column:
     if as_of is None:
         as_of = DEFAULT_AS_OF
@@ -67,8 +63,10 @@ def search_matches(searches: DataFrame, versions: DataFrame, as_of=None, lookbac
     """
     s = (searches.withColumn("_fterm", fold(F.trim("search_term")))
                  .filter(fold_core(F.trim("search_term")) != ""))
-    s = _maybe_broadcast(s)
-    watched = _maybe_broadcast(s.select("kind", "subreddit").distinct())
+    small = fits_broadcast(s)
+    watched = s.select("kind", "subreddit").distinct()
+    if small:
+        s, watched = F.broadcast(s), F.broadcast(watched)
     cand = versions.filter(in_window(F.col("created_ts"), as_of, lookback) & F.col("text").isNotNull())
     cand = cand.join(watched, ["kind", "subreddit"], "left_semi").withColumn("_ftext", fold(F.col("text")))
     pairs = cand.alias("p").join(

@@ -21,11 +21,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """Lazy accessor for the tables of one data folder: ``Tables(spark, d).comments``."""
+    """Lazy accessor for the tables of one data folder: ``Tables(spark, d).comments``.
+
+    Every day and hour bucket of the jobs is a UTC bucket, so opening a data
+    folder pins the session time zone to UTC.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = data_dir
+        if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
+            spark.conf.set("spark.sql.session.timeZone", "UTC")
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
