@@ -750,6 +750,27 @@ SELECT e.entity, o.window_start, count(*) AS posts, count(*) FILTER (WHERE f.sen
 FROM on_time o JOIN flags f USING (comment_id) JOIN ents e USING (comment_id)
 GROUP BY ALL""")
 
+THREAD_DESCENDANTS = """
+WITH RECURSIVE current AS (
+    SELECT comment_id, parent_id FROM (
+        SELECT *, row_number() OVER (PARTITION BY comment_id ORDER BY retrieved_ts DESC) AS rn FROM comments)
+    WHERE rn = 1
+),
+links AS (SELECT c.comment_id, c.parent_id FROM current c JOIN current p ON p.comment_id = c.parent_id),
+walk(comment_id, ancestor, steps) AS (
+    SELECT comment_id, parent_id, 1 FROM links
+    UNION ALL
+    SELECT w.comment_id, l.parent_id, w.steps + 1 FROM walk w JOIN links l ON l.comment_id = w.ancestor
+    WHERE w.steps < (SELECT count(*) FROM current)
+),
+pairs AS (SELECT comment_id, ancestor, min(steps) AS steps FROM walk WHERE comment_id <> ancestor GROUP BY ALL),
+counted AS (
+    SELECT p.* FROM pairs p
+    WHERE NOT EXISTS (SELECT 1 FROM pairs q WHERE q.comment_id = p.ancestor AND q.ancestor = p.comment_id)
+)
+SELECT c.comment_id, count(k.comment_id) AS descendants, CAST(coalesce(max(k.steps), 0) AS INTEGER) AS levels_below
+FROM current c LEFT JOIN counted k ON k.ancestor = c.comment_id GROUP BY c.comment_id"""
+
 ORACLE_SQL = {
     "payloads_ingest": PAYLOADS_INGEST,
     "payload_misses": PAYLOAD_MISSES,
@@ -788,6 +809,7 @@ ORACLE_SQL = {
     "subreddit_author_overlap": SUBREDDIT_AUTHOR_OVERLAP,
     "posts_rejects": POSTS_REJECTS,
     "comment_depth": COMMENT_DEPTH,
+    "thread_descendants": THREAD_DESCENDANTS,
     "post_tokens": POST_TOKENS,
     "entity_mentions": ENTITY_MENTIONS,
     "sentiment_model_fit": SENTIMENT_MODEL_FIT,
