@@ -80,8 +80,8 @@ def with_tokens(posts: DataFrame, text_col: str = "text") -> DataFrame:
     out = settle(out.withColumn("_nrm", normals(F.col("_tok"))), ["_nrm"])
     out = out.withColumn("_kp", F.filter(index_range(F.size("_tok")),
                                          lambda i: F.col("_nrm")[i].isNotNull()))
-    out = settle(out, ["_kp"])
-    return settle(out.withColumn("_kn", F.transform("_kp", lambda i: F.col("_nrm")[i])), ["_kn"])
+    out = out.withColumn("_kn", F.filter("_nrm", lambda n: n.isNotNull()))
+    return settle(out, ["_kp", "_kn"])
 
 
 def _candidates(model: GazetteerModel) -> Column:
