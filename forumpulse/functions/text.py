@@ -90,3 +90,8 @@ def is_blank(text: Column) -> Column:
 def index_range(size: Column) -> Column:
     """``[0, size)`` as an array; empty when size is 0 (``sequence(0, -1)`` is not)."""
     return F.when(size > 0, F.sequence(F.lit(0), size - 1)).otherwise(F.array().cast("array<int>"))
+
+
+def document(text: Column) -> Column:
+    """The whole text as one annotated document: struct(result, begin, end) in code points."""
+    return F.struct(text.alias("result"), F.lit(0).alias("begin"), (F.length(text) - 1).alias("end"))

@@ -104,3 +104,19 @@ def report_all_entities(annotated: DataFrame, keys: list[str], load_ts: dt.datet
                      .withColumn("entity_type", F.explode(entity_types(F.col("tags")))))
     return load_stamp(sentiment_aggregate(rows, [*keys, "named_entities", "entity_type"]), load_ts)
 
+
+
+def finish_annotations(annotated: DataFrame) -> DataFrame:
+    """Our annotations in the finished layout of an external model's output.
+
+    ``finished_ner`` (one tag per kept token), ``finished_ner_converter``
+    (entity phrases), ``finished_result_sentiment`` (one label) and
+    ``finished_result_sentiment_metadata`` ((``confidence``, value) pairs),
+    so both annotators feed the same report code.
+    """
+    meta = F.array(F.struct(F.lit("confidence").alias("_1"), F.col("confidence").cast("string").alias("_2")))
+    return (annotated.withColumn("finished_ner", F.col("tags"))
+                     .withColumn("finished_ner_converter", F.col("chunks"))
+                     .withColumn("finished_result_sentiment", F.array(F.col("sentiment")))
+                     .withColumn("finished_result_sentiment_metadata", meta)
+                     .drop("tags", "chunks", "mentions", "sentiment", "confidence"))

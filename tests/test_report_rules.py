@@ -62,3 +62,19 @@ def test_finished_annotations_unnest_every_combination(spark):
     assert by_type["B-ORG"].positive_count == 3
     # positive units: 0.8, 0.0 and a null (left out); negatives count as 0
     assert round(by_type["B-ORG"].positive_confidence_avg, 6) == round(0.8 / 5, 6)
+
+
+def test_finished_layout_feeds_the_same_counts(spark):
+    from forumpulse.operators.report import finish_annotations
+
+    df = spark.createDataFrame(
+        [("S", "Acme", p, s, tags, chunks, sent, conf) for p, s, tags, chunks, sent, conf in ANNOTATED],
+        "kind string, search_term string, post_id long, subreddit string, tags array<string>, "
+        "chunks array<string>, sentiment string, confidence double")
+    finished = finish_annotations(df).filter(F.array_contains("finished_ner_converter", F.col("search_term")))
+    units = finished_annotation_units(finished).withColumn("named_entities", F.col("search_term"))
+    out = sentiment_aggregate(units, ["subreddit", "named_entities", "entity_type"]).collect()
+    got = {(r.subreddit, r.named_entities, r.entity_type):
+           (r.positive_count, round(r.positive_confidence_avg, 6), r.negative_count,
+            round(r.negative_confidence_avg, 6)) for r in out}
+    assert got == EXPECTED

@@ -34,3 +34,10 @@ def test_fold_is_whole_word_and_case_insensitive(spark):
     term = fold(F.lit("  acme "))
     got = [r.hit for r in df.select((F.instr(fold(F.col("text")), term) > 0).alias("hit")).collect()]
     assert got == [True, False, True]
+
+
+def test_document_span(spark):
+    from forumpulse.functions.text import document
+
+    row = spark.createDataFrame([("né 42",)], "text string").select(document(F.col("text")).alias("d")).first()
+    assert (row.d.result, row.d.begin, row.d.end) == ("né 42", 0, 4)
