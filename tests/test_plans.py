@@ -1,4 +1,4 @@
-"""Plan shape of the default path, and properties of the one-plan report."""
+"""Plan shape of the report path, and properties of the one-plan report."""
 
 from __future__ import annotations
 
