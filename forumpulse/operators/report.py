@@ -26,8 +26,10 @@ REPORT_VALUES = ["positive_count", "positive_confidence_avg", "negative_count",
 
 
 def run_timestamp() -> dt.datetime:
-    """One load timestamp for a whole run (UTC, microseconds)."""
-    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    """One load timestamp for a whole run (UTC), in whole milliseconds so it
+    survives the JSON sinks unchanged and identifies the run's rows there."""
+    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    return now.replace(microsecond=now.microsecond // 1000 * 1000)
 
 
 def load_stamp(df: DataFrame, load_ts: dt.datetime | None = None) -> DataFrame:

@@ -43,12 +43,14 @@ COUNT_REPORT_COLUMNS = ["payload_id", "kind", "subreddit", "mention_count", "sea
 def counts_report(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Per-subreddit mention counts from stored count responses, appended as JSON per kind."""
     buckets = payload_src.count_buckets(Tables(spark, data_dir).count_payloads)
-    report = buckets.withColumn("load_ts", F.lit(run_timestamp())).select(*COUNT_REPORT_COLUMNS)
+    load_ts = run_timestamp()
+    report = buckets.withColumn("load_ts", F.lit(load_ts)).select(*COUNT_REPORT_COLUMNS)
     out_path = out_path or work_path(spark, "counts_report")
     append_counts_json(report, out_path)
     ddl = ("payload_id bigint, subreddit string, mention_count bigint, search_term string, "
            "frequency string, time_frame string, load_ts timestamp")
-    return read_counts_json(spark, out_path, ddl).select(*COUNT_REPORT_COLUMNS)
+    back = read_counts_json(spark, out_path, ddl).filter(F.col("load_ts") == F.lit(load_ts))
+    return back.select(*COUNT_REPORT_COLUMNS)
 
 
 def counts_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:

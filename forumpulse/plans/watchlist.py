@@ -100,14 +100,17 @@ def watchlist_report(spark: SparkSession, data_dir: str, as_of=None, cap: int |
     """The whole job: sentiment report for every search of both kinds, appended as JSON.
 
     Reads the search lists from CSV (publishing the table's watchlist first
-    when no lists are given), writes the report partitioned by kind, writes
-    the searches without hits beside it, and returns the report as written.
+    when no lists are given), appends the report partitioned by kind, writes
+    the searches without hits beside it, and returns this run's rows as
+    written (earlier runs in the same folder are left in place).
     """
     out_path = out_path or work_path(spark, "watchlist_report")
-    report, misses = build_watchlist_report(spark, data_dir, as_of, cap, lists_path)
+    load_ts = run_timestamp()
+    report, misses = build_watchlist_report(spark, data_dir, as_of, cap, lists_path, load_ts)
     append_report_json(report, f"{out_path}/report")
-    misses.write.mode("append").json(f"{out_path}/misses")
-    return read_report_json(spark, f"{out_path}/report").select(*REPORT_COLUMNS)
+    misses.withColumn("load_ts", F.lit(load_ts)).write.mode("append").json(f"{out_path}/misses")
+    written = read_report_json(spark, f"{out_path}/report")
+    return written.filter(F.col("load_ts") == F.lit(load_ts)).select(*REPORT_COLUMNS)
 
 
 def annotation_report(spark: SparkSession, data_dir: str, as_of=None, cap: int | None = SEARCH_CAP,
@@ -124,11 +127,13 @@ def annotation_report(spark: SparkSession, data_dir: str, as_of=None, cap: int |
     rows = hits.join(ann, ["kind", "post_id"])
     rows = rows.filter(F.array_contains("finished_ner_converter", F.col("search_term")))
     units = finished_annotation_units(rows).withColumn("named_entities", F.col("search_term"))
+    load_ts = run_timestamp()
     report = load_stamp(sentiment_aggregate(units, ["kind", "subreddit", "named_entities", "entity_type"]),
-                        run_timestamp())
+                        load_ts)
     out_path = out_path or work_path(spark, "annotation_report")
     append_report_json(report.select(*REPORT_COLUMNS), out_path)
-    return read_report_json(spark, out_path).select(*REPORT_COLUMNS)
+    written = read_report_json(spark, out_path)
+    return written.filter(F.col("load_ts") == F.lit(load_ts)).select(*REPORT_COLUMNS)
 
 
 def entity_report_all(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
@@ -150,11 +155,13 @@ def payload_report(spark: SparkSession, data_dir: str, out_path: str | None = No
     posts = search_payload_posts(t.search_payloads)
     annotated = annotate_posts(posts, build_gazetteer(t.gazetteer), fit(t.sentiment_training),
                                keys=["payload_id", "position"])
-    report = sentiment_report(annotated, ["payload_id", "kind", "subreddit"], run_timestamp())
+    load_ts = run_timestamp()
+    report = sentiment_report(annotated, ["payload_id", "kind", "subreddit"], load_ts)
     cols = ["payload_id", *REPORT_COLUMNS]
     out_path = out_path or work_path(spark, "payload_report")
     append_report_json(report.select(*cols), out_path)
-    return read_report_json(spark, out_path, extra=[("payload_id", "bigint")]).select(*cols)
+    written = read_report_json(spark, out_path, extra=[("payload_id", "bigint")])
+    return written.filter(F.col("load_ts") == F.lit(load_ts)).select(*cols)
 
 
 def watchlist_report_resume(spark: SparkSession, data_dir: str, run_id: str | None = None, as_of=None,

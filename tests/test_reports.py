@@ -47,5 +47,11 @@ def test_resume_writes_each_search_once(spark, medium_dir, scratch):
 
 
 def test_report_sink_appends(spark, small_dir, scratch):
+    from forumpulse.sources.sinks import read_report_json
+
     first = watchlist.watchlist_report(spark, small_dir, out_path=scratch).count()
-    assert watchlist.watchlist_report(spark, small_dir, out_path=scratch).count() == 2 * first
+    second = watchlist.watchlist_report(spark, small_dir, out_path=scratch).count()
+    assert first == second
+    stored = read_report_json(spark, f"{scratch}/report")
+    assert stored.count() == 2 * first
+    assert stored.select("load_ts").distinct().count() == 2
