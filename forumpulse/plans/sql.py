@@ -771,6 +771,27 @@ counted AS (
 SELECT c.comment_id, count(k.comment_id) AS descendants, CAST(coalesce(max(k.steps), 0) AS INTEGER) AS levels_below
 FROM current c LEFT JOIN counted k ON k.ancestor = c.comment_id GROUP BY c.comment_id"""
 
+AUTHOR_COMMUNITIES = f"""
+WITH RECURSIVE current AS (
+    SELECT comment_id, parent_id, author FROM (
+        SELECT *, row_number() OVER (PARTITION BY comment_id ORDER BY retrieved_ts DESC) AS rn FROM comments)
+    WHERE rn = 1
+),
+edges AS (
+    SELECT DISTINCT c.author AS src, p.author AS dst
+    FROM current c JOIN current p ON p.comment_id = c.parent_id
+    WHERE c.author IS NOT NULL AND c.author <> '[deleted]' AND p.author IS NOT NULL AND p.author <> '[deleted]'
+      AND c.author <> p.author
+),
+links AS (SELECT src, dst FROM edges UNION SELECT dst, src FROM edges),
+reach(a, b) AS (
+    SELECT src, src FROM links
+    UNION
+    SELECT r.a, l.dst FROM reach r JOIN links l ON l.src = r.b
+),
+labels AS (SELECT a AS author, min(b) AS community FROM reach GROUP BY a)
+SELECT author, community, count(*) OVER (PARTITION BY community) AS size FROM labels"""
+
 ORACLE_SQL = {
     "payloads_ingest": PAYLOADS_INGEST,
     "payload_misses": PAYLOAD_MISSES,
@@ -810,6 +831,7 @@ ORACLE_SQL = {
     "posts_rejects": POSTS_REJECTS,
     "comment_depth": COMMENT_DEPTH,
     "thread_descendants": THREAD_DESCENDANTS,
+    "author_communities": AUTHOR_COMMUNITIES,
     "post_tokens": POST_TOKENS,
     "entity_mentions": ENTITY_MENTIONS,
     "sentiment_model_fit": SENTIMENT_MODEL_FIT,
