@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from forumpulse.operators.report import finished_annotation_units, sentiment_aggregate, sentiment_report
 
 ANNOTATED = [
+    # Made-up posts with hand-written annotations, for the counting rules only.
     # post, subreddit, tags, chunks, sentiment, confidence
     (1, "stocks", ["B-ORG", "O", "B-PER"], ["Acme", "Ada"], "positive", 0.8),
     (2, "stocks", ["B-ORG", "O", "B-ORG"], ["Acme", "Acme"], "negative", 0.6),

@@ -17,6 +17,7 @@ def _versions(spark, rows):
 
 def test_window_bounds_and_current_version(spark):
     searches = spark.createDataFrame([("C", "acme", "s")], "kind string, search_term string, subreddit string")
+    # Made-up post versions around the window edges.
     rows = [
         ("C", 1, "s", "ACME's plan", AS_OF - DAY, AS_OF),             # exactly 24h old: out
         ("C", 2, "s", "acme", AS_OF, AS_OF),                          # at as_of: in

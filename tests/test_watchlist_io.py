@@ -5,6 +5,7 @@ from __future__ import annotations
 from forumpulse.operators.search import clean_watchlist
 from forumpulse.sources.sinks import read_watchlist_lists, write_watchlist_csv
 
+# Made-up watchlist rows, including incomplete and repeated ones.
 ROWS = [
     ("S", " Acme ", "stocks"), ("S", "A, B", "stocks"), ("S", "007", "news"), ("C", 'say "hi"', "Ångvik"),
     ("C", "Acme", None), ("C", "", "x"), ("S", "007", "news"), ("C", "Café Lumière", "x"),
