@@ -26,7 +26,7 @@ from forumpulse.operators.annotate import _phrase, with_tokens
 
 VectorModel = Callable[[Sequence[str], np.ndarray], Sequence[str]]
 
-MAX_VOCABULARY = 2_000_000
+MAX_VOCABULARY = 300_000
 
 
 class UnknownProperNounTagger:
