@@ -37,10 +37,6 @@ def _versions(t: Tables, columns=SEARCH_VERSION_COLUMNS) -> DataFrame:
     return post_versions(t.submissions, t.comments).select(*columns)
 
 
-def searches_from_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_watchlist(Tables(spark, data_dir).watchlist)
-
-
 def watchlist_hits(spark: SparkSession, data_dir: str, as_of=None, cap: int | None = SEARCH_CAP) -> DataFrame:
     """Every watchlist search at once: recent matching posts, at most ``cap`` per search."""
     t = Tables(spark, data_dir)

@@ -24,11 +24,6 @@ def _with_corrupt(schema: T.StructType) -> T.StructType:
     return T.StructType(list(schema.fields) + [T.StructField(_CORRUPT, T.StringType(), True)])
 
 
-def text_field(kind: Column) -> Column:
-    """Name of the element field holding the text: title for S, body for C."""
-    return F.when(kind == "S", F.lit("title")).when(kind == "C", F.lit("body"))
-
-
 def check_kind(kind: str) -> str:
     if kind not in ("S", "C"):
         raise ValueError(f"kind must be S (submissions) or C (comments), not {kind!r}")

@@ -49,3 +49,29 @@ def test_count_buckets(spark):
     rows = [(r.kind, r.subreddit, r.mention_count, r.search_term, r.frequency, r.time_frame)
             for r in count_buckets(df).collect()]
     assert rows == [("C", "a", 3, "acme", "day", "7d")]
+
+
+def test_payload_files_drop_malformed_documents(spark, scratch):
+    from forumpulse.sources.payloads import read_count_payload_files, read_search_payload_files
+
+    docs = {
+        "a.json": '{"data": [{"subreddit": "a", "title": "x", "extra": 1},\n {"subreddit": "b", "title": "y"}]}',
+        "b.json": '{"data": [{"subreddit": "a", "title": "x"}, {"subr',
+        "c.json": '{"data": []}',
+    }
+    for name, text in docs.items():
+        with open(f"{scratch}/{name}", "w", encoding="utf-8") as fh:
+            fh.write(text)
+    rows = sorted(tuple(r) for r in read_search_payload_files(spark, scratch, "S").collect())
+    assert rows == [("a", "x"), ("b", "y")]
+    counts_dir = f"{scratch}/counts"
+    import os
+
+    os.makedirs(counts_dir)
+    with open(f"{counts_dir}/c.json", "w", encoding="utf-8") as fh:
+        fh.write('{"aggs": {"subreddit": [{"key": "a", "doc_count": 3, "bg_count": 9}]}, "data": []}')
+    assert [tuple(r) for r in read_count_payload_files(spark, counts_dir).collect()] == [("a", 3)]
+    import pytest
+
+    with pytest.raises(ValueError):
+        read_search_payload_files(spark, scratch, "X")
