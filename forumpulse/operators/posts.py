@@ -90,10 +90,15 @@ def posts_table(submissions: DataFrame, comments: DataFrame) -> DataFrame:
     return current_posts(submissions, comments, POST_COLUMNS, count_versions=True)
 
 
-def write_posts_table(posts: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write posts as parquet partitioned by kind and UTC day of ``created_ts``."""
+def write_posts_table(posts: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write posts as parquet partitioned by kind and UTC day of ``created_ts`` (to a new path).
+
+    Rows are range-partitioned on (kind, day, post_id) first: each task then
+    writes into few day folders, and a busy day is split over as many tasks
+    as its size needs instead of landing in one.
+    """
     (posts.withColumn("day", F.to_date("created_ts"))
-          .repartition("kind", "day")
+          .repartitionByRange("kind", "day", "post_id")
           .write.mode(mode).partitionBy("kind", "day").parquet(path))
 
 

@@ -26,8 +26,9 @@ def payloads_ingest(spark: SparkSession, data_dir: str, out_path: str | None = N
     out_path = out_path or work_path(spark, "payloads_ingest")
     payloads = t.search_payloads
     payload_src.search_payload_posts(payloads).select(*PAYLOAD_POST_COLUMNS) \
-        .write.mode("overwrite").parquet(f"{out_path}/posts")
-    payload_src.malformed_search_payloads(payloads).write.mode("overwrite").parquet(f"{out_path}/quarantine")
+        .write.mode("errorifexists").parquet(f"{out_path}/posts")
+    payload_src.malformed_search_payloads(payloads).write.mode("errorifexists").parquet(
+        f"{out_path}/quarantine")
     return spark.read.parquet(f"{out_path}/posts").select(*PAYLOAD_POST_COLUMNS)
 
 

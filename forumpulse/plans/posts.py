@@ -40,7 +40,7 @@ def posts_rejects(spark: SparkSession, data_dir: str, out_path: str | None = Non
         .select(F.col("post_id").alias("sub_id"), "created_ts")
     rejects = post_ops.post_rejects(posts, subs)
     out_path = out_path or work_path(spark, "posts_rejects")
-    rejects.write.mode("overwrite").parquet(out_path)
+    rejects.write.mode("errorifexists").parquet(out_path)
     return spark.read.parquet(out_path)
 
 
@@ -139,7 +139,7 @@ def post_annotations(spark: SparkSession, data_dir: str, out_path: str | None =
                                sentiment_ops.fit(t.sentiment_training))
     cols = ["kind", "post_id", "subreddit", "created_ts", "tags", "chunks", "sentiment", "confidence"]
     out_path = out_path or work_path(spark, "post_annotations")
-    annotated.select(*cols).write.mode("overwrite").parquet(out_path)
+    annotated.select(*cols).write.mode("errorifexists").parquet(out_path)
     return spark.read.parquet(out_path).select(*cols)
 
 

@@ -64,7 +64,9 @@ def read_counts_json(spark: SparkSession, path: str, schema_ddl: str) -> DataFra
 def write_watchlist_csv(searches: DataFrame, path: str) -> None:
     """Replace the stored search lists: one headed CSV file per kind under ``path``.
 
-    The watchlist is a small fixed table, so each kind is written as a single
+    Replacing is the point of publishing: the kind folders under ``path``
+    (``submissions``, ``comments``) are overwritten, nothing else.  The
+    watchlist is a small fixed table, so each kind is written as a single
     file; values keep their padding, case, commas, quotes and leading zeros.
     """
     for kind, folder in KIND_FOLDER.items():

@@ -8,7 +8,8 @@ so a batch that is replayed after a failure replaces its own earlier
 attempt instead of adding to it.  Tables that merge many batches (latest
 version per id, earliest hit, counts) are read through a resolving
 aggregation over those batch folders, which makes the result independent
-of how rows were split into batches.
+of how rows were split into batches.  Only folders the job itself manages
+under its ``out_path`` are ever overwritten.
 
 ``source`` is a folder or glob of parquet files; ``base_path`` is the
 folder under which new files land.
@@ -129,7 +130,7 @@ def current_comments(spark: SparkSession, out_path: str) -> DataFrame:
 
 def compact_comments(spark: SparkSession, out_path: str, table_path: str) -> None:
     """Write the resolved current-comments table (e.g. on a schedule) to ``table_path``."""
-    current_comments(spark, out_path).write.mode("overwrite").parquet(table_path)
+    current_comments(spark, out_path).write.mode("errorifexists").parquet(table_path)
 
 
 # --- watchlist hits ---------------------------------------------------------
