@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forumpulse.functions.timeframe import minus_seconds, time_frame_seconds_col
@@ -78,14 +78,36 @@ def counts_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
                       (F.col("service_count") - post_count).alias("difference"))
 
 
+SERIES = ["kind", "search_term", "time_frame", "subreddit"]
+
+
+def previous_in_series(rows: DataFrame, series: list[str], order: list[str], value: str,
+                       bucket: Column) -> DataFrame:
+    """Add ``prev_<value>``: the value of the series' previous row in ``order``.
+
+    A single window per series would put a busy series into one task, so
+    the lag runs per (series, bucket) — ``bucket`` must grow with the order,
+    e.g. the day — and the first row of each bucket takes the last value of
+    the series' previous non-empty bucket from a one-row-per-bucket summary.
+    """
+    w = Window.partitionBy(*series, "_bucket").orderBy(*order)
+    local = rows.withColumn("_bucket", bucket).withColumn("_prev", F.lag(value).over(w)) \
+        .withColumn("_first", F.row_number().over(w) == 1)
+    last_key = F.struct(*[F.col(c) for c in order], F.col(value).alias("_v"))
+    summary = local.groupBy(*series, "_bucket").agg(F.max(last_key).alias("_last"))
+    sw = Window.partitionBy(*series).orderBy("_bucket")
+    summary = summary.select(*series, "_bucket", F.lag(F.col("_last._v")).over(sw).alias("_carry"))
+    joined = local.join(summary, [*series, "_bucket"])
+    prev = F.when(F.col("_first"), F.col("_carry")).otherwise(F.col("_prev"))
+    return joined.withColumn("prev_" + value, prev).drop("_bucket", "_prev", "_first", "_carry")
+
+
 def service_count_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Change of the service's count for a (kind, term, time frame, subreddit) between fetches."""
     buckets = payload_src.count_buckets(Tables(spark, data_dir).count_payloads)
-    summed = buckets.groupBy("kind", "search_term", "time_frame", "subreddit", "payload_id", "fetched_ts") \
-        .agg(F.sum("mention_count").alias("mention_count"))
-    w = Window.partitionBy("kind", "search_term", "time_frame", "subreddit").orderBy("fetched_ts", "payload_id")
-    prev = F.lag("mention_count").over(w)
-    return summed.select("kind", "search_term", "time_frame", "subreddit", "payload_id", "fetched_ts",
-                         "mention_count", prev.alias("prev_count"),
-                         (F.col("mention_count") - prev).alias("change"))
-
+    summed = buckets.groupBy(*SERIES, "payload_id", "fetched_ts").agg(F.sum("mention_count").alias("mention_count"))
+    with_prev = previous_in_series(summed, SERIES, ["fetched_ts", "payload_id"], "mention_count",
+                                   F.to_date("fetched_ts"))
+    return with_prev.select(*SERIES, "payload_id", "fetched_ts", "mention_count",
+                            F.col("prev_mention_count").alias("prev_count"),
+                            (F.col("mention_count") - F.col("prev_mention_count")).alias("change"))

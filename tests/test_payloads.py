@@ -75,3 +75,21 @@ def test_payload_files_drop_malformed_documents(spark, scratch):
 
     with pytest.raises(ValueError):
         read_search_payload_files(spark, scratch, "X")
+
+
+def test_previous_in_series_across_days(spark):
+    import random
+
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from forumpulse.plans.payloads import previous_in_series
+
+    rnd = random.Random(5)
+    rows = [("s1" if i % 3 else "s2", dt.datetime(2026, 3, 1) + dt.timedelta(hours=rnd.randrange(0, 24 * 6)), i,
+             rnd.randrange(0, 50)) for i in range(200)]
+    df = spark.createDataFrame(rows, "series string, ts timestamp, id long, v long")
+    got = previous_in_series(df, ["series"], ["ts", "id"], "v", F.to_date("ts"))
+    w = Window.partitionBy("series").orderBy("ts", "id")
+    want = df.withColumn("prev_v", F.lag("v").over(w))
+    assert sorted(got.select("series", "id", "prev_v").collect()) == sorted(want.select("series", "id", "prev_v").collect())
