@@ -50,6 +50,27 @@ def latest_retrieval(versions: DataFrame) -> DataFrame:
     return versions.groupBy("kind", "post_id").agg(F.max("retrieved_ts").alias("retrieved_ts"))
 
 
+# Candidate ids up to this many rows are broadcast to the scan of all versions.
+MAX_CANDIDATE_IDS = 5_000_000
+
+
+def keep_current(rows: DataFrame, versions: DataFrame) -> DataFrame:
+    """The rows (each one version of a post) that are their post's current version.
+
+    ``rows`` are few (already filtered by window, subreddit or phrase); they
+    are checkpointed, and their ids — broadcast when the count check allows —
+    restrict the scan of all versions before the latest retrieval time per
+    post is aggregated, so only the candidates' versions are shuffled.
+    Exact copies of a version are kept once.
+    """
+    rows = rows.checkpoint()
+    ids = rows.select("kind", "post_id").distinct()
+    if fits_broadcast(ids, MAX_CANDIDATE_IDS):
+        ids = F.broadcast(ids)
+    candidates = versions.select("kind", "post_id", "retrieved_ts").join(ids, ["kind", "post_id"], "left_semi")
+    return rows.join(latest_retrieval(candidates), ["kind", "post_id", "retrieved_ts"], "left_semi")
+
+
 def search_matches(searches: DataFrame, versions: DataFrame, as_of=None, lookback: str = "24h",
                    extra_columns: tuple[str, ...] = ()) -> DataFrame:
     """Every (search, current post) pair of a hit, before any cap.
@@ -76,7 +97,7 @@ def search_matches(searches: DataFrame, versions: DataFrame, as_of=None, lookbac
     keep = ["post_id", "created_ts", "retrieved_ts", *extra_columns]
     pairs = pairs.select(F.col("s.kind").alias("kind"), F.col("s.search_term").alias("search_term"),
                          F.col("s.subreddit").alias("subreddit"), *[F.col("p." + c).alias(c) for c in keep])
-    current = pairs.join(latest_retrieval(versions), ["kind", "post_id", "retrieved_ts"], "left_semi")
+    current = keep_current(pairs, versions)
     return current.dropDuplicates([*SEARCH_KEYS, "post_id"]).drop("retrieved_ts")
 
 

@@ -137,8 +137,7 @@ def entity_report_all(spark: SparkSession, data_dir: str, as_of=None) -> DataFra
     t = Tables(spark, data_dir)
     versions = _versions(t)
     recent = versions.filter(search_ops.in_window(F.col("created_ts"), as_of, "24h") & F.col("text").isNotNull())
-    current = (recent.join(search_ops.latest_retrieval(versions), ["kind", "post_id", "retrieved_ts"], "left_semi")
-                     .dropDuplicates(["kind", "post_id"]))
+    current = search_ops.keep_current(recent, versions).dropDuplicates(["kind", "post_id"])
     annotated = annotate_posts(current, build_gazetteer(t.gazetteer), fit(t.sentiment_training))
     return report_all_entities(annotated, ["kind", "subreddit"], run_timestamp()).select(*REPORT_COLUMNS)
 
