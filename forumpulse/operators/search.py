@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from forumpulse.functions.barrier import settle
 from forumpulse.functions.lookup import MAX_LOOKUP_ROWS, LookupTooLarge, collect_bounded, fits_broadcast
 from forumpulse.functions.text import fold, fold_core
 from forumpulse.functions.timeframe import lookback_start
@@ -197,9 +198,6 @@ def match_terms(posts: DataFrame, terms: DataFrame, text_col: str = "text",
                  F.lit(r["fterm"]).alias("fterm"), F.lit(r["first"]).alias("first"))
         for r in rows])
     firsts = F.array(*[F.lit(f) for f in sorted({r["first"] for r in rows})])
-    core = fold_core(F.col(text_col))
-    ftext = F.concat(F.lit(" "), core, F.lit(" "))
-    present = F.array_intersect(F.split(core, " "), firsts)
 
     def hit(t: Column) -> Column:
         cond = F.array_contains(F.col("_present"), t["first"]) & (F.instr(F.col("_ftext"), t["fterm"]) > 0)
@@ -207,10 +205,12 @@ def match_terms(posts: DataFrame, terms: DataFrame, text_col: str = "text",
             cond = cond & (t["kind"] == F.col(kind_col))
         return cond
 
-    with_terms = (posts.filter(F.col(text_col).isNotNull())
-                  .withColumn("_ftext", ftext)
-                  .withColumn("_present", present)
-                  .filter(F.size("_present") > 0))
+    # Fold each text once; the lambda below reads the settled columns.
+    folded = settle(posts.filter(F.col(text_col).isNotNull()).withColumn("_core", fold_core(F.col(text_col))),
+                    ["_core"])
+    with_terms = settle(folded.withColumn("_ftext", F.concat(F.lit(" "), F.col("_core"), F.lit(" ")))
+                              .withColumn("_present", F.array_intersect(F.split("_core", " "), firsts)),
+                        ["_ftext", "_present"]).drop("_core").filter(F.size("_present") > 0)
     matched = F.array_distinct(F.transform(F.filter(lit_terms, hit),
                                            lambda t: t["term"]))
     return (with_terms.withColumn("search_term", F.explode(matched))
