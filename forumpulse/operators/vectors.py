@@ -5,8 +5,9 @@ kept tokens (tokens with a normal form, as the tagger of the reports sees
 them) aligned by raw position with the word vectors of their lower-cased
 raw tokens, and returns one ``B-X`` / ``I-X`` / ``O`` tag per kept token.
 Tokenising stays in the JVM; only the kept tokens of each post cross to
-Python, in Arrow batches, and the word-vector table goes to the Python
-workers once as a broadcast variable after a size check.
+Python, in Arrow batches.  The word-vector table goes to the Python workers
+once as a broadcast variable after a size check, or, above the limit, is
+joined to the tokens in Spark.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from forumpulse.functions.lookup import collect_bounded
+from forumpulse.functions.lookup import LookupTooLarge, collect_bounded
 from forumpulse.operators.annotate import _phrase, with_tokens
 
 VectorModel = Callable[[Sequence[str], np.ndarray], Sequence[str]]
@@ -64,36 +65,83 @@ def chunk_spans(tags: Sequence[str]) -> list[tuple[int, int]]:
     return spans
 
 
-def tag_with_vector_model(posts: DataFrame, word_vectors: DataFrame, model: VectorModel | None = None) -> DataFrame:
-    """kind, post_id, tags (per kept token) and chunks (entity phrases) from ``model``."""
-    model = model or UnknownProperNounTagger()
-    # Ship this module's code with the function, so Python workers need not
-    # have the package installed.
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    rows = collect_bounded(word_vectors.select("word", "vector"), MAX_VOCABULARY, what="word vector table")
-    dim = max((len(r["vector"]) for r in rows), default=0)
-    vocab = {r["word"]: np.asarray(r["vector"], dtype=np.float32) for r in rows}
-    shared = posts.sparkSession.sparkContext.broadcast((vocab, dim))
+def _model_udf(model: VectorModel, shared=None):
+    """Pandas UDF applying ``model`` to (kept tokens, vectors) of each post.
 
+    With ``shared`` (a broadcast of the vector table) the vectors are looked
+    up in Python; without it the second argument carries each token's vector.
+    """
     result_type = T.StructType([T.StructField("tags", T.ArrayType(T.StringType())),
                                 T.StructField("spans", T.ArrayType(T.ArrayType(T.IntegerType())))])
 
+    def run(tokens: list[str], vectors: np.ndarray, tags_out: list, spans_out: list) -> None:
+        tags = list(model(tokens, vectors))
+        tags_out.append(tags)
+        spans_out.append([[a, b] for a, b in chunk_spans(tags)])
+
+    if shared is not None:
+        @F.pandas_udf(result_type)
+        def apply_shared(kept_tokens: pd.Series) -> pd.DataFrame:
+            table, width = shared.value
+            zeros = np.zeros(width, dtype=np.float32)
+            tags_out, spans_out = [], []
+            for toks in kept_tokens:
+                toks = list(toks) if toks is not None else []
+                vectors = np.stack([table.get(t.lower(), zeros) for t in toks]) if toks else np.zeros((0, width))
+                run(toks, vectors, tags_out, spans_out)
+            return pd.DataFrame({"tags": tags_out, "spans": spans_out})
+
+        return apply_shared
+
     @F.pandas_udf(result_type)
-    def apply_model(kept_tokens: pd.Series) -> pd.DataFrame:
-        table, width = shared.value
-        zeros = np.zeros(width, dtype=np.float32)
+    def apply_joined(kept_tokens: pd.Series, kept_vectors: pd.Series) -> pd.DataFrame:
         tags_out, spans_out = [], []
-        for toks in kept_tokens:
+        for toks, vecs in zip(kept_tokens, kept_vectors):
             toks = list(toks) if toks is not None else []
-            vectors = np.stack([table.get(t.lower(), zeros) for t in toks]) if toks else np.zeros((0, width))
-            tags = list(model(toks, vectors))
-            tags_out.append(tags)
-            spans_out.append([[a, b] for a, b in chunk_spans(tags)])
+            vectors = np.stack([np.asarray(v, dtype=np.float32) for v in vecs]) if toks else np.zeros((0, 0))
+            run(toks, vectors, tags_out, spans_out)
         return pd.DataFrame({"tags": tags_out, "spans": spans_out})
 
+    return apply_joined
+
+
+def tag_with_vector_model(posts: DataFrame, word_vectors: DataFrame, model: VectorModel | None = None,
+                          max_vocabulary: int = MAX_VOCABULARY, keys: Sequence[str] = ("kind", "post_id")) -> DataFrame:
+    """kind, post_id, tags (per kept token) and chunks (entity phrases) from ``model``.
+
+    A vector table up to ``max_vocabulary`` words goes to the Python workers
+    once as a broadcast variable.  A larger one stays a table: each post's
+    kept tokens are joined to it, gathered back per post (``keys``) and
+    handed to the model with their vectors.
+    """
+    model = model or UnknownProperNounTagger()
+    # Ship this module's code with the function, so Python workers need not
+    # have the package installed.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    keys = list(keys)
     tokenized = with_tokens(posts.filter(F.col("text").isNotNull()))
-    kept_raw = F.transform("_kp", lambda i: F.col("_tok")[i])
-    tagged = tokenized.withColumn("_m", apply_model(kept_raw))
+    tokenized = tokenized.withColumn("_kraw", F.transform("_kp", lambda i: F.col("_tok")[i]))
+    vectors = word_vectors.select("word", "vector")
+    try:
+        rows = collect_bounded(vectors, max_vocabulary, what="word vector table")
+    except LookupTooLarge:
+        rows = None
+    if rows is not None:
+        dim = max((len(r["vector"]) for r in rows), default=0)
+        vocab = {r["word"]: np.asarray(r["vector"], dtype=np.float32) for r in rows}
+        shared = posts.sparkSession.sparkContext.broadcast((vocab, dim))
+        tagged = tokenized.withColumn("_m", _model_udf(model, shared)(F.col("_kraw")))
+    else:
+        dim = vectors.agg(F.max(F.size("vector"))).first()[0] or 0
+        zeros = F.array_repeat(F.lit(0.0).cast("float"), dim)
+        words = (tokenized.select(*keys, F.posexplode_outer("_kraw").alias("i", "w"))
+                          .filter(F.col("i").isNotNull()).withColumn("word", F.lower("w")))
+        found = words.join(vectors, "word", "left").select(
+            *keys, F.struct("i", F.coalesce("vector", zeros).alias("v")).alias("iv"))
+        per_post = found.groupBy(*keys).agg(F.array_sort(F.collect_list("iv")).alias("_iv"))
+        joined = tokenized.join(per_post, keys, "left").withColumn(
+            "_kvec", F.coalesce(F.transform("_iv", lambda x: x["v"]), F.array().cast("array<array<float>>")))
+        tagged = joined.withColumn("_m", _model_udf(model)(F.col("_kraw"), F.col("_kvec")))
     chunks = F.transform(F.col("_m.spans"),
                          lambda sp: _phrase(F.col("_kp")[sp[0]], F.col("_kp")[sp[1]]))
-    return tagged.select("kind", "post_id", F.col("_m.tags").alias("tags"), chunks.alias("chunks"))
+    return tagged.select(*keys, F.col("_m.tags").alias("tags"), chunks.alias("chunks"))

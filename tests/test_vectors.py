@@ -35,3 +35,14 @@ def test_default_model_and_chunk_rules():
     tags = tagger(["Zorblax", "Corp", "said", "hello"], np.array([[0, 0], [0, 0], [1, 0], [0, 0]], dtype=float))
     assert tags == ["B-MISC", "I-MISC", "O", "O"]
     assert chunk_spans(["B-PER", "B-PER", "I-ORG", "I-ORG", "O", "I-LOC"]) == [(0, 0), (1, 1), (2, 3), (5, 5)]
+
+
+def test_large_vector_tables_are_joined(spark):
+    vectors = spark.createDataFrame([("acme", [1.0, 0.0]), ("labs", [2.0, 0.0]), ("the", [-1.0, 0.0])],
+                                    "word string, vector array<float>")
+    posts = spark.createDataFrame([("C", 1, "The ACME  Labs, 42 the acme!"), ("C", 2, "nothing known"),
+                                   ("C", 3, None)], "kind string, post_id long, text string")
+    shipped = sorted(tag_with_vector_model(posts, vectors, FirstComponentTagger()).collect())
+    joined = sorted(tag_with_vector_model(posts, vectors, FirstComponentTagger(), max_vocabulary=1).collect())
+    assert shipped == joined
+    assert len(joined) == 2
