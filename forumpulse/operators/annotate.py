@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from forumpulse.functions.barrier import settle
 from forumpulse.functions.lookup import MAX_LOOKUP_ROWS, LookupTooLarge, collect_bounded
 from forumpulse.functions.text import KEY_SEP, gaps, index_range, kept_normals, normal, normals, tokens
+from forumpulse.session import checkpoint_root
 
 
 @dataclass(frozen=True)
@@ -65,6 +66,7 @@ def build_gazetteer(gazetteer: DataFrame, max_rows: int = MAX_LOOKUP_ROWS) -> Ga
     try:
         rows = collect_bounded(entries, max_rows, what="gazetteer")
     except LookupTooLarge:
+        checkpoint_root(gazetteer.sparkSession)
         table = entries.checkpoint()
         lengths = tuple(sorted(r["length"] for r in table.select("length").distinct().collect()))
         return GazetteerModel((), table, lengths)

@@ -18,6 +18,7 @@ from forumpulse.functions.barrier import settle
 from forumpulse.functions.lookup import MAX_LOOKUP_ROWS, LookupTooLarge, collect_bounded, fits_broadcast
 from forumpulse.functions.text import fold, fold_core
 from forumpulse.functions.timeframe import lookback_start
+from forumpulse.session import checkpoint_root
 
 DEFAULT_AS_OF = dt.datetime(2026, 3, 15, 0, 0, 0)
 SEARCH_CAP = 500
@@ -64,6 +65,7 @@ def keep_current(rows: DataFrame, versions: DataFrame) -> DataFrame:
     post is aggregated, so only the candidates' versions are shuffled.
     Exact copies of a version are kept once.
     """
+    checkpoint_root(rows.sparkSession)
     rows = rows.checkpoint()
     ids = rows.select("kind", "post_id").distinct()
     if fits_broadcast(ids, MAX_CANDIDATE_IDS):

@@ -22,7 +22,7 @@ from forumpulse.operators.report import (annotate_posts, finished_annotation_uni
                                          sentiment_report)
 from forumpulse.operators.search import SEARCH_CAP, SEARCH_KEYS, clean_watchlist
 from forumpulse.operators.sentiment import fit
-from forumpulse.session import work_path
+from forumpulse.session import checkpoint_root, work_path
 from forumpulse.sources.sinks import (append_report_json, read_report_json, read_watchlist_lists,
                                       write_watchlist_csv)
 from forumpulse.sources.tables import Tables
@@ -84,6 +84,7 @@ def build_watchlist_report(spark: SparkSession, data_dir: str, as_of=None, cap:
     """(report, misses) DataFrames of the whole watchlist job, not yet written."""
     t, searches = _report_inputs(spark, data_dir, lists_path)
     hits = search_ops.watchlist_hits(searches, _versions(t), as_of, "24h", cap, extra_columns=("text",))
+    checkpoint_root(spark)
     hits = hits.checkpoint()
     annotated = annotate_posts(hits, build_gazetteer(t.gazetteer), fit(t.sentiment_training))
     report = sentiment_report(annotated, ["kind", "subreddit"], load_ts or run_timestamp())

@@ -15,7 +15,7 @@ from forumpulse.operators.annotate import build_gazetteer
 from forumpulse.operators.posts import comments_as_posts, submissions_as_posts
 from forumpulse.operators.report import annotate_posts, run_timestamp, sentiment_report
 from forumpulse.operators.sentiment import fit
-from forumpulse.session import work_path
+from forumpulse.session import checkpoint_root, work_path
 from forumpulse.sources.tables import Tables
 from forumpulse.streaming import jobs
 
@@ -88,6 +88,7 @@ def stream_watchlist_report(spark: SparkSession, data_dir: str, as_of=None, out_
     """
     t = Tables(spark, data_dir)
     out_path = out_path or work_path(spark, "stream_watchlist_report")
+    checkpoint_root(spark)
     searches = search_ops.clean_watchlist(t.watchlist).checkpoint()
     gazetteer = build_gazetteer(t.gazetteer)
     model = fit(t.sentiment_training)
