@@ -55,3 +55,16 @@ def test_report_sink_appends(spark, small_dir, scratch):
     stored = read_report_json(spark, f"{scratch}/report")
     assert stored.count() == 2 * first
     assert stored.select("load_ts").distinct().count() == 2
+
+
+def test_stream_report_equals_batch_report(spark, small_dir, scratch):
+    from forumpulse.streaming.plans import stream_watchlist_report
+
+    batch = watchlist.watchlist_report(spark, small_dir, out_path=f"{scratch}/batch")
+    live = stream_watchlist_report(spark, small_dir, out_path=f"{scratch}/live")
+    again = stream_watchlist_report(spark, small_dir, out_path=f"{scratch}/live")
+    cols = [c for c in batch.columns if c != "load_ts"]
+    want = rows_of(batch.toPandas(), cols)
+    assert len(want) > 0
+    assert rows_of(live.toPandas(), cols) == want
+    assert rows_of(again.toPandas(), cols) == want
