@@ -48,6 +48,9 @@ def test_dedupe_independent_of_batches_and_restart(spark, scratch):
         results.append(sorted(jobs.current_comments(spark, out).select("comment_id", "score", "body").collect()))
     assert results[0] == results[1] == results[2]
     assert [(r.comment_id, r.score) for r in results[0]] == [(1, 7), (2, 1), (3, 1), (4, 0)]
+    jobs.compact_comments(spark, f"{scratch}/out1", f"{scratch}/table")
+    compacted = sorted(spark.read.parquet(f"{scratch}/table").select("comment_id", "score", "body").collect())
+    assert compacted == results[0]
 
 
 def test_hits_and_counts_resume_without_repeats(spark, scratch):
