@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forumpulse.operators import posts as post_ops
+from forumpulse.operators.components import connected_components
 from forumpulse.session import checkpoint_root
 from forumpulse.sources.tables import Tables
 
@@ -123,30 +124,6 @@ def author_reply_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return pagerank(reply_edges(comments))
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
-    """Smallest member name of each node's component, by min-label propagation.
-
-    ``edges`` has src and dst (undirected).  Each round every node takes the
-    smallest label among itself and its neighbours; a round that changes no
-    label ends the loop.
-    """
-    checkpoint_root(edges.sparkSession)
-    both = edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))) \
-        .distinct().checkpoint()
-    labels = both.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node")).checkpoint()
-    for _ in range(max_rounds):
-        offers = both.join(labels.withColumnRenamed("node", "src"), "src") \
-            .groupBy(F.col("dst").alias("node")).agg(F.min("label").alias("_offer"))
-        new = (labels.join(offers, "node", "left")
-                     .select("node", F.least("label", F.coalesce("_offer", "label")).alias("label"),
-                             (F.col("_offer") < F.col("label")).alias("_changed")).checkpoint())
-        changed = new.filter(F.col("_changed")).limit(1).count()
-        labels = new.drop("_changed")
-        if changed == 0:
-            break
-    return labels
-
-
 def author_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Connected components of the (undirected) author reply graph."""
     comments = _current_comments(Tables(spark, data_dir), ["parent_id", "author"])
