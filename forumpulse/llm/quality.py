@@ -14,7 +14,8 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forumpulse.llm.rows import attach, map_rows
+from forumpulse.functions.joins import attach
+from forumpulse.llm.rows import map_rows
 from forumpulse.session import checkpoint_root
 
 WHITE_SPACE = " \t\n\v\f\r"

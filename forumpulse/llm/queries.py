@@ -10,7 +10,17 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forumpulse.llm import archive, packing, pages, personal, quality, secret_scan, top_products
+from forumpulse.llm import (
+    archive,
+    near_duplicates,
+    packing,
+    pages,
+    personal,
+    quality,
+    secret_scan,
+    subword_sampling,
+    top_products,
+)
 from forumpulse.session import work_path
 
 
@@ -53,3 +63,14 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document holds secrets."""
     return secret_scan.scan_secrets(_table(spark, data_dir, "documents"))
+
+
+def sampled_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A sampled segmentation of each document into subword pieces."""
+    model_file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return subword_sampling.sample_pieces(_table(spark, data_dir, "documents"), model_file)
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near-duplicates, by pairs of words, to which each document belongs."""
+    return near_duplicates.near_duplicates(_table(spark, data_dir, "documents"), width=2)

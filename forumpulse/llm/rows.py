@@ -1,4 +1,4 @@
-"""Helpers shared by the corpus operators: row functions over Arrow batches and joins on busy keys."""
+"""Row functions over Arrow batches, shared by the corpus operators."""
 
 from __future__ import annotations
 
@@ -7,9 +7,6 @@ from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from forumpulse.session import work_path
 
 ARROW_TYPES = {
     "long": pa.int64(),
@@ -18,6 +15,8 @@ ARROW_TYPES = {
     "string": pa.string(),
     "boolean": pa.bool_(),
     "binary": pa.binary(),
+    "array<int>": pa.list_(pa.int32()),
+    "array<long>": pa.list_(pa.int64()),
 }
 
 
@@ -48,28 +47,3 @@ def map_rows(frame: DataFrame, function: Callable[[Iterator[tuple]], Iterable[tu
             yield to_batch(part, schema)
 
     return frame.mapInArrow(run, columns)
-
-
-def attach(frame: DataFrame, lookup: DataFrame, key: str, salts: int = 16, how: str = "left") -> DataFrame:
-    """Join ``lookup`` (one row per key) to ``frame``, with each key's rows dealt over ``salts`` tasks.
-
-    One key may hold a large share of ``frame``; the small rows of ``lookup``
-    are repeated once per salt instead.  Null keys match each other.
-    """
-    values = [c for c in lookup.columns if c != key]
-    left = frame.withColumn("_salt", F.pmod(F.xxhash64(*frame.columns), F.lit(salts)))
-    right = lookup.select(F.col(key).alias("_key"), *values, F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("_part"))
-    joined = left.join(right, left[key].eqNullSafe(right["_key"]) & (left["_salt"] == right["_part"]), how)
-    return joined.drop("_salt", "_key", "_part")
-
-
-def stored(frame: DataFrame) -> DataFrame:
-    """``frame`` written to the shared work folder as Parquet and read back.
-
-    This runs its plan once, cuts its lineage, and gives Spark its true size,
-    by which a later join is planned.
-    """
-    spark = frame.sparkSession
-    path = work_path(spark, "rows")
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)

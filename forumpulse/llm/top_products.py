@@ -17,7 +17,8 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from forumpulse.llm.rows import map_rows, stored
+from forumpulse.functions.joins import stored
+from forumpulse.llm.rows import map_rows
 
 BLOCK_ROWS = 4096
 QUERY_ROWS = 512
