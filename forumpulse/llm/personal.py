@@ -17,7 +17,7 @@ from collections.abc import Iterator
 from functools import cache
 from hashlib import sha256
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forumpulse.llm.rows import map_rows
@@ -269,22 +269,25 @@ def mask(text: str, spans: list[Span]) -> str:
     return "".join(parts) + text[done:]
 
 
-def scan_personal_data(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def scan_personal_data(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+                       carried: Column | None = None) -> DataFrame:
     """Personal data per document: counts and a digest of the fixed forms, all ``spans``, and the ``masked`` text.
 
-    Offsets count code points, ends are exclusive.  A null text counts as
-    empty and gives no spans; repeated rows are scanned one by one; other
-    columns are ignored; an empty table gives no rows.
+    Offsets count code points, ends are exclusive.  ``carried`` is a string
+    column that goes along with each row.  A null text counts as empty and
+    gives no spans; repeated rows are scanned one by one; other columns are
+    ignored; an empty table gives no rows.
     """
     weights = fit_weights()
 
     def scan(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for doc_id, text in rows:
+        for doc_id, text, other in rows:
             fixed, spans = find_personal_data(text or "", weights)
             counts = Counter(kind for kind, _, _ in fixed)
             yield (doc_id, *(counts[k] for k in KINDS), sha256(written(fixed).encode()).hexdigest(), written(spans),
-                   mask(text or "", spans))
+                   mask(text or "", spans), other)
 
-    rows = documents.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
+    rows = documents.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"),
+                            (F.lit(None).cast("string") if carried is None else carried).alias("carried"))
     counts = ", ".join(f"n_{kind} long" for kind in KINDS)
-    return map_rows(rows, scan, f"doc_id long, {counts}, base_sha256 string, spans string, masked string")
+    return map_rows(rows, scan, f"doc_id long, {counts}, base_sha256 string, spans string, masked string, carried string")

@@ -17,6 +17,7 @@ from forumpulse.llm import (
     pages,
     personal,
     quality,
+    repeated_passages,
     secret_scan,
     subword_sampling,
     top_products,
@@ -40,7 +41,7 @@ def largest_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document holds personal data."""
-    return personal.scan_personal_data(_table(spark, data_dir, "documents")).drop("masked")
+    return personal.scan_personal_data(_table(spark, data_dir, "documents")).drop("masked", "carried")
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,3 +75,8 @@ def sampled_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near-duplicates, by pairs of words, to which each document belongs."""
     return near_duplicates.near_duplicates(_table(spark, data_dir, "documents"), width=2)
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document is left without passages of earlier documents."""
+    return repeated_passages.remove_repeats(_table(spark, data_dir, "documents"))
