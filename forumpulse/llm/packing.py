@@ -146,8 +146,8 @@ def empty_sequences(sequences: list[list[int]], lengths: list[int], size: int) -
                     back = int(pieces[np.argmin(sizes[pieces])])
                     step = out, int(owner[back]), back
                     break
-            if step is None:
-                stuck.add(source)
+            if step is None:  # what was stuck before may fit into the room that this search left
+                stuck = {s for s in stuck if fills[s] > size - fills[source]} | {source}
                 break
             exchange(source, *step)
         else:
