@@ -125,7 +125,7 @@ def empty_sequences(sequences: list[list[int]], lengths: list[int], size: int) -
 
     while count > least:
         open_ones = [s for s in np.flatnonzero((fills < size) & (fills > 0)).tolist() if s not in stuck]
-        if len(open_ones) < 2:
+        if not open_ones:
             break
         source = min(open_ones, key=fills.__getitem__)
         while fills[source]:
