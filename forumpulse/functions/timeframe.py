@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 
 from pyspark.sql import Column
@@ -28,6 +29,12 @@ def time_frame_seconds_col(time_frame: Column) -> Column:
     return F.when(time_frame.rlike(TIME_FRAME_PATTERN), amount.try_cast("bigint") * factor)
 
 
+def utc(value: dt.datetime | str) -> dt.datetime:
+    """A time with its zone; one written without a zone is in UTC, whatever the driver's own zone."""
+    value = dt.datetime.fromisoformat(value) if isinstance(value, str) else value
+    return value if value.tzinfo else value.replace(tzinfo=dt.timezone.utc)
+
+
 def minus_seconds(ts: Column, seconds: Column | int) -> Column:
     """``ts`` minus a number of seconds, at microsecond precision."""
     secs = (seconds if isinstance(seconds, Column) else F.lit(seconds)).cast("bigint")

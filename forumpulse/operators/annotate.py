@@ -46,7 +46,7 @@ class GazetteerModel:
 
     @property
     def max_len(self) -> int:
-        return max(self.lengths) if self.entries else 0
+        return max(self.lengths, default=0)
 
 
 def gazetteer_entries(gazetteer: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forumpulse.functions.barrier import settle
+from forumpulse.functions.timeframe import utc
 from forumpulse.operators.annotate import GazetteerModel, with_mentions, with_tokens
 from forumpulse.operators.sentiment import SentimentModel, with_sentiment
 
@@ -28,13 +29,13 @@ REPORT_VALUES = ["positive_count", "positive_confidence_avg", "negative_count",
 def run_timestamp() -> dt.datetime:
     """One load timestamp for a whole run (UTC), in whole milliseconds so it
     survives the JSON sinks unchanged and identifies the run's rows there."""
-    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    now = dt.datetime.now(dt.timezone.utc)
     return now.replace(microsecond=now.microsecond // 1000 * 1000)
 
 
 def load_stamp(df: DataFrame, load_ts: dt.datetime | None = None) -> DataFrame:
     """Add ``load_ts``: the given run timestamp, or the query's current timestamp."""
-    value = F.lit(load_ts).cast("timestamp") if load_ts is not None else F.current_timestamp()
+    value = F.lit(utc(load_ts)).cast("timestamp") if load_ts is not None else F.current_timestamp()
     return df.withColumn("load_ts", value)
 
 

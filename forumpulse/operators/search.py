@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from forumpulse.functions.barrier import settle
 from forumpulse.functions.lookup import MAX_LOOKUP_ROWS, LookupTooLarge, collect_bounded, fits_broadcast
 from forumpulse.functions.text import fold, fold_core
-from forumpulse.functions.timeframe import lookback_start
+from forumpulse.functions.timeframe import lookback_start, utc
 from forumpulse.session import checkpoint_root
 
 DEFAULT_AS_OF = dt.datetime(2026, 3, 15, 0, 0, 0)
@@ -34,11 +34,7 @@ def clean_watchlist(watchlist: DataFrame) -> DataFrame:
 
 
 def as_of_literal(as_of: dt.datetime | str | None) -> Column:
-    if as_of is None:
-        as_of = DEFAULT_AS_OF
-    if isinstance(as_of, str):
-        return F.to_timestamp(F.lit(as_of))
-    return F.lit(as_of).cast("timestamp")
+    return F.lit(utc(as_of or DEFAULT_AS_OF)).cast("timestamp")
 
 
 def in_window(ts: Column, as_of: dt.datetime | str | None, lookback: str) -> Column:

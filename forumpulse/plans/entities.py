@@ -17,6 +17,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from forumpulse.functions.timeframe import utc
 from forumpulse.operators import annotate as annotate_ops
 from forumpulse.operators import posts as post_ops
 from forumpulse.operators import sentiment as sentiment_ops
@@ -136,7 +137,8 @@ def sentiment_shift(spark: SparkSession, data_dir: str, min_posts: int = 5) -> D
     ts = F.col("created_ts")
 
     def in_period(p) -> Column:
-        return (ts >= F.lit(dt.datetime.combine(p[0], dt.time()))) & (ts < F.lit(dt.datetime.combine(p[1], dt.time())))
+        start, end = (F.lit(utc(dt.datetime.combine(day, dt.time()))) for day in p)
+        return (ts >= start) & (ts < end)
 
     pos, neg = F.col("sentiment") == "positive", F.col("sentiment") == "negative"
     out = rows.groupBy("entity", "subreddit").agg(

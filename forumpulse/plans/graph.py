@@ -111,6 +111,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_it
         ranks = new.drop("_old")
         if delta < tol:
             break
+    else:
+        raise RuntimeError(f"ranks still change by {delta} after {max_iter} rounds")
     out = ranks.join(out_w.withColumnRenamed("src", "author"), "author", "left") \
                .join(in_w.withColumnRenamed("dst", "author"), "author", "left")
     zero = F.lit(0).cast("bigint")

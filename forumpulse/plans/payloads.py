@@ -97,7 +97,10 @@ def previous_in_series(rows: DataFrame, series: list[str], order: list[str], val
     summary = local.groupBy(*series, "_bucket").agg(F.max(last_key).alias("_last"))
     sw = Window.partitionBy(*series).orderBy("_bucket")
     summary = summary.select(*series, "_bucket", F.lag(F.col("_last._v")).over(sw).alias("_carry"))
-    joined = local.join(summary, [*series, "_bucket"])
+    keys = [*series, "_bucket"]
+    summary = summary.withColumnsRenamed({c: f"_of_{c}" for c in keys})
+    joined = local.join(summary, [F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in keys])  # a key may be null
+    joined = joined.drop(*(f"_of_{c}" for c in keys))
     prev = F.when(F.col("_first"), F.col("_carry")).otherwise(F.col("_prev"))
     return joined.withColumn("prev_" + value, prev).drop("_bucket", "_prev", "_first", "_carry")
 

@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 
 from forumpulse.session import checkpoint_root
 from forumpulse.sources.sinks import read_report_json
+from forumpulse.sources.tables import read_or_empty
 
 SEARCH_COLUMNS = ["kind", "subreddit", "named_entities"]
-LEDGER_SCHEMA = "run_id string, bucket int, kind string, subreddit string, named_entities string"
+LEDGER_SCHEMA = "run_id string, settings string, bucket int, kind string, subreddit string, named_entities string"
 
 
 class RunStopped(RuntimeError):
@@ -28,21 +29,21 @@ class RunStopped(RuntimeError):
 
 
 def _ledger(spark: SparkSession, out_path: str, run_id: str) -> DataFrame:
-    path = f"{out_path}/ledger"
-    try:
-        ledger = spark.read.schema(LEDGER_SCHEMA).json(path)
-        ledger.limit(1).collect()
-    except Exception:
-        ledger = spark.createDataFrame([], LEDGER_SCHEMA)
+    ledger = read_or_empty(spark, f"{out_path}/ledger", LEDGER_SCHEMA, "json")
     return ledger.filter(F.col("run_id") == run_id)
 
 
 def run_report_buckets(spark: SparkSession, report: DataFrame, out_path: str, run_id: str,
-                       buckets: int = 8, stop_after: int | None = None) -> DataFrame:
+                       buckets: int = 8, stop_after: int | None = None, as_of: str | None = None) -> DataFrame:
+    """Write the buckets that the run's ledger lacks; a restart with another ``buckets`` or ``as_of`` is refused."""
     checkpoint_root(spark)
     bucket = F.pmod(F.hash(*[F.col(c) for c in SEARCH_COLUMNS]), F.lit(buckets)).cast("int")
     rows = report.withColumn("bucket", bucket).checkpoint()
-    done = {r["bucket"] for r in _ledger(spark, out_path, run_id).select("bucket").distinct().collect()}
+    settings = f"{buckets} buckets as of {as_of or 'the default time'}"
+    ledger = _ledger(spark, out_path, run_id).select("bucket", "settings").distinct().collect()
+    if other := {r["settings"] for r in ledger} - {settings}:
+        raise ValueError(f"run {run_id} was started with {other.pop()}, not {settings}")
+    done = {r["bucket"] for r in ledger}
     pending = [b for b in range(buckets) if b not in done]
     written = 0
     for b in pending:
@@ -51,8 +52,9 @@ def run_report_buckets(spark: SparkSession, report: DataFrame, out_path: str, ru
         part = rows.filter(F.col("bucket") == b).drop("bucket")
         (part.write.mode("overwrite").partitionBy("kind")
              .json(f"{out_path}/data/run_id={run_id}/bucket={b}"))
-        (part.select(F.lit(run_id).alias("run_id"), F.lit(b).alias("bucket"), *SEARCH_COLUMNS).distinct()
-             .unionByName(spark.createDataFrame([(run_id, b, None, None, None)], LEDGER_SCHEMA))
+        (part.select(F.lit(run_id).alias("run_id"), F.lit(settings).alias("settings"),
+                     F.lit(b).alias("bucket"), *SEARCH_COLUMNS).distinct()
+             .unionByName(spark.createDataFrame([(run_id, settings, b, None, None, None)], LEDGER_SCHEMA))
              .coalesce(1).write.mode("append").json(f"{out_path}/ledger"))
         written += 1
     return read_run(spark, out_path, run_id)

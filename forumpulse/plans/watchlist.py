@@ -177,4 +177,5 @@ def watchlist_report_resume(spark: SparkSession, data_dir: str, run_id: str | No
     out_path = out_path or work_path(spark, "watchlist_report_resume")
     run_id = run_id or uuid.uuid4().hex
     report, _ = build_watchlist_report(spark, data_dir, as_of)
-    return run_report_buckets(spark, report, out_path, run_id, buckets, stop_after)
+    return run_report_buckets(spark, report, out_path, run_id, buckets, stop_after,
+                              None if as_of is None else str(as_of))

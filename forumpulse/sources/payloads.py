@@ -17,11 +17,23 @@ from forumpulse import schemas
 from forumpulse.functions.text import is_blank
 
 _CORRUPT = "_corrupt"
-_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
+_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT,
+                  "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def _with_corrupt(schema: T.StructType) -> T.StructType:
-    return T.StructType(list(schema.fields) + [T.StructField(_CORRUPT, T.StringType(), True)])
+def _parsed(schema: T.StructType) -> Column:
+    """The payload as one document of ``schema``; null unless it is strict JSON from its first to its last character.
+
+    The parser stops after a complete value, so the payload is parsed as the
+    only element of a list: text after it then breaks the list.
+    """
+    listed = T.StructType([T.StructField("only", T.ArrayType(schema)), T.StructField(_CORRUPT, T.StringType())])
+    doc = F.from_json(F.concat(F.lit('{"only":['), "payload", F.lit("]}")), listed, _PARSE_OPTIONS)
+    return F.when(doc[_CORRUPT].isNull() & (F.size(doc["only"]) == 1), doc["only"][0])
+
+
+def _has_null(items: Column) -> Column:
+    return F.coalesce(F.exists(items, lambda item: item.isNull()), F.lit(False))
 
 
 def check_kind(kind: str) -> str:
@@ -32,12 +44,11 @@ def check_kind(kind: str) -> str:
 
 def parse_search_payloads(payloads: DataFrame) -> DataFrame:
     """Add ``_doc`` (parsed payload), ``_keys`` (top-level keys) and ``malformed``."""
-    parsed = payloads.withColumn(
-        "_doc", F.from_json("payload", _with_corrupt(schemas.SEARCH_PAYLOAD_JSON), _PARSE_OPTIONS))
+    parsed = payloads.withColumn("_doc", _parsed(schemas.SEARCH_PAYLOAD_JSON))
     parsed = parsed.withColumn("_keys", F.json_object_keys("payload"))
     has_data = F.coalesce(F.array_contains("_keys", "data"), F.lit(False))
-    malformed = (F.col("_doc").isNull() | F.col("_doc." + _CORRUPT).isNotNull() | F.col("_keys").isNull()
-                 | (has_data & F.col("_doc.data").isNull()))
+    malformed = (F.col("_doc").isNull() | F.col("_keys").isNull()
+                 | (has_data & F.col("_doc.data").isNull()) | _has_null(F.col("_doc.data")))
     return parsed.withColumn("malformed", malformed).withColumn("_has_data", has_data)
 
 
@@ -81,22 +92,19 @@ def payload_misses(payloads: DataFrame) -> DataFrame:
 def read_search_payload_files(spark: SparkSession, path: str, kind: str) -> DataFrame:
     """Read search payload files (one JSON document per file) of one kind.
 
-    Malformed documents are dropped, as the reader's DROPMALFORMED mode does;
+    Malformed documents are dropped, by the same rules as payloads in a table;
     the element's text field is renamed to ``text``.
     """
     check_kind(kind)
     field = "title" if kind == "S" else "body"
-    docs = (spark.read.schema(schemas.SEARCH_PAYLOAD_JSON).option("multiLine", True)
-                 .option("mode", "DROPMALFORMED").json(path))
-    return docs.select(F.inline("data")).select("subreddit", F.col(field).alias("text"))
+    docs = parse_search_payloads(spark.read.text(path, wholetext=True).withColumnRenamed("value", "payload"))
+    return docs.filter(~F.col("malformed")).select(F.inline("_doc.data")).select("subreddit", F.col(field).alias("text"))
 
 
 def parse_count_payloads(payloads: DataFrame) -> DataFrame:
     """Add ``_doc`` (parsed count payload) and ``malformed``."""
-    parsed = payloads.withColumn(
-        "_doc", F.from_json("payload", _with_corrupt(schemas.COUNT_PAYLOAD_JSON), _PARSE_OPTIONS))
-    malformed = (F.col("_doc").isNull() | F.col("_doc." + _CORRUPT).isNotNull()
-                 | F.col("_doc.aggs.subreddit").isNull())
+    parsed = payloads.withColumn("_doc", _parsed(schemas.COUNT_PAYLOAD_JSON))
+    malformed = F.col("_doc.aggs.subreddit").isNull() | _has_null(F.col("_doc.aggs.subreddit"))
     return parsed.withColumn("malformed", malformed)
 
 
@@ -118,7 +126,6 @@ def count_buckets(payloads: DataFrame) -> DataFrame:
 
 def read_count_payload_files(spark: SparkSession, path: str) -> DataFrame:
     """Read count payload files, dropping malformed ones; one row per bucket."""
-    docs = (spark.read.schema(schemas.COUNT_PAYLOAD_JSON).option("multiLine", True)
-                 .option("mode", "DROPMALFORMED").json(path))
-    return docs.select(F.inline("aggs.subreddit")).select(F.col("key").alias("subreddit"),
+    docs = parse_count_payloads(spark.read.text(path, wholetext=True).withColumnRenamed("value", "payload"))
+    return docs.filter(~F.col("malformed")).select(F.inline("_doc.aggs.subreddit")).select(F.col("key").alias("subreddit"),
                                                           F.col("doc_count").alias("mention_count"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from forumpulse import schemas
@@ -37,3 +38,13 @@ class Tables:
         if name.startswith("_"):
             raise AttributeError(name)
         return read_table(self.spark, self.data_dir, name)
+
+
+def read_or_empty(spark: SparkSession, path: str, schema: str, file_format: str = "parquet") -> DataFrame:
+    """The files in ``path``, or no rows where nothing has been written yet; any other error is raised."""
+    try:
+        return spark.read.schema(schema).format(file_format).load(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)

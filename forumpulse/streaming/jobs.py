@@ -30,6 +30,7 @@ from forumpulse.operators import posts as post_ops
 from forumpulse.operators import search as search_ops
 from forumpulse.plans import entities as entity_plans
 from forumpulse.sources import payloads as payload_src
+from forumpulse.sources.tables import read_or_empty
 
 ON_TIME_SECONDS = 6 * 3600
 
@@ -58,12 +59,7 @@ def _batch_path(table: str, batch_id: int) -> str:
 
 
 def _read_batches(spark: SparkSession, table: str, schema_ddl: str) -> DataFrame:
-    try:
-        df = spark.read.schema(schema_ddl).parquet(table)
-        df.limit(1).collect()
-        return df
-    except Exception:
-        return spark.createDataFrame([], schema_ddl)
+    return read_or_empty(spark, table, schema_ddl)
 
 
 # --- search responses -------------------------------------------------------
