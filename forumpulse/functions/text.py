@@ -93,5 +93,5 @@ def index_range(size: Column) -> Column:
 
 
 def document(text: Column) -> Column:
-    """The whole text as one annotated document: struct(result, begin, end) in code points."""
-    return F.struct(text.alias("result"), F.lit(0).alias("begin"), (F.length(text) - 1).alias("end"))
+    """The whole text as one annotated document: struct(begin, end, result) in code points."""
+    return F.struct(F.lit(0).alias("begin"), (F.length(text) - 1).alias("end"), text.alias("result"))

@@ -51,7 +51,7 @@ def annotate_posts(posts: DataFrame, gazetteer: GazetteerModel, sentiment: Senti
     tagged = tagged.withColumn("chunks", F.transform("mentions", lambda m: m["phrase"]))
     tagged = tagged.withColumn("_feat", F.array_distinct(F.transform("_kn", F.lower)))
     scored = with_sentiment(tagged, sentiment)
-    scored = scored.drop("_tok", "_gap", "_nrm", "_kp", "_kn", "_present", "_cand", "_surv", "_feat", "score")
+    scored = scored.drop("_tok", "_gap", "_nrm", "_kp", "_kn", "_present", "_cand", "_surv", "_feat", "_score")
     return settle(scored, ["mentions", "tags", "chunks", "sentiment", "confidence"])
 
 

@@ -107,16 +107,16 @@ def label_columns(score: Column, has_features: Column) -> tuple[Column, Column]:
 
 
 def with_sentiment(df: DataFrame, model: SentimentModel, feature_col: str = "_feat") -> DataFrame:
-    """Add ``score``, ``sentiment`` and ``confidence`` from a feature array column."""
-    out = df.withColumn("score", score_column(model, F.col(feature_col)))
-    sentiment, confidence = label_columns(F.col("score"), F.size(F.col(feature_col)) > 0)
+    """Add ``_score``, ``sentiment`` and ``confidence`` from a feature array column."""
+    out = df.withColumn("_score", score_column(model, F.col(feature_col)))
+    sentiment, confidence = label_columns(F.col("_score"), F.size(F.col(feature_col)) > 0)
     return out.withColumn("sentiment", sentiment).withColumn("confidence", confidence)
 
 
 def post_sentiment(posts: DataFrame, model: SentimentModel) -> DataFrame:
     """kind, post_id, score, sentiment, confidence for every post with text."""
     feats = posts.filter(F.col("text").isNotNull()).withColumn("_feat", features(tokens(F.col("text"))))
-    return with_sentiment(feats, model).select("kind", "post_id", "score", "sentiment", "confidence")
+    return with_sentiment(feats, model).select("kind", "post_id", F.col("_score").alias("score"), "sentiment", "confidence")
 
 
 def evaluate(training: DataFrame, k: int = DEFAULT_K, folds: int = 5) -> DataFrame:

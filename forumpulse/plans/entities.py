@@ -17,6 +17,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from forumpulse.functions.text import kept_normals, tokens
 from forumpulse.functions.timeframe import utc
 from forumpulse.operators import annotate as annotate_ops
 from forumpulse.operators import posts as post_ops
@@ -242,3 +243,17 @@ def sentiment_agreement(spark: SparkSession, data_dir: str, k: int = sentiment_o
         .select(*KEYS, F.col("sentiment").alias("our_label"))
     joined = posts.select(*KEYS, F.col("sentiment").alias("model_label")).join(ours, KEYS)
     return joined.groupBy("kind", "model_label", "our_label").agg(F.count(F.lit(1)).alias("posts"))
+
+
+def gazetteer_gaps(spark: SparkSession, data_dir: str, min_posts: int = 3) -> DataFrame:
+    """Entities that the external model finds in ``min_posts`` posts or more but the gazetteer lacks.
+
+    A name is listed when its letters, word by word, equal those of a gazetteer
+    phrase; case matters, padding and punctuation do not.
+    """
+    t = Tables(spark, data_dir)
+    found = annotated_entities(t, ("subreddit",)).groupBy("entity").agg(
+        F.count(F.lit(1)).alias("posts"), F.count_distinct("subreddit").alias("subreddits"))
+    found = found.where(F.col("posts") >= min_posts).withColumn("words", kept_normals(tokens(F.col("entity"))))
+    listed = t.gazetteer.select(kept_normals(tokens(F.col("phrase"))).alias("words")).distinct()
+    return found.where(F.size("words") > 0).join(listed, "words", "left_anti").select("entity", "posts", "subreddits")

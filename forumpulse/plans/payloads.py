@@ -41,17 +41,39 @@ COUNT_REPORT_COLUMNS = ["payload_id", "kind", "subreddit", "mention_count", "sea
                         "time_frame", "load_ts"]
 
 
-def counts_report(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
-    """Per-subreddit mention counts from stored count responses, appended as JSON per kind."""
-    buckets = payload_src.count_buckets(Tables(spark, data_dir).count_payloads)
+def report_on_counts(payloads: DataFrame, out_path: str, fields: dict[str, str] | None = None) -> DataFrame:
+    """Mention counts of every bucket of the count responses, appended as JSON per kind.
+
+    ``fields`` names further bucket fields with their types; each becomes a
+    column after ``mention_count``.  Returns this run's rows.
+    """
+    fields = fields or {}
+    columns = [*COUNT_REPORT_COLUMNS[:4], *fields, *COUNT_REPORT_COLUMNS[4:]]
     load_ts = run_timestamp()
-    report = buckets.withColumn("load_ts", F.lit(load_ts)).select(*COUNT_REPORT_COLUMNS)
-    out_path = out_path or work_path(spark, "counts_report")
+    report = payload_src.count_buckets(payloads, fields).withColumn("load_ts", F.lit(load_ts)).select(*columns)
     append_counts_json(report, out_path)
     ddl = ("payload_id bigint, subreddit string, mention_count bigint, search_term string, "
-           "frequency string, time_frame string, load_ts timestamp")
-    back = read_counts_json(spark, out_path, ddl).filter(F.col("load_ts") == F.lit(load_ts))
-    return back.select(*COUNT_REPORT_COLUMNS)
+           "frequency string, time_frame string, load_ts timestamp"
+           + "".join(f", `{name}` {data_type}" for name, data_type in fields.items()))
+    back = read_counts_json(payloads.sparkSession, out_path, ddl).filter(F.col("load_ts") == F.lit(load_ts))
+    return back.select(*columns)
+
+
+def counts_report(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Per-subreddit mention counts from stored count responses, appended as JSON per kind."""
+    return report_on_counts(Tables(spark, data_dir).count_payloads, out_path or work_path(spark, "counts_report"))
+
+
+def counts_files_report(files_path: str, log: DataFrame, out_path: str,
+                        fields: dict[str, str] | None = None) -> DataFrame:
+    """The mention-count report from a folder of downloaded count responses.
+
+    ``log`` has one row per download: payload_id, kind, search_term, frequency
+    and time_frame (see ``read_downloads`` for the folder's layout).  The
+    background count of each bucket is passed on unless ``fields`` asks for others.
+    """
+    downloads = payload_src.read_downloads(log.sparkSession, files_path, log)
+    return report_on_counts(downloads, out_path, {"bg_count": "bigint"} if fields is None else fields)
 
 
 def counts_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:

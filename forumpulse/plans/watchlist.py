@@ -23,6 +23,7 @@ from forumpulse.operators.report import (annotate_posts, finished_annotation_uni
 from forumpulse.operators.search import SEARCH_CAP, SEARCH_KEYS, clean_watchlist
 from forumpulse.operators.sentiment import fit
 from forumpulse.session import checkpoint_root, work_path
+from forumpulse.sources.payloads import payload_misses, read_downloads, search_payload_posts
 from forumpulse.sources.sinks import (append_report_json, read_report_json, read_watchlist_lists,
                                       write_watchlist_csv)
 from forumpulse.sources.tables import Tables
@@ -143,23 +144,43 @@ def entity_report_all(spark: SparkSession, data_dir: str, as_of=None) -> DataFra
     return report_all_entities(annotated, ["kind", "subreddit"], run_timestamp()).select(*REPORT_COLUMNS)
 
 
-def payload_report(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
-    """Per-response sentiment report from stored raw search payloads."""
-    from forumpulse.sources.payloads import search_payload_posts
+def report_on_payloads(payloads: DataFrame, gazetteer: DataFrame, training: DataFrame, out_path: str) -> DataFrame:
+    """The sentiment report of each search response, by the term that it was fetched for.
 
-    t = Tables(spark, data_dir)
-    posts = search_payload_posts(t.search_payloads)
-    annotated = annotate_posts(posts, build_gazetteer(t.gazetteer), fit(t.sentiment_training),
+    ``payloads`` has payload_id, kind, search_term and payload.  The report is
+    appended as JSON, partitioned by kind; this run's rows are returned.
+    """
+    spark = payloads.sparkSession
+    annotated = annotate_posts(search_payload_posts(payloads), build_gazetteer(gazetteer), fit(training),
                                keys=["payload_id", "position"])
     load_ts = run_timestamp()
     report = sentiment_report(annotated, ["payload_id", "kind", "subreddit"], load_ts)
     cols = ["payload_id", *REPORT_COLUMNS]
-    out_path = out_path or work_path(spark, "payload_report")
     append_report_json(report.select(*cols), out_path)
     written = read_report_json(spark, out_path, extra=[("payload_id", "bigint")])
     return written.filter(F.col("load_ts") == F.lit(load_ts)).select(*cols)
 
 
+def payload_report(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Per-response sentiment report from stored raw search payloads."""
+    t = Tables(spark, data_dir)
+    return report_on_payloads(t.search_payloads, t.gazetteer, t.sentiment_training,
+                              out_path or work_path(spark, "payload_report"))
+
+
+def payload_files_report(files_path: str, log: DataFrame, gazetteer: DataFrame, training: DataFrame,
+                         out_path: str) -> DataFrame:
+    """The sentiment report from a folder of downloaded search responses.
+
+    ``log`` has one row per download: payload_id, kind and search_term (see
+    ``read_downloads`` for the folder's layout).  ``<out_path>/report`` gets the
+    report, ``<out_path>/misses`` the downloads without a usable post and why.
+    """
+    downloads = read_downloads(log.sparkSession, files_path, log)
+    payload_misses(downloads).write.mode("append").json(f"{out_path}/misses")
+    return report_on_payloads(downloads, gazetteer, training, f"{out_path}/report")
+
+
 def watchlist_report_resume(spark: SparkSession, data_dir: str, run_id: str | None = None, as_of=None,
                             out_path: str | None = None, buckets: int = 8,
                             stop_after: int | None = None) -> DataFrame:

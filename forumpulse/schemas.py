@@ -42,6 +42,11 @@ GAZETTEER = struct(("phrase", S), ("label", S))
 
 WORD_VECTORS = struct(("word", S), ("vector", T.ArrayType(T.FloatType())))
 
+ENTITY_SPANS = struct(("sample_id", L), ("text", S),
+                      ("spans", T.ArrayType(struct(("begin", I), ("end", I), ("label", S)))))
+
+TAG_MODELS = struct(("tagger", S), ("tag", S), ("bias", D), ("weights", T.ArrayType(T.FloatType())))
+
 TABLES = {
     "submissions": SUBMISSIONS,
     "comments": COMMENTS,
@@ -52,16 +57,16 @@ TABLES = {
     "watchlist": WATCHLIST,
     "gazetteer": GAZETTEER,
     "word_vectors": WORD_VECTORS,
+    "entity_spans": ENTITY_SPANS,
+    "tag_models": TAG_MODELS,
 }
 
-# One element of a search response's ``data`` array.  Only the fields the
-# jobs use are declared; anything else in the element is ignored.
+# One element of a search response's ``data`` array, with the fields that all
+# jobs use; callers can add others, and the rest is ignored.
 SEARCH_ELEMENT = struct(("subreddit", S), ("title", S), ("body", S))
-SEARCH_PAYLOAD_JSON = struct(("data", T.ArrayType(SEARCH_ELEMENT)))
 
 # One bucket of a count response's ``aggs.subreddit`` array.
 COUNT_BUCKET = struct(("key", S), ("doc_count", L))
-COUNT_PAYLOAD_JSON = struct(("aggs", struct(("subreddit", T.ArrayType(COUNT_BUCKET)))))
 
 # The sentiment report, as the report jobs append it.
 REPORT_COLUMNS = ["kind", "subreddit", "named_entities", "entity_type", "positive_count",

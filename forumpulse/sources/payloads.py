@@ -4,7 +4,11 @@ A payload is one JSON document.  It is parsed with a declared schema; a
 document that is not valid JSON, or whose ``data`` (``aggs.subreddit``)
 is present but not an array of objects, is malformed and yields nothing.
 Payloads stay rows of a DataFrame, so any number of them parse in
-parallel; the same parsing reads payload files with ``spark.read.json``.
+parallel; the same parsing serves responses kept in files (``read_downloads``).
+
+Elements and buckets can hold more fields than the jobs use.  A caller that
+wants some of them names each with its type (``fields={"score": "bigint"}``)
+and gets one more column per field.
 """
 
 from __future__ import annotations
@@ -32,6 +36,31 @@ def _parsed(schema: T.StructType) -> Column:
     return F.when(doc[_CORRUPT].isNull() & (F.size(doc["only"]) == 1), doc["only"][0])
 
 
+def _with_fields(element: T.StructType, fields: dict[str, str] | None) -> T.StructType:
+    """``element`` with the caller's further fields, each as whatever JSON value it holds."""
+    known = element.fieldNames()
+    return T.StructType([*element, *(T.StructField(name, T.VariantType()) for name in fields or {} if name not in known)])
+
+
+def _further(item: str, element: T.StructType, fields: dict[str, str] | None) -> list[Column]:
+    """The caller's fields of ``item`` as columns; null where missing or not of the field's type."""
+    columns = []
+    for name, data_type in (fields or {}).items():
+        value = F.col(item)[name]
+        if name in element.fieldNames():
+            columns.append(value.try_cast(data_type).alias(name))
+            continue
+        typed = F.try_variant_get(value, "$", data_type)
+        if isinstance(T.DataType.fromDDL(data_type), T.IntegralType):  # 1.5, "7" and true are no integers
+            typed = F.when(F.schema_of_variant(value) == "BIGINT", typed)
+        columns.append(typed.alias(name))
+    return columns
+
+
+def _present(frame: DataFrame, *names: str) -> list[str]:
+    return [name for name in names if name in frame.columns]
+
+
 def _has_null(items: Column) -> Column:
     return F.coalesce(F.exists(items, lambda item: item.isNull()), F.lit(False))
 
@@ -42,9 +71,10 @@ def check_kind(kind: str) -> str:
     return kind
 
 
-def parse_search_payloads(payloads: DataFrame) -> DataFrame:
+def parse_search_payloads(payloads: DataFrame, fields: dict[str, str] | None = None) -> DataFrame:
     """Add ``_doc`` (parsed payload), ``_keys`` (top-level keys) and ``malformed``."""
-    parsed = payloads.withColumn("_doc", _parsed(schemas.SEARCH_PAYLOAD_JSON))
+    element = _with_fields(schemas.SEARCH_ELEMENT, fields)
+    parsed = payloads.withColumn("_doc", _parsed(schemas.struct(("data", T.ArrayType(element)))))
     parsed = parsed.withColumn("_keys", F.json_object_keys("payload"))
     has_data = F.coalesce(F.array_contains("_keys", "data"), F.lit(False))
     malformed = (F.col("_doc").isNull() | F.col("_keys").isNull()
@@ -52,17 +82,19 @@ def parse_search_payloads(payloads: DataFrame) -> DataFrame:
     return parsed.withColumn("malformed", malformed).withColumn("_has_data", has_data)
 
 
-def search_payload_posts(payloads: DataFrame) -> DataFrame:
+def search_payload_posts(payloads: DataFrame, fields: dict[str, str] | None = None) -> DataFrame:
     """One row per element with non-blank text of every well-formed search payload.
 
-    Columns: payload_id, position (from 0), kind, subreddit, text, search_term, fetched_ts.
+    Columns: payload_id, position (from 0), kind, subreddit, text, the
+    payloads' search_term and fetched_ts where they have them, and ``fields``.
     """
-    parsed = parse_search_payloads(payloads).filter(~F.col("malformed"))
-    elements = parsed.select("payload_id", "kind", "search_term", "fetched_ts",
-                             F.posexplode("_doc.data").alias("position", "e"))
+    about = _present(payloads, "search_term", "fetched_ts")
+    parsed = parse_search_payloads(payloads, fields).filter(~F.col("malformed"))
+    elements = parsed.select("payload_id", "kind", *about, F.posexplode("_doc.data").alias("position", "e"))
     text = F.when(F.col("kind") == "S", F.col("e.title")).when(F.col("kind") == "C", F.col("e.body"))
     out = elements.select("payload_id", F.col("position").cast("int").alias("position"), "kind",
-                          F.col("e.subreddit").alias("subreddit"), text.alias("text"), "search_term", "fetched_ts")
+                          F.col("e.subreddit").alias("subreddit"), text.alias("text"), *about,
+                          *_further("e", schemas.SEARCH_ELEMENT, fields))
     return out.filter(F.col("text").isNotNull() & ~is_blank(F.col("text")))
 
 
@@ -85,7 +117,7 @@ def payload_misses(payloads: DataFrame) -> DataFrame:
                .when(~F.col("_has_data"), F.lit("no_data"))
                .when(F.size("_doc.data") == 0, F.lit("empty"))
                .when(~usable, F.lit("no_text")))
-    return (parsed.select("payload_id", "kind", "search_term", "subreddit", reason.alias("reason"))
+    return (parsed.select("payload_id", "kind", "search_term", *_present(payloads, "subreddit"), reason.alias("reason"))
                   .filter(F.col("reason").isNotNull()))
 
 
@@ -101,27 +133,41 @@ def read_search_payload_files(spark: SparkSession, path: str, kind: str) -> Data
     return docs.filter(~F.col("malformed")).select(F.inline("_doc.data")).select("subreddit", F.col(field).alias("text"))
 
 
-def parse_count_payloads(payloads: DataFrame) -> DataFrame:
+def parse_count_payloads(payloads: DataFrame, fields: dict[str, str] | None = None) -> DataFrame:
     """Add ``_doc`` (parsed count payload) and ``malformed``."""
-    parsed = payloads.withColumn("_doc", _parsed(schemas.COUNT_PAYLOAD_JSON))
+    buckets = T.ArrayType(_with_fields(schemas.COUNT_BUCKET, fields))
+    parsed = payloads.withColumn("_doc", _parsed(schemas.struct(("aggs", schemas.struct(("subreddit", buckets))))))
     malformed = F.col("_doc.aggs.subreddit").isNull() | _has_null(F.col("_doc.aggs.subreddit"))
     return parsed.withColumn("malformed", malformed)
 
 
-def count_buckets(payloads: DataFrame) -> DataFrame:
+def count_buckets(payloads: DataFrame, fields: dict[str, str] | None = None) -> DataFrame:
     """One row per bucket of every well-formed count payload.
 
     Columns: payload_id, kind, subreddit (bucket key), mention_count (doc_count),
-    search_term (trimmed, lower-cased), raw_search_term, frequency, time_frame, fetched_ts.
+    search_term (trimmed, lower-cased), raw_search_term, frequency, time_frame,
+    the payloads' fetched_ts where they have it, and ``fields``.
     """
-    parsed = parse_count_payloads(payloads).filter(~F.col("malformed"))
-    buckets = parsed.select("payload_id", "kind", "search_term", "frequency", "time_frame", "fetched_ts",
-                            F.explode("_doc.aggs.subreddit").alias("b"))
+    about = ["frequency", "time_frame", *_present(payloads, "fetched_ts")]
+    parsed = parse_count_payloads(payloads, fields).filter(~F.col("malformed"))
+    buckets = parsed.select("payload_id", "kind", "search_term", *about, F.explode("_doc.aggs.subreddit").alias("b"))
     return buckets.select("payload_id", "kind", F.col("b.key").alias("subreddit"),
                           F.col("b.doc_count").alias("mention_count"),
                           F.lower(F.trim("search_term")).alias("search_term"),
-                          F.col("search_term").alias("raw_search_term"),
-                          "frequency", "time_frame", "fetched_ts")
+                          F.col("search_term").alias("raw_search_term"), *about,
+                          *_further("b", schemas.COUNT_BUCKET, fields))
+
+
+def read_downloads(spark: SparkSession, files_path: str, log: DataFrame) -> DataFrame:
+    """The responses kept in files, one row per row of ``log``, with the file's text in ``payload``.
+
+    Each response is one file, of any number of lines, in the folder
+    ``<files_path>/payload_id=<id>``.  ``log`` says what was asked for in each
+    download (payload_id, kind, search_term and so on).  A download whose
+    file is missing or empty has an empty payload.
+    """
+    files = spark.read.schema("payload string, payload_id bigint").text(files_path, wholetext=True)
+    return log.join(files, "payload_id", "left").fillna("", ["payload"])
 
 
 def read_count_payload_files(spark: SparkSession, path: str) -> DataFrame:
