@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forumpulse.functions.barrier import settle
-from forumpulse.functions.lookup import MAX_LOOKUP_ROWS, LookupTooLarge, collect_bounded, fits_broadcast
+from forumpulse.functions.lookup import fits_broadcast
 from forumpulse.functions.text import fold, fold_core
 from forumpulse.functions.timeframe import lookback_start, utc
 from forumpulse.session import checkpoint_root
@@ -144,72 +144,40 @@ def distinct_terms(watchlist: DataFrame, by_kind: bool = False) -> DataFrame:
     return rows.select(*cols).distinct()
 
 
-def _match_terms_by_join(posts: DataFrame, prepared: DataFrame, text_col: str, kind_col: str | None) -> DataFrame:
-    """``match_terms`` for a term list too large to ship: join words to terms' first words.
+def term_occurrences(posts: DataFrame, terms: DataFrame, text_col: str = "text",
+                     kind_col: str | None = None) -> DataFrame:
+    """One row per place where a post's text holds a term, with the term in ``search_term``.
 
-    Each post's distinct words (with a row identity, not the text) are
-    joined to the terms on the first word; the few candidate pairs are
-    joined back to their posts for the phrase test.
+    ``terms`` has ``search_term`` and, when ``kind_col`` is given, ``kind``: a term
+    then only matches posts of its kind.  Each word of a text goes with the
+    words that follow it, as many as the longest term has, and is joined to the
+    terms on their first word.  This is one plan for term lists of any size, for
+    tables and streams.  The text itself is dropped, so it is never copied per word.
     """
-    keyed = posts.filter(F.col(text_col).isNotNull()).withColumn("_rid", F.xxhash64(*[F.col(c) for c in posts.columns]))
-    words = keyed.select("_rid", *([F.col(kind_col).alias("_kind")] if kind_col else []),
-                         F.explode(F.array_distinct(F.split(fold_core(F.col(text_col)), " "))).alias("first"))
-    terms = prepared.select(F.col("kind").alias("_kind"), "term", "fterm", "first")
-    on = ["first", "_kind"] if kind_col else ["first"]
-    if not kind_col:
-        terms = terms.drop("_kind")
-    cand = words.join(terms, on).select("_rid", "term", "fterm").dropDuplicates(["_rid", "term"])
-    joined = keyed.join(cand, "_rid").filter(F.instr(fold(F.col(text_col)), F.col("fterm")) > 0)
-    return joined.withColumn("search_term", F.col("term")).drop("_rid", "term", "fterm")
+    folded = fold_core(F.trim("search_term"))
+    kind = [F.col("kind").alias("_kind")] if kind_col else []
+    listed = terms.select(*kind, "search_term", F.split(folded, " ")[0].alias("_first"),
+                          F.concat(folded, F.lit(" ")).alias("_phrase")).where(F.col("_first") != "")
+    longest = listed.agg(F.max(F.size(F.split("_phrase", " ")) - 1)).first()[0] or 1
+    kept = [c for c in posts.columns if c != text_col]
+    words = settle(posts.where(F.col(text_col).isNotNull())
+                        .select(*kept, F.split(fold_core(F.col(text_col)), " ").alias("_words")), ["_words"])
+
+    def with_following(word: Column, place: Column) -> Column:
+        run = F.array_join(F.slice("_words", place + 1, F.lit(longest)), " ")
+        return F.struct(word.alias("_word"), F.concat(run, F.lit(" ")).alias("_run"))
+
+    placed = words.select(*kept, F.inline_outer(F.transform("_words", with_following)))
+    same = (F.col("_word") == F.col("_first")) & F.col("_run").startswith(F.col("_phrase"))
+    if kind_col:
+        same = same & (F.col(kind_col) == F.col("_kind"))
+    return placed.join(listed, same).select(*kept, "search_term")
 
 
 def match_terms(posts: DataFrame, terms: DataFrame, text_col: str = "text",
-                kind_col: str | None = None, max_rows: int = MAX_LOOKUP_ROWS,
-                allow_join: bool = True) -> DataFrame:
-    """Add one row per (post, matching term) with the term in ``search_term``.
-
-    ``terms`` has ``search_term`` and optionally ``kind`` (then a term only
-    matches posts of its kind).  The term list is a size-checked lookup
-    table applied inside each task: a post's distinct words are intersected
-    with the terms' first words (a hash-set operation) and only the terms
-    whose first word occurs get the phrase test.  Posts never shuffle.
-    A term list above ``max_rows`` is matched with joins instead (batch only;
-    ``allow_join=False`` raises, as streams cannot join back to themselves).
+                kind_col: str | None = None) -> DataFrame:
+    """One row per (post, matching term), without the text; ``posts`` must hold each post once.
+
+    Only the narrow matches are shuffled, to count a term once per post.
     """
-    has_kind = "kind" in terms.columns and kind_col is not None
-    prepared = terms.select(
-        (F.col("kind") if has_kind else F.lit(None).cast("string")).alias("kind"),
-        F.col("search_term").alias("term"),
-        fold(F.trim("search_term")).alias("fterm"),
-        F.split(fold_core(F.trim("search_term")), " ")[0].alias("first"),
-    ).filter(F.col("first") != "")
-    try:
-        rows = collect_bounded(prepared, max_rows, what="term list")
-    except LookupTooLarge:
-        if not allow_join:
-            raise
-        return _match_terms_by_join(posts, prepared, text_col, kind_col if has_kind else None)
-    if not rows:
-        return posts.withColumn("search_term", F.lit(None).cast("string")).filter(F.lit(False))
-    lit_terms = F.array(*[
-        F.struct(F.lit(r["kind"]).cast("string").alias("kind"), F.lit(r["term"]).alias("term"),
-                 F.lit(r["fterm"]).alias("fterm"), F.lit(r["first"]).alias("first"))
-        for r in rows])
-    firsts = F.array(*[F.lit(f) for f in sorted({r["first"] for r in rows})])
-
-    def hit(t: Column) -> Column:
-        cond = F.array_contains(F.col("_present"), t["first"]) & (F.instr(F.col("_ftext"), t["fterm"]) > 0)
-        if has_kind:
-            cond = cond & (t["kind"] == F.col(kind_col))
-        return cond
-
-    # Fold each text once; the lambda below reads the settled columns.
-    folded = settle(posts.filter(F.col(text_col).isNotNull()).withColumn("_core", fold_core(F.col(text_col))),
-                    ["_core"])
-    with_terms = settle(folded.withColumn("_ftext", F.concat(F.lit(" "), F.col("_core"), F.lit(" ")))
-                              .withColumn("_present", F.array_intersect(F.split("_core", " "), firsts)),
-                        ["_ftext", "_present"]).drop("_core").filter(F.size("_present") > 0)
-    matched = F.array_distinct(F.transform(F.filter(lit_terms, hit),
-                                           lambda t: t["term"]))
-    return (with_terms.withColumn("search_term", F.explode(matched))
-                      .drop("_ftext", "_present"))
+    return term_occurrences(posts, terms, text_col, kind_col).distinct()

@@ -10,9 +10,10 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from forumpulse.functions.joins import stored
 from forumpulse.operators import posts as post_ops
 from forumpulse.operators.components import connected_components
 from forumpulse.session import checkpoint_root
@@ -134,127 +135,70 @@ def author_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     return labels.join(sizes, "label").select(F.col("node").alias("author"), F.col("label").alias("community"), "size")
 
 
-def _loop_members(parents: DataFrame, rounds: int) -> DataFrame:
-    """Comments on a parent loop, found by pointer doubling.
+def _sizes_below(parents: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """((comment_id, descendants, levels_below), comments on loops) of a table (comment_id, parent).
 
-    A comment whose chain ends is dropped as soon as its pointer reaches a
-    comment without a parent pointer; after ``rounds`` doublings (2^rounds
-    at least the number of comments) every survivor points into a loop, and
-    the comments pointed at are exactly the loop members.
+    After k rounds each comment knows how many comments lie less than 2^k
+    steps below it, and points 2^k steps up; the next round adds what lies below
+    the comments that point at it.  The rounds grow with the logarithm of
+    the deepest thread.  Pointers left after as many steps as there are comments
+    run in loops; the counts then mean nothing.
     """
-    jumps = parents.filter(F.col("parent").isNotNull()).select(
-        F.col("comment_id").alias("x"), F.col("parent").alias("j")).checkpoint()
-    for _ in range(rounds):
-        nxt = jumps.select(F.col("x").alias("j"), F.col("j").alias("j2"))
-        jumps = jumps.join(nxt, "j").select("x", F.col("j2").alias("j")).checkpoint()
-        if jumps.limit(1).count() == 0:
-            break
-    return jumps.select(F.col("j").alias("comment_id")).distinct()
-
-
-def _loop_values(members: DataFrame, tree: DataFrame) -> DataFrame:
-    """descendants and levels_below of loop members from the trees hanging on their loop.
-
-    Every comment hanging on a loop passes through all of its members;
-    members do not count each other.  Loops are small (one group per loop,
-    keyed by its smallest member found by min-doubling).
+    jumps = stored(parents.where("parent IS NOT NULL").select("comment_id", F.col("parent").alias("above")))
+    known = stored(parents.select("comment_id", F.lit(0).cast("bigint").alias("descendants"), F.lit(0).alias("levels_below")))
+    comments, steps = known.count(), 1
+    while steps <= comments and not jumps.isEmpty():
+        gained = jumps.join(known, "comment_id").groupBy(F.col("above").alias("comment_id")).agg(
+            F.sum(F.col("descendants") + 1).alias("_more"), (F.max("levels_below") + steps).alias("_deeper"))
+        known = stored(known.join(gained, "comment_id", "left").select(
+            "comment_id", (F.col("descendants") + F.coalesce("_more", F.lit(0))).alias("descendants"),
+            F.greatest("levels_below", "_deeper").cast("int").alias("levels_below")))
+        further = jumps.select(F.col("comment_id").alias("above"), F.col("above").alias("_next"))
+        jumps = stored(jumps.join(further, "above").select("comment_id", F.col("_next").alias("above")))
+        steps *= 2
+    return known, jumps.select(F.col("above").alias("comment_id")).distinct()
+
+
+def _loop_values(members: DataFrame, trees: DataFrame) -> DataFrame:
+    """descendants and levels_below of comments on loops, from the trees that hang on their loop.
+
+    What hangs on one member of a loop lies below all of its members; members
+    do not count each other.  Each loop is cut before its smallest member,
+    which gives every member a place; the way from one to another is then the
+    difference of their places, or that plus the loop's length.
     """
-    import pandas as pd
-
-    state = members.select(F.col("comment_id").alias("y"), F.col("parent").alias("j"),
-                           F.least("comment_id", "parent").alias("m")).checkpoint()
-    n = max(state.count(), 1)
-    for _ in range(int(math.log2(n)) + 2):
-        nxt = state.select(F.col("y").alias("j"), F.col("j").alias("j2"), F.col("m").alias("m2"))
-        state = state.join(nxt, "j").select("y", F.col("j2").alias("j"), F.least("m", "m2").alias("m")).checkpoint()
-    rows = (members.join(tree, "comment_id").select("comment_id", "parent", "descendants", "levels_below")
-                   .join(state.select(F.col("y").alias("comment_id"), F.col("m").alias("loop")), "comment_id"))
-
-    def per_loop(pdf: pd.DataFrame) -> pd.DataFrame:
-        following = dict(zip(pdf.comment_id, pdf.parent))
-        size = dict(zip(pdf.comment_id, pdf.descendants))
-        height = dict(zip(pdf.comment_id, pdf.levels_below))
-        best = {c: 0 for c in pdf.comment_id}
-        # A tree hanging on member m reaches member c after walking from m to c.
-        for m in pdf.comment_id:
-            if size[m] == 0:
-                continue
-            c, steps = m, 0
-            while True:
-                best[c] = max(best[c], height[m] + steps)
-                c, steps = following[c], steps + 1
-                if c == m:
-                    break
-        total = int(sum(size.values()))
-        return pd.DataFrame({"comment_id": list(best), "descendants": [total] * len(best),
-                             "levels_below": list(best.values())})
-
-    return rows.groupBy("loop").applyInPandas(
-        per_loop, "comment_id long, descendants long, levels_below int")
+    loops = connected_components(members.select(F.col("comment_id").alias("src"), F.col("parent").alias("dst")))
+    members = members.join(loops.select(F.col("node").alias("comment_id"), F.col("label").alias("loop")), "comment_id")
+    cut = members.select("comment_id", F.when(F.col("parent") != F.col("loop"), F.col("parent")).alias("parent"))
+    places = _sizes_below(cut)[0].select("comment_id", F.col("descendants").cast("int").alias("place"))
+    rows = members.join(places, "comment_id").join(trees, "comment_id")
+    loop = Window.partitionBy("loop")
+    depth = F.when(F.col("descendants") > 0, F.col("levels_below") - F.col("place"))
+    before = F.max(depth).over(loop.orderBy("place").rowsBetween(Window.unboundedPreceding, 0))
+    after = F.max(depth).over(loop.orderBy("place").rowsBetween(1, Window.unboundedFollowing)) + F.count("*").over(loop)
+    return rows.select("comment_id", F.sum("descendants").over(loop).alias("descendants"),
+                       F.coalesce(F.greatest(before, after) + F.col("place"), F.lit(0)).cast("int").alias("levels_below"))
 
 
 def descendant_counts(comments: DataFrame) -> DataFrame:
     """descendants and levels_below of every comment (comment_id, parent_id given).
 
     Chains end at a top-level comment or at a parent that is not a current
-    comment; loops are found first and their members act as anchors.  Each
-    comment's height above its anchor comes from pointer jumping, then the
-    counts move up one level per round, touching only that level's rows:
-    the work is linear in the comments and the rounds equal the deepest
-    thread.  Loop members finally combine the trees hanging on their loop.
+    comment.  Where replies run in a loop, the loop is cut out first and its
+    members then combine the trees that hang on it.
     """
-    spark = comments.sparkSession
-    checkpoint_root(spark)
-    ids = comments.select(F.col("comment_id").alias("parent_id"), F.lit(True).alias("_exists"))
-    parents = (comments.join(ids, "parent_id", "left")
-                       .select("comment_id", F.when(F.col("_exists"), F.col("parent_id")).alias("parent"))
-                       .checkpoint())
-    n = max(parents.count(), 1)
-    loops = _loop_members(parents, int(math.log2(n)) + 2)
-    on_loop = loops.select("comment_id", F.lit(True).alias("_loop"))
-    marked = parents.join(on_loop, "comment_id", "left").select(
-        "comment_id", "parent", F.coalesce("_loop", F.lit(False)).alias("loop")).checkpoint()
-    # Height above the anchor (top-level comment, orphan or loop member) by pointer jumping.
-    anchor = F.col("loop") | F.col("parent").isNull()
-    state = marked.select("comment_id", F.when(anchor, F.col("comment_id")).otherwise(F.col("parent")).alias("ptr"),
-                          F.when(anchor, 0).otherwise(1).alias("h"), anchor.alias("done")).checkpoint()
-    while state.filter(~F.col("done")).limit(1).count() > 0:
-        other = state.select(F.col("comment_id").alias("ptr"), F.col("ptr").alias("_p2"), F.col("h").alias("_h2"),
-                             F.col("done").alias("_d2"))
-        state = (state.join(other, "ptr")
-                      .select("comment_id",
-                              F.when(F.col("done"), F.col("ptr")).otherwise(F.col("_p2")).alias("ptr"),
-                              F.when(F.col("done"), F.col("h")).otherwise(F.col("h") + F.col("_h2")).alias("h"),
-                              (F.col("done") | F.col("_d2")).alias("done"))
-                      .checkpoint())
-    levels = state.select("comment_id", "h").join(marked, "comment_id").checkpoint()
-    top = levels.agg(F.max("h")).first()[0] or 0
-    # Counts move up one level per round; only loop members' parents are left out.
-    results = []
-    incoming = None
-    for level in range(top, -1, -1):
-        nodes = levels.filter(F.col("h") == level).select("comment_id", "parent", "loop")
-        if incoming is not None:
-            nodes = nodes.join(incoming, "comment_id", "left")
-        else:
-            nodes = nodes.withColumn("_d", F.lit(None).cast("bigint")).withColumn("_l", F.lit(None).cast("int"))
-        vals = nodes.select("comment_id", "parent", "loop",
-                            F.coalesce("_d", F.lit(0)).cast("bigint").alias("descendants"),
-                            F.coalesce("_l", F.lit(0)).cast("int").alias("levels_below")).checkpoint()
-        results.append(vals)
-        incoming = (vals.filter(~F.col("loop") & F.col("parent").isNotNull())
-                        .groupBy(F.col("parent").alias("comment_id"))
-                        .agg(F.sum(F.col("descendants") + 1).alias("_d"), F.max(F.col("levels_below") + 1).alias("_l"))
-                        .checkpoint())
-    tree = results[0]
-    for part in results[1:]:
-        tree = tree.unionByName(part)
-    plain = tree.filter(~F.col("loop")).select("comment_id", "descendants", "levels_below")
-    members = tree.filter(F.col("loop")).select("comment_id", "parent")
-    if members.limit(1).count() == 0:
-        return plain
-    on_loops = _loop_values(members, tree.filter(F.col("loop")).select("comment_id", "descendants", "levels_below"))
-    return plain.unionByName(on_loops)
+    ids = comments.select(F.col("comment_id").alias("parent"))
+    replies = comments.where("parent_id IS NOT NULL").select("comment_id", F.col("parent_id").alias("parent"))
+    links = replies.join(ids, "parent", "left_semi")  # top-level comments share the null parent: keep them out of the join
+    parents = stored(comments.select("comment_id").join(links, "comment_id", "left"))
+    counts, looped = _sizes_below(parents)
+    if looped.isEmpty():
+        return counts
+    members = stored(parents.join(looped, "comment_id", "left_semi"))
+    free = parents.join(members.select("comment_id"), "comment_id", "left_anti")
+    trees, _ = _sizes_below(free.unionByName(members.withColumn("parent", F.lit(None).cast("bigint"))))
+    others = trees.join(members, "comment_id", "left_anti")
+    return others.unionByName(_loop_values(members, trees))
 
 
 def thread_descendants(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 

@@ -163,7 +163,7 @@ def watched_hits(spark: SparkSession, out_path: str) -> DataFrame:
 
 def _term_matches(stream: DataFrame, terms: DataFrame) -> DataFrame:
     posts = stream.select("comment_id", "subreddit", "created_ts", "retrieved_ts", F.col("body").alias("text"))
-    return search_ops.match_terms(posts, terms, allow_join=False)
+    return search_ops.term_occurrences(posts, terms)
 
 
 def count_terms(spark: SparkSession, source: str, watchlist: DataFrame, out_path: str,

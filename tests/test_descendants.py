@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+from forumpulse.plans import graph
 from forumpulse.plans.graph import descendant_counts
 
 
@@ -47,3 +48,13 @@ def test_descendants_match_brute_force(spark):
     df = spark.createDataFrame(list(parents.items()), "comment_id long, parent_id long")
     got = {r.comment_id: (r.descendants, r.levels_below) for r in descendant_counts(df).collect()}
     assert got == brute_force(parents)
+
+
+def test_a_long_chain_needs_few_rounds(spark, monkeypatch):
+    written = []
+    store = graph.stored
+    monkeypatch.setattr(graph, "stored", lambda frame: written.append(1) or store(frame))
+    chain = spark.range(10_000).selectExpr("id AS comment_id", "nullif(id - 1, -1) AS parent_id")
+    got = descendant_counts(chain).where("descendants != 9999 - comment_id OR levels_below != 9999 - comment_id")
+    assert got.count() == 0
+    assert len(written) < 2 * 20

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from forumpulse.operators.search import search_coverage, search_matches, watchlist_hits
+from forumpulse.operators.search import match_terms, search_coverage, search_matches, watchlist_hits
 
 AS_OF = dt.datetime(2026, 3, 15)
 DAY = dt.timedelta(days=1)
@@ -51,16 +51,19 @@ def test_terms_without_letters_match_nothing(spark):
     assert watchlist_hits(searches, _versions(spark, rows), AS_OF).count() == 0
 
 
-def test_large_term_lists_are_joined(spark, small_dir):
-    from forumpulse.operators.posts import current_posts
-    from forumpulse.operators.search import distinct_terms, match_terms
-    from forumpulse.sources.tables import Tables
+def test_terms_match_whole_words_once_per_post(spark):
+    posts = spark.createDataFrame(
+        [("C", 1, "Acme's big ACME, acme!"), ("S", 2, "big acmes"), ("C", 3, "the big-acme s"), ("C", 4, None), ("C", 5, "!"),
+         ("S", 6, "acme")], "kind string, post_id long, text string")
+    terms = [("C", "acme"), ("C", "big acme"), ("C", "Acme s"), ("S", "acme"), ("C", "?"), ("C", "acme s big acme acme acme")]
+    terms = spark.createDataFrame(terms, "kind string, search_term string")
+    got = sorted((r.post_id, r.search_term) for r in match_terms(posts, terms, kind_col="kind").collect())
+    assert got == [(1, "Acme s"), (1, "acme"), (1, "big acme"), (3, "Acme s"), (3, "acme"), (3, "big acme"), (6, "acme")]
 
-    t = Tables(spark, small_dir)
-    posts = current_posts(t.submissions, t.comments, ["kind", "post_id", "text"])
-    for terms in (distinct_terms(t.watchlist), distinct_terms(t.watchlist, by_kind=True)):
-        kind_col = "kind" if "kind" in terms.columns else None
-        shipped = match_terms(posts, terms, kind_col=kind_col).select("kind", "post_id", "search_term").collect()
-        joined = match_terms(posts, terms, kind_col=kind_col, max_rows=1).select(
-            "kind", "post_id", "search_term").collect()
-        assert len(shipped) > 0 and sorted(shipped) == sorted(joined)
+
+def test_long_term_lists_do_not_grow_the_plan(spark):
+    posts = spark.createDataFrame([(1, "see term 59999 and term 7")], "post_id long, text string")
+    few, many = (spark.range(n).selectExpr("concat('term ', id) AS search_term") for n in (10, 60_000))
+    plans = [match_terms(posts, terms)._jdf.queryExecution().optimizedPlan().toString() for terms in (few, many)]
+    assert abs(len(plans[0]) - len(plans[1])) < 100
+    assert sorted(r.search_term for r in match_terms(posts, many).collect()) == ["term 59999", "term 7"]
