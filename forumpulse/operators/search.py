@@ -181,3 +181,15 @@ def match_terms(posts: DataFrame, terms: DataFrame, text_col: str = "text",
     Only the narrow matches are shuffled, to count a term once per post.
     """
     return term_occurrences(posts, terms, text_col, kind_col).distinct()
+
+
+def match_current(versions: DataFrame, terms: DataFrame, among: Column | None = None,
+                  kind_col: str | None = None) -> DataFrame:
+    """One row per (current post, matching term), from every fetched version of the posts.
+
+    Each version is matched where it is read; only then are the matches kept
+    that belong to their post's current version.  So no text is shuffled.
+    ``among`` limits the posts by a condition on their current version.
+    """
+    matches = match_terms(versions if among is None else versions.where(among), terms, kind_col=kind_col)
+    return matches.join(latest_retrieval(versions), ["kind", "post_id", "retrieved_ts"], "left_semi").drop("retrieved_ts")

@@ -88,8 +88,9 @@ def counts_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("b.doc_count").alias("service_count"), "search_term", "fetched_ts",
         minus_seconds(F.col("fetched_ts"), F.col("_secs")).alias("_start"))
     terms = buckets.select("kind", "search_term").distinct()
-    posts = post_ops.current_posts(t.submissions, t.comments, ["kind", "post_id", "subreddit", "text", "created_ts"])
-    matched = search_ops.match_terms(posts, terms, kind_col="kind").select(
+    posts = post_ops.post_versions(t.submissions, t.comments).select(
+        "kind", "post_id", "subreddit", "text", "created_ts", "retrieved_ts")
+    matched = search_ops.match_current(posts, terms, kind_col="kind").select(
         "kind", "subreddit", "search_term", "created_ts")
     per_bucket = (buckets.join(matched, ["kind", "subreddit", "search_term"])
                   .filter((F.col("created_ts") > F.col("_start")) & (F.col("created_ts") <= F.col("fetched_ts")))
