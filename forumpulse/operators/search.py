@@ -70,9 +70,8 @@ def keep_current(rows: DataFrame, versions: DataFrame) -> DataFrame:
     return rows.join(latest_retrieval(candidates), ["kind", "post_id", "retrieved_ts"], "left_semi")
 
 
-def search_matches(searches: DataFrame, versions: DataFrame, as_of=None, lookback: str = "24h",
-                   extra_columns: tuple[str, ...] = ()) -> DataFrame:
-    """Every (search, current post) pair of a hit, before any cap.
+def search_matches(searches: DataFrame, versions: DataFrame, as_of=None, lookback: str = "24h") -> DataFrame:
+    """Every (search, current post) pair of a hit, before any cap, with the post's created_ts and retrieved_ts.
 
     ``versions`` holds every fetched row of the posts.  The window, the
     subreddit and the phrase test are applied to each version first, which
@@ -93,11 +92,11 @@ def search_matches(searches: DataFrame, versions: DataFrame, as_of=None, lookbac
         s.alias("s"),
         (F.col("p.kind") == F.col("s.kind")) & (F.col("p.subreddit") == F.col("s.subreddit"))
         & (F.instr(F.col("p._ftext"), F.col("s._fterm")) > 0))
-    keep = ["post_id", "created_ts", "retrieved_ts", *extra_columns]
+    keep = ["post_id", "created_ts", "retrieved_ts"]
     pairs = pairs.select(F.col("s.kind").alias("kind"), F.col("s.search_term").alias("search_term"),
                          F.col("s.subreddit").alias("subreddit"), *[F.col("p." + c).alias(c) for c in keep])
     current = keep_current(pairs, versions)
-    return current.dropDuplicates([*SEARCH_KEYS, "post_id"]).drop("retrieved_ts")
+    return current.dropDuplicates([*SEARCH_KEYS, "post_id"])
 
 
 def cap_per_search(matches: DataFrame, cap: int | None = SEARCH_CAP) -> DataFrame:
@@ -115,8 +114,16 @@ def cap_per_search(matches: DataFrame, cap: int | None = SEARCH_CAP) -> DataFram
 
 def watchlist_hits(searches: DataFrame, versions: DataFrame, as_of=None, lookback: str = "24h",
                    cap: int | None = SEARCH_CAP, extra_columns: tuple[str, ...] = ()) -> DataFrame:
-    """One row per (search, post) hit: recent posts of the search's kind and subreddit."""
-    return cap_per_search(search_matches(searches, versions, as_of, lookback, extra_columns), cap)
+    """One row per (search, post) hit: recent posts of the search's kind and subreddit.
+
+    ``extra_columns``, such as the text, are fetched last, for the kept hits only.
+    """
+    hits = cap_per_search(search_matches(searches, versions, as_of, lookback), cap)
+    if extra_columns:
+        version = ["kind", "post_id", "retrieved_ts"]
+        hits = hits.join(versions.select(*version, *extra_columns), version)
+        hits = hits.dropDuplicates([*SEARCH_KEYS, "post_id"])  # a version can be stored twice
+    return hits.select(*SEARCH_KEYS, "post_id", "created_ts", *extra_columns)
 
 
 def watchlist_misses(searches: DataFrame, hits: DataFrame) -> DataFrame:
