@@ -55,14 +55,15 @@ def latest_versions(versions: DataFrame, keys: Sequence[str], columns: Sequence[
     ``columns`` are the value columns to keep (``retrieved_ts`` is always
     kept); selecting only what the caller needs keeps the shuffle narrow.
     With ``count_versions`` a ``versions`` column counts distinct
-    ``retrieved_ts`` values of the key.
+    ``retrieved_ts`` values of the key, on rows without the other columns.
     """
     value_cols = [c for c in columns if c not in keys and c != "retrieved_ts"]
     latest = F.max(F.struct(F.col("retrieved_ts"), *[F.col(c) for c in value_cols])).alias("_v")
-    aggs: list[Column] = [latest]
+    out = versions.groupBy(*keys).agg(latest)
     if count_versions:
-        aggs.append(F.count_distinct("retrieved_ts").alias("versions"))
-    out = versions.groupBy(*keys).agg(*aggs)
+        counts = versions.groupBy(*keys).agg(F.count_distinct("retrieved_ts").alias("versions"))
+        same = [F.col(f"a.{k}").eqNullSafe(F.col(f"b.{k}")) for k in keys]
+        out = out.alias("a").join(counts.alias("b"), same).select("a.*", "b.versions")
     select = [F.col(k) for k in keys] + [F.col("_v." + c).alias(c) for c in value_cols]
     select.append(F.col("_v.retrieved_ts").alias("retrieved_ts"))
     if count_versions:
@@ -102,18 +103,6 @@ def write_posts_table(posts: DataFrame, path: str, mode: str = "errorifexists")
           .write.mode(mode).partitionBy("kind", "day").parquet(path))
 
 
-def merge_posts(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """Upsert a batch of post rows into the stored posts by (kind, post_id).
-
-    The row with the latest ``retrieved_ts`` wins, new posts are inserted and
-    nothing is deleted; merging the same batch twice gives the same table.
-    """
-    columns = [c for c in POST_COLUMNS if c in stored.columns]
-    both = stored.select(*columns).unionByName(batch.select(*columns))
-    return latest_versions(both, ["kind", "post_id"], [c for c in columns if c not in ("kind", "post_id")]) \
-        .select(*columns)
-
-
 def is_removed_text(text: Column) -> Column:
     """Text that, trimmed, is the ``[deleted]`` or ``[removed]`` marker (case-sensitive)."""
     trimmed = F.trim(text)

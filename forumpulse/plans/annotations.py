@@ -11,7 +11,6 @@ from forumpulse.operators.annotate import build_gazetteer
 from forumpulse.operators.posts import latest_versions
 from forumpulse.operators.report import annotate_posts
 from forumpulse.operators.sentiment import fit
-from forumpulse.plans.posts import latest_posts_version
 from forumpulse.session import work_path
 from forumpulse.sources.payloads import search_payload_posts
 from forumpulse.sources.tables import Tables
@@ -42,6 +41,25 @@ def payload_annotations(spark: SparkSession, data_dir: str, fields: dict[str, st
     return spark.read.parquet(out_path)
 
 
+def newest_version(spark: SparkSession, table_path: str) -> tuple[int, str] | None:
+    """(number, path) of the newest version of the stored annotations, or None."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    root = jvm.org.apache.hadoop.fs.Path(table_path)
+    fs = root.getFileSystem(conf)
+    if not fs.exists(root):
+        return None
+    versions = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("version="):
+            versions.append(int(name.split("=", 1)[1]))
+    if not versions:
+        return None
+    newest = max(versions)
+    return newest, f"{table_path}/version={newest}"
+
+
 def refresh_annotations(table_path: str, fetched: DataFrame, gazetteer: DataFrame, training: DataFrame) -> DataFrame:
     """Bring the stored annotations up to date with newly fetched post rows.
 
@@ -54,7 +72,7 @@ def refresh_annotations(table_path: str, fetched: DataFrame, gazetteer: DataFram
     returned.  Each refresh writes a new version beside the one it read.
     """
     spark = fetched.sparkSession
-    newest = latest_posts_version(spark, table_path)
+    newest = newest_version(spark, table_path)
     number, table = (0, spark.createDataFrame([], STORED_SCHEMA)) if newest is None else (
         newest[0], spark.read.schema(STORED_SCHEMA).parquet(newest[1]))
     before = table.select(*KEYS, F.col("retrieved_ts").alias("_seen_ts"), F.col("text_sha256").alias("_seen"), *RESULTS)

@@ -13,6 +13,7 @@ from forumpulse.operators.ranking import global_index
 from forumpulse.operators.report import annotate_posts
 from forumpulse.operators.similarity import near_duplicate_pairs
 from forumpulse.session import work_path
+from forumpulse.sources.merged import current_rows, merge_batch
 from forumpulse.sources.tables import Tables
 
 POSTS_TABLE_COLUMNS = ["kind", "post_id", "sub_id", "parent_id", "subreddit", "author", "text", "score",
@@ -164,54 +165,21 @@ def duplicate_texts(spark: SparkSession, data_dir: str, min_posts: int = 3) -> D
     return out.filter(F.col("posts") >= min_posts)
 
 
+POSTS_DDL = ("kind string, post_id bigint, sub_id bigint, parent_id bigint, subreddit string, author string, text string, "
+             "score int, created_ts timestamp, retrieved_ts timestamp")
 
-def upsert_posts_table(spark: SparkSession, table_path: str, batch: DataFrame) -> str:
-    """Merge a batch of post rows into the stored posts table and return the new version's path.
 
-    The table is kept as numbered versions (``<table>/version=N``), each a
-    full posts table partitioned by kind and day; a merge reads the newest
-    version, keeps the newest row per (kind, post_id), and writes version
-    N+1, so readers never see a half-written table and re-applying a batch
-    yields the same rows.
+def upsert_posts(table_path: str, batch: DataFrame) -> DataFrame:
+    """Merge fetched post rows into the stored posts table; returns all its posts.
+
+    The newest row per (kind, post_id) stays, new posts are added, and merging
+    a batch again changes nothing.  Only the id ranges that the batch touches
+    are written anew.
     """
-    current = latest_posts_version(spark, table_path)
-    columns = [c for c in post_ops.POST_COLUMNS]
-    if current is None:
-        stored = spark.createDataFrame([], batch.select(*columns).schema)
-        next_version = 1
-    else:
-        stored = spark.read.parquet(current[1]).select(*columns)
-        next_version = current[0] + 1
-    merged = post_ops.merge_posts(stored, batch.select(*columns))
-    path = f"{table_path}/version={next_version}"
-    post_ops.write_posts_table(merged, path)
-    return path
-
-
-def latest_posts_version(spark: SparkSession, table_path: str) -> tuple[int, str] | None:
-    """(number, path) of the newest version of a versioned posts table, or None."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    root = jvm.org.apache.hadoop.fs.Path(table_path)
-    fs = root.getFileSystem(conf)
-    if not fs.exists(root):
-        return None
-    versions = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("version="):
-            versions.append(int(name.split("=", 1)[1]))
-    if not versions:
-        return None
-    newest = max(versions)
-    return newest, f"{table_path}/version={newest}"
-
-
-def write_posts_version(spark: SparkSession, table_path: str, posts: DataFrame) -> str:
-    """Store ``posts`` as the first version of a versioned posts table."""
-    path = f"{table_path}/version=1"
-    post_ops.write_posts_table(posts.select(*post_ops.POST_COLUMNS), path)
-    return path
+    keys = ["kind", "post_id"]
+    others = [c for c in post_ops.POST_COLUMNS if c not in keys]
+    merge_batch(batch, table_path, POSTS_DDL, "post_id", lambda rows: post_ops.latest_versions(rows, keys, others))
+    return current_rows(batch.sparkSession, table_path, POSTS_DDL)
 
 
 def entity_tag_model(spark: SparkSession, data_dir: str, model=None) -> DataFrame:

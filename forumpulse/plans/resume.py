@@ -13,7 +13,7 @@ are skipped on restart.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forumpulse.session import checkpoint_root
@@ -33,18 +33,31 @@ def _ledger(spark: SparkSession, out_path: str, run_id: str) -> DataFrame:
     return ledger.filter(F.col("run_id") == run_id)
 
 
-def run_report_buckets(spark: SparkSession, report: DataFrame, out_path: str, run_id: str,
-                       buckets: int = 8, stop_after: int | None = None, as_of: str | None = None) -> DataFrame:
-    """Write the buckets that the run's ledger lacks; a restart with another ``buckets`` or ``as_of`` is refused."""
-    checkpoint_root(spark)
-    bucket = F.pmod(F.hash(*[F.col(c) for c in SEARCH_COLUMNS]), F.lit(buckets)).cast("int")
-    rows = report.withColumn("bucket", bucket).checkpoint()
-    settings = f"{buckets} buckets as of {as_of or 'the default time'}"
+def search_bucket(columns: list[str], buckets: int) -> Column:
+    """The bucket of a search, from its kind, subreddit and term."""
+    return F.pmod(F.hash(*columns), F.lit(buckets)).cast("int")
+
+
+def _settings(buckets: int, as_of: str | None) -> str:
+    return f"{buckets} buckets as of {as_of or 'the default time'}"
+
+
+def open_buckets(spark: SparkSession, out_path: str, run_id: str, buckets: int, as_of: str | None = None) -> list[int]:
+    """The buckets that the run's ledger lacks; a restart with another ``buckets`` or ``as_of`` is refused."""
+    settings = _settings(buckets, as_of)
     ledger = _ledger(spark, out_path, run_id).select("bucket", "settings").distinct().collect()
     if other := {r["settings"] for r in ledger} - {settings}:
         raise ValueError(f"run {run_id} was started with {other.pop()}, not {settings}")
     done = {r["bucket"] for r in ledger}
-    pending = [b for b in range(buckets) if b not in done]
+    return [b for b in range(buckets) if b not in done]
+
+
+def run_report_buckets(spark: SparkSession, report: DataFrame, out_path: str, run_id: str,
+                       buckets: int = 8, stop_after: int | None = None, as_of: str | None = None) -> DataFrame:
+    """Write the run's open buckets; ``report`` must hold the rows of their searches."""
+    pending, settings = open_buckets(spark, out_path, run_id, buckets, as_of), _settings(buckets, as_of)
+    checkpoint_root(spark)
+    rows = report.withColumn("bucket", search_bucket(SEARCH_COLUMNS, buckets)).checkpoint()
     written = 0
     for b in pending:
         if stop_after is not None and written >= stop_after:

@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forumpulse.operators import search as search_ops
@@ -22,6 +22,7 @@ from forumpulse.operators.report import (annotate_posts, finished_annotation_uni
                                          sentiment_report)
 from forumpulse.operators.search import SEARCH_CAP, SEARCH_KEYS, clean_watchlist
 from forumpulse.operators.sentiment import fit
+from forumpulse.plans.resume import open_buckets, read_run, run_report_buckets, search_bucket
 from forumpulse.session import checkpoint_root, work_path
 from forumpulse.sources.payloads import payload_misses, read_downloads, search_payload_posts
 from forumpulse.sources.sinks import (append_report_json, read_report_json, read_watchlist_lists,
@@ -81,9 +82,12 @@ def _report_inputs(spark: SparkSession, data_dir: str, lists_path: str | None):
 
 
 def build_watchlist_report(spark: SparkSession, data_dir: str, as_of=None, cap: int | None = SEARCH_CAP,
-                           lists_path: str | None = None, load_ts: dt.datetime | None = None):
-    """(report, misses) DataFrames of the whole watchlist job, not yet written."""
+                           lists_path: str | None = None, load_ts: dt.datetime | None = None,
+                           among: Column | None = None):
+    """(report, misses) DataFrames of the whole watchlist job, or of the searches ``among`` it, not yet written."""
     t, searches = _report_inputs(spark, data_dir, lists_path)
+    if among is not None:
+        searches = searches.where(among)
     hits = search_ops.watchlist_hits(searches, _versions(t), as_of, "24h", cap, extra_columns=("text",))
     checkpoint_root(spark)
     hits = hits.checkpoint()
@@ -135,12 +139,18 @@ def annotation_report(spark: SparkSession, data_dir: str, as_of=None, cap: int |
 
 
 def entity_report_all(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    """Report counts for every entity the annotator finds in recent posts."""
+    """Report counts for every entity the annotator finds in recent posts.
+
+    Each fetched version is annotated where it is read; only the annotations
+    of posts with entities are shuffled, to keep those of current versions.
+    """
     t = Tables(spark, data_dir)
     versions = _versions(t)
     recent = versions.filter(search_ops.in_window(F.col("created_ts"), as_of, "24h") & F.col("text").isNotNull())
-    current = search_ops.keep_current(recent, versions).dropDuplicates(["kind", "post_id"])
-    annotated = annotate_posts(current, build_gazetteer(t.gazetteer), fit(t.sentiment_training))
+    version = ["kind", "post_id", "retrieved_ts"]
+    annotated = annotate_posts(recent, build_gazetteer(t.gazetteer), fit(t.sentiment_training), keys=version) \
+        .select(*version, "subreddit", "tags", "chunks", "sentiment", "confidence").where(F.size("chunks") > 0)
+    annotated = annotated.join(search_ops.latest_retrieval(versions), version, "left_semi").dropDuplicates(["kind", "post_id"])
     return report_all_entities(annotated, ["kind", "subreddit"], run_timestamp()).select(*REPORT_COLUMNS)
 
 
@@ -186,17 +196,18 @@ def watchlist_report_resume(spark: SparkSession, data_dir: str, run_id: str | No
                             stop_after: int | None = None) -> DataFrame:
     """Run (or restart) a report run so every search's rows are written exactly once.
 
-    The report's searches are split into ``buckets`` by a hash of
-    (kind, subreddit, named_entities).  Each bucket is written to its own
-    folder with overwrite semantics and then recorded in the run's ledger;
-    a restart skips recorded buckets and rewrites (never duplicates) a
-    bucket whose ledger entry was not yet written.  ``stop_after`` stops the
-    run after that many buckets (used to exercise restarts).
+    The searches are split into ``buckets`` by a hash of (kind, subreddit,
+    search_term).  Each bucket is written to its own folder with overwrite
+    semantics and then recorded in the run's ledger.  A restart reads the
+    ledger first and runs only the searches of the buckets that it lacks.
+    ``stop_after`` stops the run after that many buckets (used to exercise
+    restarts).
     """
-    from forumpulse.plans.resume import run_report_buckets
-
     out_path = out_path or work_path(spark, "watchlist_report_resume")
     run_id = run_id or uuid.uuid4().hex
-    report, _ = build_watchlist_report(spark, data_dir, as_of)
-    return run_report_buckets(spark, report, out_path, run_id, buckets, stop_after,
-                              None if as_of is None else str(as_of))
+    started = None if as_of is None else str(as_of)
+    if pending := open_buckets(spark, out_path, run_id, buckets, started):
+        among = search_bucket(["kind", "subreddit", "search_term"], buckets).isin(pending)
+        report, _ = build_watchlist_report(spark, data_dir, as_of, among=among)
+        run_report_buckets(spark, report, out_path, run_id, buckets, stop_after, started)
+    return read_run(spark, out_path, run_id)

@@ -6,10 +6,10 @@ pieces: the source offsets are kept in the query's checkpoint, and each
 micro-batch writes into a folder named by its batch id in overwrite mode,
 so a batch that is replayed after a failure replaces its own earlier
 attempt instead of adding to it.  Tables that merge many batches (latest
-version per id, earliest hit, counts) are read through a resolving
-aggregation over those batch folders, which makes the result independent
-of how rows were split into batches.  Only folders the job itself manages
-under its ``out_path`` are ever overwritten.
+version per id, earliest hit, counts) rewrite only the buckets that a batch
+touches (``sources.merged``), so neither state nor work per batch grows with
+the stream.  Only folders the job itself manages under its ``out_path`` are
+ever overwritten.
 
 ``source`` is a folder or glob of parquet files; ``base_path`` is the
 folder under which new files land.
@@ -24,12 +24,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from forumpulse import schemas
+from forumpulse.functions.joins import stored
 from forumpulse.functions.text import fold, fold_core
 from forumpulse.functions.timeframe import minus_seconds
 from forumpulse.operators import posts as post_ops
 from forumpulse.operators import search as search_ops
 from forumpulse.plans import entities as entity_plans
 from forumpulse.sources import payloads as payload_src
+from forumpulse.sources.merged import current_rows, merge_batch
 from forumpulse.sources.tables import read_or_empty
 
 ON_TIME_SECONDS = 6 * 3600
@@ -45,10 +47,9 @@ def read_stream(spark: SparkSession, source: str, schema, base_path: str | None
     return reader.parquet(source)
 
 
-def run_batches(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
-                output_mode: str = "append") -> StreamingQuery:
+def run_batches(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str) -> StreamingQuery:
     """Process everything available now through ``handler`` and wait for the end."""
-    query = (stream.writeStream.outputMode(output_mode).foreachBatch(handler)
+    query = (stream.writeStream.foreachBatch(handler)
                    .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
     return query
@@ -106,27 +107,21 @@ def dedupe_comments(spark: SparkSession, source: str, out_path: str, base_path:
                     max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Merge each micro-batch of fetched comment rows into the current-comments table.
 
-    A batch is reduced to the latest row per comment_id and written as one
-    batch folder; ``current_comments`` resolves the latest row over all
-    batch folders, whichever order versions arrived in.
+    The row with the latest ``retrieved_ts`` wins, whichever arrives first.
     """
     stream = read_stream(spark, source, schemas.COMMENTS, base_path, max_files_per_trigger)
 
+    def latest(rows: DataFrame) -> DataFrame:
+        return post_ops.latest_versions(rows, ["comment_id"], COMMENT_COLUMNS)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        latest = post_ops.latest_versions(batch, ["comment_id"], COMMENT_COLUMNS)
-        latest.select(*COMMENT_COLUMNS).write.mode("overwrite").parquet(_batch_path(f"{out_path}/log", batch_id))
+        merge_batch(batch, f"{out_path}/comments", COMMENTS_DDL, "comment_id", latest, batch_id)
 
     return run_batches(stream, handle, f"{out_path}/_checkpoint")
 
 
 def current_comments(spark: SparkSession, out_path: str) -> DataFrame:
-    log = _read_batches(spark, f"{out_path}/log", COMMENTS_DDL)
-    return post_ops.latest_versions(log, ["comment_id"], COMMENT_COLUMNS).select(*COMMENT_COLUMNS)
-
-
-def compact_comments(spark: SparkSession, out_path: str, table_path: str) -> None:
-    """Write the resolved current-comments table (e.g. on a schedule) to ``table_path``."""
-    current_comments(spark, out_path).write.mode("errorifexists").parquet(table_path)
+    return current_rows(spark, f"{out_path}/comments", COMMENTS_DDL)
 
 
 # --- watchlist hits ---------------------------------------------------------
@@ -138,55 +133,55 @@ def watch_comments(spark: SparkSession, source: str, watchlist: DataFrame, out_p
                    base_path: str | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Match arriving comments against the comment searches of a static watchlist."""
     searches = search_ops.clean_watchlist(watchlist).filter(F.col("kind") == "C")
-    searches = searches.select("search_term", "subreddit", fold(F.trim("search_term")).alias("_fterm")) \
-        .filter(fold_core(F.trim("search_term")) != "")
+    searches = stored(searches.select("search_term", "subreddit", fold(F.trim("search_term")).alias("_fterm"))
+                      .filter(fold_core(F.trim("search_term")) != ""))
     stream = read_stream(spark, source, schemas.COMMENTS, base_path, max_files_per_trigger)
     stream = stream.filter(F.col("body").isNotNull()).withColumn("_ftext", fold(F.col("body")))
-    hits = stream.join(F.broadcast(searches), "subreddit").filter(F.instr(F.col("_ftext"), F.col("_fterm")) > 0)
+    hits = stream.join(searches, "subreddit").filter(F.instr(F.col("_ftext"), F.col("_fterm")) > 0)
+
+    def earliest(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("search_term", "subreddit", "comment_id").agg(
+            F.min("first_retrieved_ts").alias("first_retrieved_ts"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        (batch.groupBy("search_term", "subreddit", "comment_id")
-              .agg(F.min("retrieved_ts").alias("first_retrieved_ts"))
-              .write.mode("overwrite").parquet(_batch_path(f"{out_path}/log", batch_id)))
+        merge_batch(batch, f"{out_path}/hits", HITS_DDL, "comment_id", earliest, batch_id)
 
-    return run_batches(hits.select("search_term", "subreddit", "comment_id", "retrieved_ts"), handle,
-                       f"{out_path}/_checkpoint")
+    return run_batches(hits.select("search_term", "subreddit", "comment_id", F.col("retrieved_ts").alias("first_retrieved_ts")),
+                       handle, f"{out_path}/_checkpoint")
 
 
 def watched_hits(spark: SparkSession, out_path: str) -> DataFrame:
-    log = _read_batches(spark, f"{out_path}/log", HITS_DDL)
-    return log.groupBy("search_term", "subreddit", "comment_id").agg(
-        F.min("first_retrieved_ts").alias("first_retrieved_ts"))
+    return current_rows(spark, f"{out_path}/hits", HITS_DDL)
 
 
 # --- running term counts and alerts ----------------------------------------
 
-def _term_matches(stream: DataFrame, terms: DataFrame) -> DataFrame:
-    posts = stream.select("comment_id", "subreddit", "created_ts", "retrieved_ts", F.col("body").alias("text"))
-    return search_ops.term_occurrences(posts, terms)
+MENTIONS_DDL = "search_term string, subreddit string, comment_id bigint"
+TIMED_MENTIONS_DDL = "search_term string, comment_id bigint, window_start timestamp"
+ALERTS_DDL = "search_term string, window_start timestamp, mentions bigint"
+DAY = "unix_date(date(window_start))"
+
+
+def _term_matches(stream: DataFrame, watchlist: DataFrame) -> DataFrame:
+    posts = stream.select("comment_id", "subreddit", "created_ts", F.col("body").alias("text"))
+    return search_ops.term_occurrences(posts, stored(search_ops.distinct_terms(watchlist)))
 
 
 def count_terms(spark: SparkSession, source: str, watchlist: DataFrame, out_path: str,
                 base_path: str | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Running count of comments mentioning each term per subreddit.
-
-    Streaming deduplication keeps one (term, subreddit, comment) entry in
-    state, so copies and later versions never count twice; the small result
-    table is rewritten whole after every batch.
-    """
-    terms = search_ops.distinct_terms(watchlist)
+    """Keep a table of the comments that mention each term, each once, whatever its copies and versions."""
     stream = read_stream(spark, source, schemas.COMMENTS, base_path, max_files_per_trigger)
-    counted = (_term_matches(stream, terms).dropDuplicates(["search_term", "subreddit", "comment_id"])
-               .groupBy("search_term", "subreddit").agg(F.count(F.lit(1)).alias("mentions")))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_path}/counts")
+        merge_batch(batch, f"{out_path}/mentions", MENTIONS_DDL, "comment_id", DataFrame.distinct, batch_id)
 
-    return run_batches(counted, handle, f"{out_path}/_checkpoint", output_mode="complete")
+    return run_batches(_term_matches(stream, watchlist).select("search_term", "subreddit", "comment_id"), handle,
+                       f"{out_path}/_checkpoint")
 
 
 def term_mention_counts(spark: SparkSession, out_path: str) -> DataFrame:
-    return _read_batches(spark, f"{out_path}/counts", "search_term string, subreddit string, mentions bigint")
+    mentions = current_rows(spark, f"{out_path}/mentions", MENTIONS_DDL)
+    return mentions.groupBy("search_term", "subreddit").agg(F.count(F.lit(1)).alias("mentions"))
 
 
 def _on_time(stream: DataFrame) -> DataFrame:
@@ -194,65 +189,99 @@ def _on_time(stream: DataFrame) -> DataFrame:
     return stream.filter(limit <= F.col("created_ts"))
 
 
+def _in_hours_of(rows: DataFrame, batch: DataFrame) -> DataFrame:
+    """The rows in the hours that a batch touches; their range reaches the scan, so older files are skipped."""
+    first, last = batch.agg(F.min("window_start"), F.max("window_start")).first()
+    return (rows.where(F.col("window_start").between(F.lit(first), F.lit(last)))
+                .join(batch.select("window_start").distinct(), "window_start", "left_semi"))
+
+
 def alert_terms(spark: SparkSession, source: str, watchlist: DataFrame, out_path: str, threshold: int = 10,
                 base_path: str | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Hourly on-time mentions per term; alerts when a term's hour reaches ``threshold``.
 
     ``<out>/alerts`` holds every (term, hour) at or above the threshold with
     its current count; ``<out>/events`` receives each alert once, in the
-    batch where it first reached the threshold.
+    batch where it first reached the threshold.  Only the hours that a batch
+    touches are counted again.
     """
-    terms = search_ops.distinct_terms(watchlist)
     stream = _on_time(read_stream(spark, source, schemas.COMMENTS, base_path, max_files_per_trigger))
-    hourly = (_term_matches(stream, terms)
-              .withColumn("window_start", F.date_trunc("hour", "created_ts"))
-              .dropDuplicates(["search_term", "comment_id"])
-              .groupBy("search_term", "window_start").agg(F.count(F.lit(1)).alias("mentions")))
+    timed = _term_matches(stream, watchlist).select(
+        "search_term", "comment_id", F.date_trunc("hour", "created_ts").alias("window_start"))
+
+    def once(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("search_term", "comment_id").agg(F.min("window_start").alias("window_start"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        alerts = batch.filter(F.col("mentions") >= threshold).persist()
-        alerts.write.mode("overwrite").parquet(f"{out_path}/alerts")
-        earlier = _read_batches(spark, f"{out_path}/events",
-                                "search_term string, window_start timestamp, mentions bigint, batch_id int")
-        earlier = earlier.filter(F.col("batch_id") < batch_id)
-        fresh = alerts.join(earlier.select("search_term", "window_start"), ["search_term", "window_start"],
-                            "left_anti")
+        batch = batch.persist()
+        merge_batch(batch, f"{out_path}/mentions", TIMED_MENTIONS_DDL, "comment_id", once, batch_id)
+        counts = _in_hours_of(current_rows(spark, f"{out_path}/mentions", TIMED_MENTIONS_DDL), batch).groupBy(
+            "search_term", "window_start").agg(F.count(F.lit(1)).alias("mentions"))
+        alerts = counts.where(F.col("mentions") >= threshold).persist()
+        earlier = current_rows(spark, f"{out_path}/alerts", ALERTS_DDL, before=batch_id)
+        fresh = alerts.join(earlier, ["search_term", "window_start"], "left_anti")
         fresh.write.mode("overwrite").parquet(_batch_path(f"{out_path}/events", batch_id))
+        merge_batch(alerts, f"{out_path}/alerts", ALERTS_DDL, "window_start", _highest("search_term", "mentions"), batch_id, DAY)
         alerts.unpersist()
+        batch.unpersist()
+
+    return run_batches(timed, handle, f"{out_path}/_checkpoint")
+
+
+def _highest(name: str, *counts: str) -> Callable[[DataFrame], DataFrame]:
+    """Keeps the newest counts of each (name, hour): counts only ever rise."""
+
+    def merge(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(name, "window_start").agg(F.max(F.struct(*counts)).alias("_n")).select(
+            name, "window_start", "_n.*")
 
-    return run_batches(hourly, handle, f"{out_path}/_checkpoint", output_mode="complete")
+    return merge
 
 
 def term_alerts(spark: SparkSession, out_path: str) -> DataFrame:
-    return _read_batches(spark, f"{out_path}/alerts", "search_term string, window_start timestamp, mentions bigint")
+    return current_rows(spark, f"{out_path}/alerts", ALERTS_DDL)
 
 
 # --- hourly entity sentiment ------------------------------------------------
 
+COUNTED_DDL = "comment_id bigint, window_start timestamp, sentiment string, entities array<string>"
+HOURLY_DDL = "entity string, window_start timestamp, posts bigint, positive bigint, negative bigint"
+
+
 def entity_sentiment_hourly(spark: SparkSession, source: str, annotations: DataFrame, out_path: str,
                             base_path: str | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Hourly entity sentiment from on-time comment rows joined to static annotations."""
+    """Hourly entity sentiment from on-time comment rows joined to static annotations.
+
+    The annotations are prepared once; each batch joins its own comments to
+    them and counts the hours that it touches again.
+    """
     ann = annotations.filter(F.col("kind") == "C")
     flags = entity_plans.post_flags(ann).select(F.col("post_id").alias("comment_id"), "sentiment")
     ents = (entity_plans.entity_rows(ann).groupBy("post_id").agg(F.collect_list("entity").alias("entities"))
             .select(F.col("post_id").alias("comment_id"), "entities"))
-    per_comment = flags.join(ents, "comment_id", "left")
+    per_comment = stored(flags.join(ents, "comment_id"))
     stream = _on_time(read_stream(spark, source, schemas.COMMENTS, base_path, max_files_per_trigger))
-    counted = (stream.select("comment_id", "created_ts").dropDuplicates(["comment_id"])
-               .join(per_comment, "comment_id")
-               .select(F.explode("entities").alias("entity"),
-                       F.date_trunc("hour", "created_ts").alias("window_start"), "sentiment")
-               .groupBy("entity", "window_start")
-               .agg(F.count(F.lit(1)).alias("posts"),
-                    F.count_if(F.col("sentiment") == "positive").alias("positive"),
-                    F.count_if(F.col("sentiment") == "negative").alias("negative")))
+    timed = stream.select("comment_id", F.date_trunc("hour", "created_ts").alias("window_start"))
+
+    def once(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("comment_id").agg(F.min(F.struct("window_start", "sentiment", "entities")).alias("_c")).select(
+            "comment_id", "_c.*")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_path}/hourly")
+        batch = batch.distinct().join(per_comment, "comment_id").persist()
+        merge_batch(batch, f"{out_path}/comments", COUNTED_DDL, "comment_id", once, batch_id)
+        counted = _in_hours_of(current_rows(spark, f"{out_path}/comments", COUNTED_DDL), batch)
+        hourly = (counted.select(F.explode("entities").alias("entity"), "window_start", "sentiment")
+                  .groupBy("entity", "window_start")
+                  .agg(F.count(F.lit(1)).alias("posts"),
+                       F.count_if(F.col("sentiment") == "positive").alias("positive"),
+                       F.count_if(F.col("sentiment") == "negative").alias("negative")))
+        merge_batch(hourly, f"{out_path}/hourly", HOURLY_DDL, "window_start",
+                    _highest("entity", "posts", "positive", "negative"), batch_id, DAY)
+        batch.unpersist()
 
-    return run_batches(counted, handle, f"{out_path}/_checkpoint", output_mode="complete")
+    return run_batches(timed, handle, f"{out_path}/_checkpoint")
 
 
 def hourly_entity_sentiment(spark: SparkSession, out_path: str) -> DataFrame:
-    return _read_batches(spark, f"{out_path}/hourly",
-                         "entity string, window_start timestamp, posts bigint, positive bigint, negative bigint")
+    return current_rows(spark, f"{out_path}/hourly", HOURLY_DDL)

@@ -8,14 +8,16 @@ from the checkpoint: nothing is read twice.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from forumpulse import schemas
 from forumpulse.operators import search as search_ops
 from forumpulse.operators.annotate import build_gazetteer
-from forumpulse.operators.posts import comments_as_posts, submissions_as_posts
+from forumpulse.operators.posts import comments_as_posts, latest_versions, submissions_as_posts
 from forumpulse.operators.report import annotate_posts, run_timestamp, sentiment_report
 from forumpulse.operators.sentiment import fit
 from forumpulse.session import checkpoint_root, work_path
+from forumpulse.sources.merged import current_rows, merge_batch
 from forumpulse.sources.tables import Tables
 from forumpulse.streaming import jobs
 
@@ -75,16 +77,16 @@ def stream_entity_sentiment_hourly(spark: SparkSession, data_dir: str, out_path:
     return jobs.hourly_entity_sentiment(spark, out_path)
 
 
-VERSIONS_DDL = ("kind string, post_id bigint, subreddit string, text string, created_ts timestamp, "
-                "retrieved_ts timestamp")
+POSTS_DDL = ("kind string, post_id bigint, subreddit string, text string, created_ts timestamp, "
+             "retrieved_ts timestamp")
 
 
 def stream_watchlist_report(spark: SparkSession, data_dir: str, as_of=None, out_path: str | None = None) -> DataFrame:
     """The watchlist sentiment report, refreshed after every micro-batch of arriving posts.
 
-    Arriving submission and comment rows are appended (per batch, replay-safe)
-    to a log of post versions; after each batch the report is rebuilt from
-    the log's current versions and replaces the previous report.
+    Each batch is merged into a table of current posts.  The report covers one
+    day, so it is made anew from that table's rows of the day, and replaces
+    the previous report.
     """
     t = Tables(spark, data_dir)
     out_path = out_path or work_path(spark, "stream_watchlist_report")
@@ -98,10 +100,14 @@ def stream_watchlist_report(spark: SparkSession, data_dir: str, as_of=None, out_
     subs = submissions_as_posts(jobs.read_stream(spark, subs_src, schemas.SUBMISSIONS, base)).select(*cols)
     coms = comments_as_posts(jobs.read_stream(spark, com_src, schemas.COMMENTS, base)).select(*cols)
 
+    def newest(rows: DataFrame) -> DataFrame:
+        return latest_versions(rows, ["kind", "post_id"], cols[2:])
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_path}/log/batch_id={batch_id}")
-        versions = jobs._read_batches(spark, f"{out_path}/log", VERSIONS_DDL).drop("batch_id")
-        hits = search_ops.watchlist_hits(searches, versions, as_of, "24h", extra_columns=("text",))
+        merge_batch(batch, f"{out_path}/posts", POSTS_DDL, "post_id", newest, batch_id)
+        posts = current_rows(spark, f"{out_path}/posts", POSTS_DDL).where(
+            search_ops.in_window(F.col("created_ts"), as_of, "24h"))
+        hits = search_ops.watchlist_hits(searches, posts, as_of, "24h", extra_columns=("text",))
         report = sentiment_report(annotate_posts(hits, gazetteer, model), ["kind", "subreddit"], run_timestamp())
         report.write.mode("overwrite").parquet(f"{out_path}/report")
 

@@ -5,7 +5,10 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from pyspark.sql import functions as F
+
 from forumpulse import schemas
+from forumpulse.sources.merged import current_rows, merge_batch, newest_steps
 from forumpulse.streaming import jobs
 
 T0 = dt.datetime(2026, 3, 14, 10, 0, 0)
@@ -48,9 +51,6 @@ def test_dedupe_independent_of_batches_and_restart(spark, scratch):
         results.append(sorted(jobs.current_comments(spark, out).select("comment_id", "score", "body").collect()))
     assert results[0] == results[1] == results[2]
     assert [(r.comment_id, r.score) for r in results[0]] == [(1, 7), (2, 1), (3, 1), (4, 0)]
-    jobs.compact_comments(spark, f"{scratch}/out1", f"{scratch}/table")
-    compacted = sorted(spark.read.parquet(f"{scratch}/table").select("comment_id", "score", "body").collect())
-    assert compacted == results[0]
 
 
 def test_hits_and_counts_resume_without_repeats(spark, scratch):
@@ -100,3 +100,32 @@ def test_payload_stream_matches_batch(spark, scratch):
     batch = search_payload_posts(spark.createDataFrame(rows, schemas.SEARCH_PAYLOADS))
     assert sorted(jobs.ingested_payload_posts(spark, out).collect()) == sorted(batch.collect())
     assert [r.payload_id for r in jobs.quarantined_payloads(spark, out).collect()] == [99]
+
+
+def test_hourly_entities_over_batches_and_a_restart(spark, scratch):
+    rows = [(1, ["Acme", "Acme", "Bolt"], ["positive"]), (2, ["Acme"], ["negative"]), (3, ["Acme"], ["positive", "negative"]), (4, [], ["positive"])]
+    annotations = spark.createDataFrame(
+        [("C", i, ["B-ORG"], names, labels, []) for i, names, labels in rows],
+        "kind string, post_id long, finished_ner array<string>, finished_ner_converter array<string>, "
+        "finished_result_sentiment array<string>, finished_result_sentiment_metadata array<struct<_1:string,_2:string>>")
+    land, out = f"{scratch}/land", f"{scratch}/out"
+    for part in (ROWS[:4], ROWS[4:]):  # comment 2 first comes too late, then on time; comment 3 is always late
+        _land(spark, land, part, 2, prefix=f"part{len(part)}")
+        jobs.entity_sentiment_hourly(spark, f"{land}/*", annotations, out, base_path=land, max_files_per_trigger=1)
+    found = sorted(tuple(row) for row in jobs.hourly_entity_sentiment(spark, out).collect())
+    assert found == [("Acme", T0, 2, 1, 1), ("Bolt", T0, 1, 1, 0)]
+
+
+def test_a_merge_writes_only_what_its_batch_touches_and_can_be_repeated(spark, scratch):
+    schema = "id long, n long"
+
+    def merge(rows, step):
+        merge_batch(spark.createDataFrame(rows, schema), scratch, schema, "id",
+                    lambda r: r.groupBy("id").agg(F.max("n").alias("n")), step)
+        return {tuple(row) for row in current_rows(spark, scratch, schema).collect()}
+
+    assert merge([(1, 1), (2, 5), (5_000_000, 1), (None, 1)], 0) == {(1, 1), (2, 5), (5_000_000, 1), (None, 1)}
+    want = {(1, 3), (2, 5), (3, 1), (5_000_000, 1), (None, 1)}
+    assert merge([(1, 3), (2, 4), (3, 1)], 1) == merge([(1, 3), (2, 4), (3, 1)], 1) == want
+    assert newest_steps(spark, scratch) == {-1: 0, 0: 1, 5: 0}
+    assert merge([], 2) == want
