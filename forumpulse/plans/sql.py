@@ -791,60 +791,3 @@ reach(a, b) AS (
 ),
 labels AS (SELECT a AS author, min(b) AS community FROM reach GROUP BY a)
 SELECT author, community, count(*) OVER (PARTITION BY community) AS size FROM labels"""
-
-ORACLE_SQL = {
-    "payloads_ingest": PAYLOADS_INGEST,
-    "payload_misses": PAYLOAD_MISSES,
-    "counts_reconcile": COUNTS_RECONCILE,
-    "service_count_trend": SERVICE_COUNT_TREND,
-    "token_vectors": TOKEN_VECTORS,
-    "sentiment_model_eval": SENTIMENT_MODEL_EVAL,
-    "stream_payloads_ingest": PAYLOADS_INGEST,
-    "stream_posts_dedupe": STREAM_POSTS_DEDUPE,
-    "stream_watchlist_hits": STREAM_WATCHLIST_HITS,
-    "stream_term_counts": STREAM_TERM_COUNTS,
-    "stream_term_alerts": STREAM_TERM_ALERTS,
-    "stream_entity_sentiment_hourly": STREAM_ENTITY_SENTIMENT_HOURLY,
-    "entity_mention_counts": ENTITY_MENTION_COUNTS,
-    "top_entities_per_subreddit": TOP_ENTITIES_PER_SUBREDDIT,
-    "entity_cooccurrence": ENTITY_COOCCURRENCE,
-    "entity_first_seen": ENTITY_FIRST_SEEN,
-    "entity_sentiment_daily": ENTITY_SENTIMENT_DAILY,
-    "entity_sentiment_rolling": ENTITY_SENTIMENT_ROLLING,
-    "sentiment_shift": SENTIMENT_SHIFT,
-    "entity_sentiment_by_kind": ENTITY_SENTIMENT_BY_KIND,
-    "author_entity_stance": AUTHOR_ENTITY_STANCE,
-    "thread_sentiment": THREAD_SENTIMENT,
-    "approx_entity_counts": APPROX_ENTITY_COUNTS,
-    "sentiment_agreement": SENTIMENT_AGREEMENT,
-    "tagger_agreement": TAGGER_AGREEMENT,
-    "term_mentions_by_period": TERM_MENTIONS_BY_PERIOD,
-    "term_share_of_voice": TERM_SHARE_OF_VOICE,
-    "term_mention_spikes": TERM_MENTION_SPIKES,
-    "top_subreddits_per_term": TOP_SUBREDDITS_PER_TERM,
-    "top_authors_per_term": TOP_AUTHORS_PER_TERM,
-    "watchlist_gaps": WATCHLIST_GAPS,
-    "reply_latency": REPLY_LATENCY,
-    "trending_threads": TRENDING_THREADS,
-    "author_bursts": AUTHOR_BURSTS,
-    "subreddit_author_overlap": SUBREDDIT_AUTHOR_OVERLAP,
-    "posts_rejects": POSTS_REJECTS,
-    "comment_depth": COMMENT_DEPTH,
-    "thread_descendants": THREAD_DESCENDANTS,
-    "author_communities": AUTHOR_COMMUNITIES,
-    "post_tokens": POST_TOKENS,
-    "entity_mentions": ENTITY_MENTIONS,
-    "sentiment_model_fit": SENTIMENT_MODEL_FIT,
-    "post_sentiment": POST_SENTIMENT,
-    "post_annotations": POST_ANNOTATIONS,
-    "vocabulary_rank": VOCABULARY_RANK,
-    "vector_coverage": VECTOR_COVERAGE,
-    "duplicate_texts": DUPLICATE_TEXTS,
-    "watchlist_hits": WATCHLIST_HITS,
-    "watchlist_misses": WATCHLIST_MISSES,
-    "search_coverage": SEARCH_COVERAGE,
-    "watchlist_publish": WATCHLIST_PUBLISH,
-    "posts_ingest": POSTS_INGEST,
-    "removal_rates": REMOVAL_RATES,
-    "subreddit_activity_daily": SUBREDDIT_ACTIVITY_DAILY,
-}
