@@ -31,6 +31,8 @@ ASIDE_NAMES = re.compile(
     r"(?i)(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notice|popup|modal|newsletter|subscribe"
     r"|nav\w*|menu|breadcrumbs?|sidebar|related|share|sharing|social|comments?|respond|disqus|footer|site-header|masthead"
     r"|contentinfo|complementary|search|login|pagination)(?:$|[\s_-])")
+# Names that say how a page looks, not what a part of it is.
+STATES = re.compile(r"(?i)^(?:has|no|with|without)[_-]|[_-](?:open|closed|enabled|disabled|on|off)$")
 
 KERNEL_RADIUS = 2
 KERNEL = [math.exp(-(d / 1.0) ** 2 / 2) for d in range(-KERNEL_RADIUS, KERNEL_RADIUS + 1)]
@@ -55,9 +57,10 @@ class LineReader(HTMLParser):
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in VOID:
-            self._text.append(" ")
             if tag == "hr":
                 self._end_line()
+            elif tag == "br":
+                self._text.append(" ")
             return
         if tag in BLOCKS:
             self._end_line()
@@ -66,7 +69,8 @@ class LineReader(HTMLParser):
         self._tags += 1
         _, region, hidden, within_article = self._open[-1] if self._open else ("", 0, False, False)
         if not hidden:
-            names = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role"))
+            names = " ".join(word for name, value in attrs if name in ("class", "id", "role")
+                             for word in (value or "").split() if not STATES.search(word))
             hidden = (tag in NOT_TEXT or tag in ASIDE or tag == "header" and not within_article
                       or any(name == "hidden" for name, _ in attrs)
                       or bool(names) and tag not in ("html", "body", "article", "main") and bool(ASIDE_NAMES.search(names)))
