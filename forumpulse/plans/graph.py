@@ -36,13 +36,13 @@ def comment_depths(comments: DataFrame, max_rounds: int | None = None) -> DataFr
     """
     checkpoint_root(comments.sparkSession)
     ids = comments.select(F.col("comment_id").alias("parent_id"), F.lit(True).alias("_exists"))
-    start = comments.join(ids, "parent_id", "left")
-    status = (F.when(F.col("parent_id").isNull(), F.lit("done"))
-               .when(F.col("_exists").isNull(), F.lit("dead")).otherwise(F.lit("open")))
-    state = start.select("comment_id",
-                         F.when(F.col("parent_id").isNull(), F.col("comment_id"))
-                          .otherwise(F.col("parent_id")).alias("ptr"),
-                         F.lit(1).alias("dist"), status.alias("status")).checkpoint()
+    # Top-level comments share the null parent; they stay out of the join, where one task would get them all.
+    top = comments.filter(F.col("parent_id").isNull()).select(
+        "comment_id", F.col("comment_id").alias("ptr"), F.lit(1).alias("dist"), F.lit("done").alias("status"))
+    replies = comments.filter(F.col("parent_id").isNotNull()).join(ids, "parent_id", "left").select(
+        "comment_id", F.col("parent_id").alias("ptr"), F.lit(1).alias("dist"),
+        F.when(F.col("_exists").isNull(), F.lit("dead")).otherwise(F.lit("open")).alias("status"))
+    state = top.unionByName(replies).checkpoint()
     open_count = state.filter(F.col("status") == "open").count()
     rounds = 0
     limit = max_rounds or (int(math.log2(max(open_count, 1))) + 3)

@@ -11,7 +11,7 @@ from forumpulse.operators import search as search_ops
 from forumpulse.operators.report import run_timestamp
 from forumpulse.session import work_path
 from forumpulse.sources import payloads as payload_src
-from forumpulse.sources.sinks import append_counts_json, read_counts_json
+from forumpulse.sources.sinks import append_counts_json
 from forumpulse.sources.tables import Tables
 
 PAYLOAD_POST_COLUMNS = ["payload_id", "position", "kind", "subreddit", "text", "search_term", "fetched_ts"]
@@ -49,14 +49,8 @@ def report_on_counts(payloads: DataFrame, out_path: str, fields: dict[str, str]
     """
     fields = fields or {}
     columns = [*COUNT_REPORT_COLUMNS[:4], *fields, *COUNT_REPORT_COLUMNS[4:]]
-    load_ts = run_timestamp()
-    report = payload_src.count_buckets(payloads, fields).withColumn("load_ts", F.lit(load_ts)).select(*columns)
-    append_counts_json(report, out_path)
-    ddl = ("payload_id bigint, subreddit string, mention_count bigint, search_term string, "
-           "frequency string, time_frame string, load_ts timestamp"
-           + "".join(f", `{name}` {data_type}" for name, data_type in fields.items()))
-    back = read_counts_json(payloads.sparkSession, out_path, ddl).filter(F.col("load_ts") == F.lit(load_ts))
-    return back.select(*columns)
+    report = payload_src.count_buckets(payloads, fields).withColumn("load_ts", F.lit(run_timestamp()))
+    return append_counts_json(report.select(*columns), out_path)
 
 
 def counts_report(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:

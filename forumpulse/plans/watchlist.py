@@ -25,8 +25,7 @@ from forumpulse.operators.sentiment import fit
 from forumpulse.plans.resume import open_buckets, read_run, run_report_buckets, search_bucket
 from forumpulse.session import checkpoint_root, work_path
 from forumpulse.sources.payloads import payload_misses, read_downloads, search_payload_posts
-from forumpulse.sources.sinks import (append_report_json, read_report_json, read_watchlist_lists,
-                                      write_watchlist_csv)
+from forumpulse.sources.sinks import append_report_json, read_watchlist_lists, write_watchlist_csv
 from forumpulse.sources.tables import Tables
 
 REPORT_COLUMNS = ["kind", "subreddit", "named_entities", "entity_type", "positive_count",
@@ -109,10 +108,9 @@ def watchlist_report(spark: SparkSession, data_dir: str, as_of=None, cap: int |
     out_path = out_path or work_path(spark, "watchlist_report")
     load_ts = run_timestamp()
     report, misses = build_watchlist_report(spark, data_dir, as_of, cap, lists_path, load_ts)
-    append_report_json(report, f"{out_path}/report")
+    written = append_report_json(report, f"{out_path}/report")
     misses.withColumn("load_ts", F.lit(load_ts)).write.mode("append").json(f"{out_path}/misses")
-    written = read_report_json(spark, f"{out_path}/report")
-    return written.filter(F.col("load_ts") == F.lit(load_ts)).select(*REPORT_COLUMNS)
+    return written
 
 
 def annotation_report(spark: SparkSession, data_dir: str, as_of=None, cap: int | None = SEARCH_CAP,
@@ -129,13 +127,9 @@ def annotation_report(spark: SparkSession, data_dir: str, as_of=None, cap: int |
     rows = hits.join(ann, ["kind", "post_id"])
     rows = rows.filter(F.array_contains("finished_ner_converter", F.col("search_term")))
     units = finished_annotation_units(rows).withColumn("named_entities", F.col("search_term"))
-    load_ts = run_timestamp()
     report = load_stamp(sentiment_aggregate(units, ["kind", "subreddit", "named_entities", "entity_type"]),
-                        load_ts)
-    out_path = out_path or work_path(spark, "annotation_report")
-    append_report_json(report.select(*REPORT_COLUMNS), out_path)
-    written = read_report_json(spark, out_path)
-    return written.filter(F.col("load_ts") == F.lit(load_ts)).select(*REPORT_COLUMNS)
+                        run_timestamp())
+    return append_report_json(report.select(*REPORT_COLUMNS), out_path or work_path(spark, "annotation_report"))
 
 
 def entity_report_all(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
@@ -160,15 +154,10 @@ def report_on_payloads(payloads: DataFrame, gazetteer: DataFrame, training: Data
     ``payloads`` has payload_id, kind, search_term and payload.  The report is
     appended as JSON, partitioned by kind; this run's rows are returned.
     """
-    spark = payloads.sparkSession
     annotated = annotate_posts(search_payload_posts(payloads), build_gazetteer(gazetteer), fit(training),
                                keys=["payload_id", "position"])
-    load_ts = run_timestamp()
-    report = sentiment_report(annotated, ["payload_id", "kind", "subreddit"], load_ts)
-    cols = ["payload_id", *REPORT_COLUMNS]
-    append_report_json(report.select(*cols), out_path)
-    written = read_report_json(spark, out_path, extra=[("payload_id", "bigint")])
-    return written.filter(F.col("load_ts") == F.lit(load_ts)).select(*cols)
+    report = sentiment_report(annotated, ["payload_id", "kind", "subreddit"], run_timestamp())
+    return append_report_json(report.select("payload_id", *REPORT_COLUMNS), out_path)
 
 
 def payload_report(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forumpulse import schemas
+from forumpulse.functions.joins import stored
 
 COUNT_COLUMN = {"C": "comment_count", "S": "submission_count"}
 KIND_FOLDER = {"C": "comments", "S": "submissions"}
@@ -21,9 +22,11 @@ _CSV_VERBATIM = {
 }
 
 
-def append_report_json(report: DataFrame, path: str) -> None:
-    """Append a sentiment report as JSON lines, partitioned by kind."""
+def append_report_json(report: DataFrame, path: str) -> DataFrame:
+    """Append a sentiment report as JSON lines, partitioned by kind; returns its rows, without those of earlier runs."""
+    report = stored(report)
     report.write.mode("append").partitionBy("kind").json(path)
+    return report
 
 
 def read_report_json(spark: SparkSession, path: str, extra: list[tuple[str, str]] | None = None) -> DataFrame:
@@ -35,30 +38,19 @@ def read_report_json(spark: SparkSession, path: str, extra: list[tuple[str, str]
     return spark.read.schema(", ".join(cols)).json(path)
 
 
-def append_counts_json(counts: DataFrame, path: str) -> None:
+def append_counts_json(counts: DataFrame, path: str) -> DataFrame:
     """Append count rows as JSON, one folder per kind, the count column named by kind.
 
     ``counts`` has ``kind`` and ``mention_count``; submissions get
-    ``submission_count`` and comments ``comment_count``.
+    ``submission_count`` and comments ``comment_count``.  Returns these rows,
+    without those of earlier runs.
     """
-    counts = counts.persist()
-    try:
-        for kind, column in COUNT_COLUMN.items():
-            (counts.filter(F.col("kind") == kind).drop("kind")
-                   .withColumnRenamed("mention_count", column)
-                   .write.mode("append").json(f"{path}/{KIND_FOLDER[kind]}"))
-    finally:
-        counts.unpersist()
-
-
-def read_counts_json(spark: SparkSession, path: str, schema_ddl: str) -> DataFrame:
-    """Read both kinds' count folders back as one table with ``kind`` and ``mention_count``."""
-    parts = []
+    counts = stored(counts)
     for kind, column in COUNT_COLUMN.items():
-        ddl = schema_ddl.replace("mention_count", column)
-        part = spark.read.schema(ddl).json(f"{path}/{KIND_FOLDER[kind]}")
-        parts.append(part.withColumnRenamed(column, "mention_count").withColumn("kind", F.lit(kind)))
-    return parts[0].unionByName(parts[1])
+        (counts.filter(F.col("kind") == kind).drop("kind")
+               .withColumnRenamed("mention_count", column)
+               .write.mode("append").json(f"{path}/{KIND_FOLDER[kind]}"))
+    return counts
 
 
 def write_watchlist_csv(searches: DataFrame, path: str) -> None:
