@@ -1,19 +1,20 @@
 """SentencePiece segmentation with merge dropout, and its exact inverse.
 
 A text is cut into words, and each word is merged from characters to pieces by
-an agenda of candidate merges, best score first.  A keyed hash of the word and
-the candidate's place decides whether the merge is skipped, so one seed always
-gives the same pieces, other seeds and documents give others, and all of them
-decode to the same text.
+an agenda of candidate merges, best score first.  Every candidate of every word
+of a document is skipped or not by a draw of its own, so a word that comes twice
+can have other pieces each time.  The draws follow from the seed and the
+document's key: one seed always gives the same pieces, other seeds and documents
+give others, and all of them decode to the same text.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from hashlib import blake2b
 from heapq import heapify, heappop, heappush
-from zlib import crc32
+from math import inf, log
+from random import Random
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,18 +25,19 @@ from forumpulse.llm.rows import map_rows
 SPACE = "▁"
 WORD = re.compile(" *[^ \n]+| +|\n")
 CACHED_WORDS = 500_000
-MASK = (1 << 64) - 1
+CACHED_LENGTH = 64
 
 
 class DropoutEncoder:
     """Pieces of texts under a piece model, each merge skipped with probability ``dropout``.
 
-    A document's words are segmented in one of ``variants`` ways, chosen by
-    the document's key; within a variant equal words have equal pieces, so
-    that each is merged once and then remembered.
+    A word's pieces depend only on which of its candidate merges are skipped, so
+    they are remembered by word and skipped candidates.  Instead of a draw for
+    each candidate, one draw gives the number of candidates up to the next
+    skipped one, which has the same distribution.
     """
 
-    def __init__(self, model_file: str, seed: int = 0, dropout: float = 0.1, variants: int = 2):
+    def __init__(self, model_file: str, seed: int = 0, dropout: float = 0.1):
         model = SentencePieceProcessor(model_file=model_file)
         size = model.get_piece_size()
         self.bytes = [b""] * size  # what each piece decodes to
@@ -49,36 +51,77 @@ class DropoutEncoder:
             elif not (model.is_control(number) or model.is_unknown(number) or model.is_unused(number)):
                 self._pieces[piece.replace(SPACE, " ")] = -model.get_score(number), number
                 self.bytes[number] = piece.replace(SPACE, " ").encode()
-        self._seed, self._variants = seed, variants
-        self._limit = int(dropout * (1 << 32))
-        self._known: dict[tuple[int, str], tuple[int, ...]] = {}
+        self._costs = {piece: cost for piece, (cost, _) in self._pieces.items()}
+        self._seed, self._dropout = seed, dropout
+        self._known: dict[str | tuple[str, tuple[float, ...]], tuple[int, tuple[int, ...]]] = {}
 
     def encode(self, text: str, key: str = "") -> list[int]:
         """Piece numbers of a text, which gets a space in front as the model expects."""
-        variant, known, out = crc32(key.encode()) % self._variants, self._known, []
+        known, out, gaps = self._known, [], self._gaps(Random(f"{self._seed} {key}"))
+        gap = next(gaps)  # candidates before the next skipped one
         for word in WORD.findall(" " + text) if text else ():
-            pieces = known.get((variant, word))
-            if pieces is None:
+            if len(word) > CACHED_LENGTH:
+                out += self._merge_long(word, gaps)
+                continue
+            found, skipped = known.get(word), ()
+            while found and gap < found[0]:
+                skipped += (gap,)
+                gap += 1 + next(gaps)
+                found = known.get((word, skipped))
+            if not found:
+                found, skipped, gap = self._merge(word, skipped, gap, gaps)
                 if len(known) >= CACHED_WORDS:
                     known.clear()
-                pieces = self._merge(word, variant)
-                if len(word) <= 64:
-                    known[variant, word] = pieces
-            out += pieces
+                known[(word, skipped) if skipped else word] = found
+            gap -= found[0]
+            out += found[1]
         return out
 
+    def _gaps(self, draw: Random) -> Iterator[float]:
+        """How many candidates are merged before each skipped one."""
+        if self._dropout <= 0 or self._dropout >= 1:
+            while True:
+                yield inf if self._dropout <= 0 else 0
+        scale, chance = 1 / log(1 - self._dropout), draw.random
+        while True:
+            yield int(log(1 - chance()) * scale)
+
     def decode(self, pieces: list[int]) -> str:
         table = self.bytes
         return b"".join([table[p] for p in pieces]).decode("utf-8", "surrogatepass")[1:]
 
-    def _merge(self, word: str, variant: int) -> tuple[int, ...]:
-        """Merge a word's characters by the agenda; a merge whose hash falls under the dropout rate is skipped."""
+    def _merge(self, word: str, skipped: tuple[float, ...], gap: float,
+               gaps: Iterator[float]) -> tuple[tuple[int, tuple[int, ...]], tuple[float, ...], float]:
+        """((number of candidates, pieces), skipped candidates, next one to skip) of a word.
+
+        The candidates ``skipped`` and ``gap`` are skipped, and those drawn from there on.
+        For short words a scan for the best candidate is faster than a heap.
+        """
+        cost, parts, count = self._costs.get, list(word), 0
+        costs = [cost(a + b, inf) for a, b in zip(word, word[1:])] + [inf]
+        while (best := min(costs)) < inf:
+            left = costs.index(best)
+            count += 1
+            if count > gap:
+                skipped += (gap,)
+                gap += 1 + next(gaps)
+            if count - 1 in skipped:
+                costs[left] = inf
+                continue
+            part = parts[left] = parts[left] + parts.pop(left + 1)
+            del costs[left]
+            if left + 1 < len(parts):
+                costs[left] = cost(part + parts[left + 1], inf)
+            if left:
+                costs[left - 1] = cost(parts[left - 1] + part, inf)
+        return (count, tuple(self._numbers(parts))), skipped, gap
+
+    def _merge_long(self, word: str, gaps: Iterator[float]) -> list[int]:
+        """The pieces of a word of any length; after each gap of candidates one is skipped."""
         table, size = self._pieces, len(word)
         parts: list[str | None] = list(word)
         after, before = list(range(1, size + 1)), list(range(-1, size - 1))
-        key = blake2b(word.encode("utf-8", "surrogatepass"), digest_size=8,
-                      key=self._seed.to_bytes(8, "little", signed=True) + bytes([variant]))
-        draw = int.from_bytes(key.digest(), "little")
+        count, skip = 0, next(gaps)
         agenda = []
         for left in range(size - 1):
             if found := table.get(word[left:left + 2]):
@@ -90,8 +133,9 @@ class DropoutEncoder:
             right = after[left]
             if part is None or right >= size or len(part) + len(parts[right]) != length:
                 continue  # one side has been merged since
-            chance = (draw ^ (left * 0x9E3779B97F4A7C15 + length * 0xC2B2AE3D27D4EB4F)) * 0xD6E8FEB86659FD93 & MASK
-            if (chance >> 32) < self._limit:
+            count += 1
+            if count > skip:
+                skip = count + next(gaps)
                 continue
             part = parts[left] = part + parts[right]
             parts[right] = None
@@ -103,15 +147,17 @@ class DropoutEncoder:
             first = before[left]
             if first >= 0 and (found := table.get(parts[first] + part)):
                 heappush(agenda, (found[0], first, length + len(parts[first])))
+        return self._numbers([part for part in parts if part is not None])
+
+    def _numbers(self, parts: list[str]) -> list[int]:
         out: list[int] = []
         for part in parts:
-            if part is not None:
-                found = table.get(part)
-                out += (found[1],) if found else [self._raw[b] for b in part.encode("utf-8", "surrogatepass")]
-        return tuple(out)
+            found = self._pieces.get(part)
+            out += (found[1],) if found else [self._raw[b] for b in part.encode("utf-8", "surrogatepass")]
+        return out
 
 
-def sample_pieces(documents: DataFrame, model_file: str, seed: int = 0, dropout: float = 0.1, variants: int = 2,
+def sample_pieces(documents: DataFrame, model_file: str, seed: int = 0, dropout: float = 0.1,
                   id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """(doc_id, pieces, n_pieces, restored): a sampled segmentation of each text, and whether it decodes to it.
 
@@ -120,7 +166,7 @@ def sample_pieces(documents: DataFrame, model_file: str, seed: int = 0, dropout:
     """
 
     def encode(rows: Iterator[tuple]) -> Iterator[tuple]:
-        encoder = DropoutEncoder(model_file, seed, dropout, variants)
+        encoder = DropoutEncoder(model_file, seed, dropout)
         for doc_id, text in rows:
             pieces = encoder.encode(text or "", str(doc_id))
             yield doc_id, pieces, len(pieces), encoder.decode(pieces) == (text or "")
