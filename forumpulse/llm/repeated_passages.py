@@ -7,6 +7,11 @@ anchor.  Anchors that occur once rule out most of the text.  For the rest, each
 task joins the surroundings of its anchors to one text and groups equal strings
 by interval expansion on that text's Burrows-Wheeler transform.
 
+The surroundings of a very common anchor would not fit one task.  Its strings are
+cut into their windows of ``length`` bytes, which are dealt by a hash of the whole
+window.  Each block sends a window only for the first document that holds it, as
+the block's later ones are known to repeat it.
+
 The documents are stored in blocks, in a bucketed table, so that what is found
 about a block comes back to it without moving the text again.
 """
@@ -16,6 +21,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 from hashlib import sha256
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -32,14 +38,16 @@ ANCHOR = 26
 BLOCK_BYTES = 2 << 20
 PART_BYTES = 4 << 20
 GROUP_BYTES = 2 << 20
+COMMON = 1 << 15  # occurrences from which an anchor's strings are dealt by window
 NO_ID = np.iinfo(np.int64).max
 MIXER = np.uint64(0xD6E8FEB86659FD93)
 ODD = np.uint64(0x9E3779B97F4A7C15)
 HALF, LOW = np.uint64(32), np.uint64(0xFFFFFFFF)
 SLICE = 1 << 15
 
-MASKS = "block long, part int, repeated binary"
-SITES = "part int, block long, places binary, owners binary, which binary, sizes binary, strings binary"
+MASKS = "block long, part int, repeated binary, common binary"
+SITES = ("part int, block long, places binary, owners binary, which binary, sizes binary, strings binary,"
+         " starts binary, ends binary")
 RANGES = "block long, starts binary, ends binary"
 
 
@@ -140,31 +148,73 @@ def _prints(rows: Iterator[tuple], length: int, parts: int) -> Iterator[tuple]:
             yield part, block, hashes[members].astype(np.uint32).tobytes()
 
 
-def _repeated(table: pa.Table) -> pa.Table:
-    """Which fingerprints of a part occur more than once, as one bit each in the order they came."""
+def _repeated(table: pa.Table, common: int) -> pa.Table:
+    """Which fingerprints of a part occur more than once, and which ``common`` times, as bits in the order they came."""
     prints = [np.frombuffer(p, np.uint32) for p in table["prints"].to_pylist()]
     packed = np.sort((np.concatenate(prints).astype(np.uint64) << HALF) | np.arange(sum(map(len, prints)), dtype=np.uint64))
-    same = np.diff(packed >> HALF) == 0
-    repeated = np.zeros(len(packed), bool)
-    repeated[(packed & LOW).astype(np.int64)] = np.r_[same, False] | np.r_[False, same]
-    bits = [np.packbits(m).tobytes() for m in np.split(repeated, np.cumsum([len(p) for p in prints])[:-1])]
-    rows = list(zip(table["block"].to_pylist(), table["part"].to_pylist(), bits))
+    values, order, cuts = packed >> HALF, (packed & LOW).astype(np.int64), np.cumsum([len(p) for p in prints])[:-1]
+
+    def bits(marks: np.ndarray) -> list[bytes]:
+        placed = np.zeros(len(packed), bool)
+        placed[order] = marks
+        return [np.packbits(m).tobytes() for m in np.split(placed, cuts)]
+
+    same = np.diff(values) == 0
+    repeated, often = bits(np.r_[same, False] | np.r_[False, same]), [None] * len(prints)
+    if (many := values[common - 1:][values[common - 1:] == values[:max(len(values) - common + 1, 0)]]).size:
+        often = bits(np.isin(values, many))
+    rows = list(zip(table["block"].to_pylist(), table["part"].to_pylist(), repeated, often))
     return pa.Table.from_batches([to_batch(rows, arrow_schema(MASKS))])
 
 
+def _ranges(starts: np.ndarray, length: int) -> tuple[bytes, bytes]:
+    """(starts, ends) of the ranges that the ``length`` bytes from each of the ascending starts cover."""
+    cuts = np.flatnonzero(np.diff(starts) != 1)
+    return starts[np.r_[0, cuts + 1]].tobytes(), (starts[np.r_[cuts, len(starts) - 1]] + length).tobytes()
+
+
+def _windows(text: bytes, first: np.ndarray, last: np.ndarray, owners: np.ndarray,
+             length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(hash, start, owner) of the windows in these runs whose owner is the block's first, and the starts of the others."""
+    counts = last - first + 1
+    starts = np.arange(counts.sum()) + np.repeat(first - np.r_[0, np.cumsum(counts)[:-1]], counts)
+    owners, known = np.repeat(owners, counts), {}
+    which = np.array([known.setdefault(text[at:at + length], len(known)) for at in starts.tolist()])
+    least = np.full(len(known), NO_ID)
+    np.minimum.at(least, which, owners)
+    mine = owners == least[which]
+    hashes = np.concatenate([window_hashes(np.frombuffer(b"".join(some), np.uint8), length)[::length]
+                             for some in batched(known, SLICE)])
+    return hashes[which[mine]], starts[mine], owners[mine], starts[~mine]
+
+
 def _sites(rows: Iterator[tuple], length: int, parts: int) -> Iterator[tuple]:
-    """By part, where a block has repeated anchors, and the strings around them, each once."""
+    """By part, where a block has repeated anchors, and the strings around them, each once.
+
+    ``starts`` and ``ends`` are ranges that an earlier document of the same block holds too.
+    """
     for block, ids, sizes, text, masks in rows:
         hashes, first, last, document = anchor_runs(np.frombuffer(text, np.uint8), np.array(sizes), length)
-        owners, masks = np.array(ids)[document], {m["part"]: m["repeated"] for m in masks}
+        owners, masks = np.array(ids)[document], {m["part"]: m for m in masks}
+        repeated, common = np.zeros(len(hashes), bool), np.zeros(len(hashes), bool)
         for part, members in _by_part(hashes, parts):
-            keep = np.unpackbits(np.frombuffer(masks[part], np.uint8), count=len(members)).astype(bool)
-            if (members := members[keep]).size:
-                known: dict[bytes, int] = {}
-                which = [known.setdefault(text[a:b + length], len(known))
-                         for a, b in zip(first[members].tolist(), last[members].tolist())]
-                yield (part, block, first[members].tobytes(), owners[members].tobytes(), np.array(which).tobytes(),
-                       np.array([len(s) for s in known]).tobytes(), b"".join(known))
+            for marks, bits in (repeated, masks[part]["repeated"]), (common, masks[part]["common"]):
+                if bits:
+                    marks[members] = np.unpackbits(np.frombuffer(bits, np.uint8), count=len(members))
+        alone = repeated & ~common
+        found = hashes[alone], first[alone], last[alone], owners[alone]
+        if common.any():
+            keys, starts, firsts, later = _windows(text, first[common], last[common], owners[common], length)
+            found = tuple(np.concatenate(pair) for pair in zip(found, (keys, starts, starts, firsts)))
+            if later.size:
+                yield (block % parts, block, *(b"",) * 5, *_ranges(later, length))
+        hashes, first, last, owners = found
+        for part, members in _by_part(hashes, parts) if len(hashes) else ():
+            known: dict[bytes, int] = {}
+            which = [known.setdefault(text[a:b + length], len(known))
+                     for a, b in zip(first[members].tolist(), last[members].tolist())]
+            yield (part, block, first[members].tobytes(), owners[members].tobytes(), np.array(which).tobytes(),
+                   np.array([len(s) for s in known]).tobytes(), b"".join(known), None, None)
 
 
 def _earliest(strings: list[bytes], owners: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -183,11 +233,16 @@ def _covered(table: pa.Table, length: int) -> Iterator[tuple]:
     """Ranges of each block that an earlier document holds too, for the strings of one part."""
     known: dict[bytes, int] = {}
     sites = []
-    for block, places, owners, which, sizes, strings in zip(*(table[c].to_pylist() for c in (
-            "block", "places", "owners", "which", "sizes", "strings"))):
+    for block, places, owners, which, sizes, strings, starts, ends in zip(*(table[c].to_pylist() for c in (
+            "block", "places", "owners", "which", "sizes", "strings", "starts", "ends"))):
+        if starts:
+            yield block, starts, ends
+            continue
         edges = np.r_[0, np.cumsum(np.frombuffer(sizes, np.int64))].tolist()
         numbers = np.array([known.setdefault(strings[a:b], len(known)) for a, b in zip(edges, edges[1:])])
         sites.append((block, np.frombuffer(places, np.int64), np.frombuffer(owners, np.int64), numbers[np.frombuffer(which, np.int64)]))
+    if not known:
+        return
     earliest = np.full(len(known), NO_ID)
     for _, _, owners, numbers in sites:
         np.minimum.at(earliest, numbers, owners)
@@ -216,8 +271,7 @@ def _covered(table: pa.Table, length: int) -> Iterator[tuple]:
         earlier = least[np.repeat(offsets[numbers], counts) + inside] < np.repeat(owners, counts)
         starts = (np.repeat(places, counts) + inside)[earlier]
         if len(starts):
-            cuts = np.flatnonzero(np.diff(starts) != 1)
-            yield block, starts[np.r_[0, cuts + 1]].tobytes(), (starts[np.r_[cuts, len(starts) - 1]] + length).tobytes()
+            yield block, *_ranges(starts, length)
 
 
 def _anchors(strings: list[bytes], length: int) -> np.ndarray:
@@ -243,7 +297,7 @@ def _kept(rows: Iterator[tuple], with_text: bool) -> Iterator[tuple]:
 
 
 def remove_repeats(documents: DataFrame, length: int = LENGTH, with_text: bool = False, id_column: str = "doc_id",
-                   text_column: str = "text", carried: Column | None = None) -> DataFrame:
+                   text_column: str = "text", carried: Column | None = None, common: int = COMMON) -> DataFrame:
     """(doc_id, n_bytes, n_removed, n_spans, kept_sha256): what is left of each document without repeated passages.
 
     Texts are UTF-8 bytes, and strings are judged on the whole input.  With
@@ -252,7 +306,8 @@ def remove_repeats(documents: DataFrame, length: int = LENGTH, with_text: bool =
     string column that goes along with each row.  A null text counts as
     empty; rows without id come after all others and do not repeat each other,
     nor do rows with equal ids; other columns are ignored; an empty table
-    gives no rows.
+    gives no rows.  Anchors that occur ``common`` times are spread over many
+    tasks; the result is the same for any value from 2 on.
     """
     spark = documents.sparkSession
     rows = documents.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"),
@@ -264,8 +319,8 @@ def remove_repeats(documents: DataFrame, length: int = LENGTH, with_text: bool =
 
     prints = map_rows(blocks.select("block", "sizes", "text"), lambda r: _prints(r, length, parts),
                       "part int, block long, prints binary", chunk=256)
-    masks = prints.groupBy("part").applyInArrow(_repeated, MASKS).groupBy("block").agg(
-        F.collect_list(F.struct("part", "repeated")).alias("masks"))
+    masks = prints.groupBy("part").applyInArrow(lambda table: _repeated(table, common), MASKS).groupBy("block").agg(
+        F.collect_list(F.struct("part", "repeated", "common")).alias("masks"))
     sites = map_rows(blocks.join(masks, "block").select("block", "ids", "sizes", "text", "masks"),
                      lambda r: _sites(r, length, parts), SITES, chunk=256)
 
