@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
+from pyspark.ml.feature import CountVectorizerModel, HashingTF, StopWordsRemover, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,26 +22,41 @@ def discussion_topics(spark: SparkSession, data_dir: str, topics: int = 20, word
     all current posts, so topics can be compared between communities.  Words
     of fewer than three letters, English function words, and words in fewer than
     three posts or in more than a fifth of them say nothing about a topic and are
-    left out.  ``vocabulary`` bounds the size of the model: the most frequent
-    other words are kept.  A subreddit's share is the mean over its posts that
+    left out.  ``vocabulary`` bounds the size of the model: that many of the most
+    frequent other words count one by one, and the rest share as many further
+    features by hash, which have no name to lead a topic.  Every round learns
+    from all posts.  A subreddit's share is the mean over its posts that
     have such words; ``rank`` orders its topics by it.
     """
     t = Tables(spark, data_dir)
     posts = current_posts(t.submissions, t.comments, ["kind", "post_id", "subreddit", "text"])
     words = F.filter(F.transform(kept_normals(tokens(F.col("text"))), F.lower), lambda w: F.length(w) >= 3)
-    posts = posts.where(F.col("text").isNotNull() & ~is_removed_text(F.col("text"))).select("subreddit", words.alias("all_words"))
+    posts = posts.where(F.col("text").isNotNull() & ~is_removed_text(F.col("text"))).select(
+        "kind", "post_id", "subreddit", words.alias("all_words"))
     posts = stored(StopWordsRemover(inputCol="all_words", outputCol="words").transform(posts).drop("all_words"))
-    frequent = (posts.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").agg(F.count("word").alias("posts"))
-                .where(F.col("posts").between(3, posts.count() / 5)).orderBy(F.col("posts").desc(), "word").limit(vocabulary))
-    names = [row["word"] for row in frequent.collect()]
+    telling = stored(posts.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word")
+                     .agg(F.count("word").alias("posts")).where(F.col("posts").between(3, posts.count() / 5)))
+    frequent = telling.orderBy(F.col("posts").desc(), "word").limit(vocabulary).collect()
+    names = [row["word"] for row in frequent]
     if not names:
         return spark.createDataFrame([], "subreddit string, topic int, rank int, share double, posts bigint, words array<string>")
 
     counter = CountVectorizerModel.from_vocabulary(names, inputCol="words", outputCol="counts")
-    counted = stored(counter.transform(posts).drop("words"))
-    model = LDA(k=topics, maxIter=rounds, seed=seed, featuresCol="counts", optimizer="online").fit(counted)
-    leading = [(row["topic"], [names[i] for i in row["termIndices"]])
-               for row in model.describeTopics(words_per_topic).collect()]
+    counted, features = counter.transform(posts), "counts"
+    if len(names) == vocabulary:
+        last = frequent[-1]
+        rest = telling.where((F.col("posts") < last["posts"]) | (F.col("posts") == last["posts"]) & (F.col("word") > last["word"]))
+        others = (posts.select("kind", "post_id", F.explode("words").alias("word")).join(rest, "word")
+                  .groupBy("kind", "post_id").agg(F.collect_list("word").alias("others")))
+        counted = (counted.join(others, ["kind", "post_id"], "left")
+                   .withColumn("others", F.coalesce("others", F.array().cast("array<string>"))))
+        counted = HashingTF(numFeatures=vocabulary, inputCol="others", outputCol="hashed").transform(counted)
+        counted, features = VectorAssembler(inputCols=["counts", "hashed"], outputCol="features").transform(counted), "features"
+    counted = stored(counted.select("subreddit", features))
+    model = LDA(k=topics, maxIter=rounds, seed=seed, featuresCol=features, optimizer="em").fit(counted)
+    named = F.slice(F.filter("termIndices", lambda i: i < len(names)), 1, words_per_topic)
+    leading = [(row["topic"], [names[i] for i in row["named"]])
+               for row in model.describeTopics(2 * vocabulary).select("topic", named.alias("named")).collect()]
 
     mix = vector_to_array("topicDistribution")  # all 0 for a post without words of the vocabulary
     shares = (model.transform(counted).select("subreddit", mix.alias("mix")).where(F.exists("mix", lambda share: share > 0))

@@ -70,6 +70,14 @@ def test_topics_separate_communities_with_different_words(spark, scratch):
     assert "the" not in best["garden"].words
 
 
+def test_words_beyond_the_vocabulary_count_for_topics(spark, scratch):
+    posts = [("big", "roses tulips")] * 6 + [("small", "rocket orbit")] * 4 + [("misc", "the and")] * 30
+    _write_posts(spark, scratch, posts)
+    rows = discussion_topics(spark, scratch, topics=2, vocabulary=2, rounds=5).collect()
+    assert {(row.subreddit, row.posts) for row in rows} == {("big", 6), ("small", 4)}
+    assert all(set(row.words) == {"roses", "tulips"} for row in rows)
+
+
 def test_no_posts_give_no_topics(spark, scratch):
     _write_posts(spark, scratch, [])
     assert discussion_topics(spark, scratch).count() == 0
