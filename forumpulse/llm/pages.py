@@ -22,6 +22,7 @@ from forumpulse.llm.rows import map_rows
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 NOT_TEXT = frozenset("script style noscript template iframe object svg canvas head title".split())
+HEAD = frozenset("html head base link meta noscript script style template title".split())  # tags that don't end a head
 ASIDE = frozenset("nav footer aside form button select textarea dialog menu".split())
 BLOCKS = frozenset(
     "address article blockquote body center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 header hr"
@@ -56,6 +57,8 @@ class LineReader(HTMLParser):
         self._text = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag == "body" or tag not in HEAD and self._in_head():
+            self.handle_endtag("head")  # its end tag is optional
         if tag in VOID:
             if tag == "hr":
                 self._end_line()
@@ -89,7 +92,12 @@ class LineReader(HTMLParser):
             if self._open[depth][0] in REGIONS and tag not in BLOCKS:
                 break
 
+    def _in_head(self) -> bool:
+        return bool(self._open) and self._open[-1][0] == "head"
+
     def handle_data(self, data: str) -> None:
+        if self._in_head() and data.strip():
+            self.handle_endtag("head")
         if not (self._open and self._open[-1][2]):
             self._text.append(data)
 
