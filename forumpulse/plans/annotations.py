@@ -41,23 +41,15 @@ def payload_annotations(spark: SparkSession, data_dir: str, fields: dict[str, st
     return spark.read.parquet(out_path)
 
 
-def newest_version(spark: SparkSession, table_path: str) -> tuple[int, str] | None:
-    """(number, path) of the newest version of the stored annotations, or None."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    root = jvm.org.apache.hadoop.fs.Path(table_path)
-    fs = root.getFileSystem(conf)
+def stored_versions(spark: SparkSession, table_path: str) -> dict[int, bool]:
+    """The versions of the stored annotations by number, and whether each was written to its end."""
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(root):
-        return None
-    versions = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("version="):
-            versions.append(int(name.split("=", 1)[1]))
-    if not versions:
-        return None
-    newest = max(versions)
-    return newest, f"{table_path}/version={newest}"
+        return {}
+    folders = [status.getPath() for status in fs.listStatus(root) if status.isDirectory()]
+    return {int(folder.getName().split("=", 1)[1]): fs.exists(folder.suffix("/_SUCCESS"))
+            for folder in folders if folder.getName().startswith("version=")}
 
 
 def refresh_annotations(table_path: str, fetched: DataFrame, gazetteer: DataFrame, training: DataFrame) -> DataFrame:
@@ -69,12 +61,14 @@ def refresh_annotations(table_path: str, fetched: DataFrame, gazetteer: DataFram
     annotations.  The table keeps a digest of each text instead of the text,
     and the retrieval time, so that an older row never replaces a newer one and
     a fetch applied twice changes nothing.  Posts whose text is gone are not
-    returned.  Each refresh writes a new version beside the one it read.
+    returned.  Each refresh writes a new version beside the one it read; a
+    version whose write was interrupted is never read.
     """
     spark = fetched.sparkSession
-    newest = newest_version(spark, table_path)
-    number, table = (0, spark.createDataFrame([], STORED_SCHEMA)) if newest is None else (
-        newest[0], spark.read.schema(STORED_SCHEMA).parquet(newest[1]))
+    versions = stored_versions(spark, table_path)
+    finished = max((number for number, whole in versions.items() if whole), default=None)
+    table = spark.createDataFrame([], STORED_SCHEMA) if finished is None else (
+        spark.read.schema(STORED_SCHEMA).parquet(f"{table_path}/version={finished}"))
     before = table.select(*KEYS, F.col("retrieved_ts").alias("_seen_ts"), F.col("text_sha256").alias("_seen"), *RESULTS)
     rows = latest_versions(fetched, KEYS, ["subreddit", "created_ts", "text"])
     rows = rows.withColumn("text_sha256", F.sha2("text", 256)).join(before, KEYS, "left")
@@ -88,7 +82,7 @@ def refresh_annotations(table_path: str, fetched: DataFrame, gazetteer: DataFram
     for name in RESULTS:
         same = same.withColumn(name, F.when(F.col("text").isNotNull(), F.col(name)))
     untouched = table.join(rows.select(*KEYS), KEYS, "left_anti").withColumn("refreshed", F.lit(False))
-    path = f"{table_path}/version={number + 1}"
+    path = f"{table_path}/version={max(versions, default=0) + 1}"
     annotated.select(*columns).unionByName(same.select(*columns)).unionByName(untouched.select(*columns)) \
         .write.parquet(path)
     current = spark.read.schema(STORED_SCHEMA).parquet(path).where(F.col("text_sha256").isNotNull())

@@ -14,6 +14,7 @@ from forumpulse.operators.report import annotate_posts
 from forumpulse.operators.similarity import near_duplicate_pairs
 from forumpulse.session import work_path
 from forumpulse.sources.merged import current_rows, merge_batch
+from forumpulse.sources.search_index import index_entries, update_index
 from forumpulse.sources.tables import Tables
 
 POSTS_TABLE_COLUMNS = ["kind", "post_id", "sub_id", "parent_id", "subreddit", "author", "text", "score",
@@ -33,6 +34,14 @@ def posts_ingest(spark: SparkSession, data_dir: str, out_path: str | None = None
     return spark.read.parquet(out_path).select(*POSTS_TABLE_COLUMNS)
 
 
+def search_index(spark: SparkSession, data_dir: str, index_path: str | None = None) -> DataFrame:
+    """Where each word stands in every current post: the contents of the search index that this job writes or updates."""
+    t = Tables(spark, data_dir)
+    index_path = index_path or work_path(spark, "search_index")
+    update_index(index_path, post_ops.post_versions(t.submissions, t.comments))
+    return index_entries(spark, index_path)
+
+
 def posts_rejects(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Quarantine rows of current posts failing validation, written as a table."""
     t = Tables(spark, data_dir)

@@ -791,3 +791,11 @@ reach(a, b) AS (
 ),
 labels AS (SELECT a AS author, min(b) AS community FROM reach GROUP BY a)
 SELECT author, community, count(*) OVER (PARTITION BY community) AS size FROM labels"""
+
+SEARCH_INDEX = with_ctes(CURRENT_POSTS_CTE, body=f"""
+SELECT word, kind, post_id, subreddit, created_ts, list(CAST(place - 1 AS INTEGER) ORDER BY place) AS positions
+FROM (SELECT kind, post_id, subreddit, created_ts, unnest(words) AS word, generate_subscripts(words, 1) AS place
+      FROM (SELECT *, string_split({fold_core('text')}, ' ') AS words FROM posts WHERE text IS NOT NULL))
+WHERE word <> ''
+GROUP BY word, kind, post_id, subreddit, created_ts
+""")

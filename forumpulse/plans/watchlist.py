@@ -24,6 +24,7 @@ from forumpulse.operators.search import SEARCH_CAP, SEARCH_KEYS, clean_watchlist
 from forumpulse.operators.sentiment import fit
 from forumpulse.plans.resume import open_buckets, read_run, run_report_buckets, search_bucket
 from forumpulse.session import checkpoint_root, work_path
+from forumpulse.sources import search_index
 from forumpulse.sources.payloads import payload_misses, read_downloads, search_payload_posts
 from forumpulse.sources.sinks import append_report_json, read_watchlist_lists, write_watchlist_csv
 from forumpulse.sources.tables import Tables
@@ -38,9 +39,15 @@ def _versions(t: Tables, columns=SEARCH_VERSION_COLUMNS) -> DataFrame:
     return post_versions(t.submissions, t.comments).select(*columns)
 
 
-def watchlist_hits(spark: SparkSession, data_dir: str, as_of=None, cap: int | None = SEARCH_CAP) -> DataFrame:
-    """Every watchlist search at once: recent matching posts, at most ``cap`` per search."""
+def watchlist_hits(spark: SparkSession, data_dir: str, as_of=None, cap: int | None = SEARCH_CAP,
+                   index_path: str | None = None) -> DataFrame:
+    """Every watchlist search at once: recent matching posts, at most ``cap`` per search.
+
+    With ``index_path`` the posts are found in that search index, without reading their texts.
+    """
     t = Tables(spark, data_dir)
+    if index_path:
+        return search_index.indexed_hits(spark, index_path, clean_watchlist(t.watchlist), as_of, "24h", cap)
     hits = search_ops.watchlist_hits(clean_watchlist(t.watchlist), _versions(t), as_of, "24h", cap)
     return hits.select(*HIT_COLUMNS)
 

@@ -29,11 +29,15 @@ def _parsed(schema: T.StructType) -> Column:
     """The payload as one document of ``schema``; null unless it is strict JSON from its first to its last character.
 
     The parser stops after a complete value, so the payload is parsed as the
-    only element of a list: text after it then breaks the list.
+    only element of a list, with a mark after it: text that follows the payload,
+    or closes the list itself, keeps the parser from reaching the mark.  The
+    mark is the payload's own digest, which the payload cannot hold.
     """
-    listed = T.StructType([T.StructField("only", T.ArrayType(schema)), T.StructField(_CORRUPT, T.StringType())])
-    doc = F.from_json(F.concat(F.lit('{"only":['), "payload", F.lit("]}")), listed, _PARSE_OPTIONS)
-    return F.when(doc[_CORRUPT].isNull() & (F.size(doc["only"]) == 1), doc["only"][0])
+    wrapper = T.StructType([T.StructField("only", T.ArrayType(schema)), T.StructField("end", T.StringType()),
+                            T.StructField(_CORRUPT, T.StringType())])
+    end = F.sha2(F.col("payload").cast("binary"), 256)
+    doc = F.from_json(F.concat(F.lit('{"only":['), "payload", F.lit('],"end":"'), end, F.lit('"}')), wrapper, _PARSE_OPTIONS)
+    return F.when(doc[_CORRUPT].isNull() & (F.size(doc["only"]) == 1) & (doc["end"] == end), doc["only"][0])
 
 
 def _with_fields(element: T.StructType, fields: dict[str, str] | None) -> T.StructType:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -46,6 +47,17 @@ def test_only_new_and_edited_posts_are_annotated_again(spark, small_dir, scratch
     assert refresh(fetch) == {number: (sub, chunks, False) for number, (sub, chunks, _) in want.items()}
 
 
+def test_a_version_left_unfinished_is_not_read(spark, small_dir, scratch):
+    training = Tables(spark, small_dir).sentiment_training
+    names = spark.createDataFrame([("Acme", "ORG")], "phrase string, label string")
+    refresh_annotations(scratch, _posts(spark, [(1, "a", "Acme", 2), (2, "a", "Acme", 2)]), names, training)
+    (Path(scratch) / "version=2").mkdir()  # as an interrupted write leaves it
+    out = refresh_annotations(scratch, _posts(spark, [(3, "a", "Acme", 3)]), names, training)
+    assert {row.post_id: row.refreshed for row in out.collect()} == {1: False, 2: False, 3: True}
+    again = refresh_annotations(scratch, _posts(spark, [(3, "a", "Acme", 3)]), names, training)
+    assert {row.post_id for row in again.collect()} == {1, 2, 3}
+
+
 def test_refreshed_table_equals_annotating_everything(spark, small_dir, scratch):
     t = Tables(spark, small_dir)
     versions = post_versions(t.submissions, t.comments)

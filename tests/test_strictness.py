@@ -39,7 +39,8 @@ def test_times_do_not_depend_on_the_machines_zone():
 # Deliberately damaged payloads, made up for the test.
 @pytest.mark.parametrize(("payload", "malformed"), [
     ('{"data": [{"subreddit": "a", "title": "x"}]}', False), ('{"data": []}', False), ('{"error": "none"}', False),
-    ("{'data': []}", True), ('{"data": []} junk', True), ('{"data": [null]}', True), ('{"data": NaN}', True),
+    ("{'data': []}", True), ('{"data": []} junk', True), ('{"data": []}]} junk', True), ('{"data": []}]}', True),
+    ('{"data": []}],"end":""}', True), ('{"data": [null]}', True), ('{"data": NaN}', True),
     ('{"data": [{"subreddit": "a"', True), ('{"data": "oops"}', True), ("", True), (None, True),
 ])
 def test_search_payloads_are_strict_json(spark, payload, malformed):
