@@ -1,4 +1,4 @@
-"""How well entity taggers over word vectors do against names that people marked by hand."""
+"""Training entity taggers, and how well they do against names that people marked by hand."""
 
 from __future__ import annotations
 
@@ -8,9 +8,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forumpulse.functions.lookup import collect_bounded
-from forumpulse.operators.annotate import post_tokens
+from forumpulse.operators.annotate import GazetteerModel, build_gazetteer, entity_mentions, post_tokens
 from forumpulse.operators.linear_tagger import LinearTagger
+from forumpulse.operators.posts import current_posts
+from forumpulse.operators.trained_tagger import find_names, train, write_tagger
 from forumpulse.operators.vectors import VectorModel, tag_with_vector_model
+from forumpulse.session import work_path
 from forumpulse.sources.tables import Tables
 
 LABELS = ["PER", "ORG", "LOC", "MISC"]
@@ -45,20 +48,20 @@ def predicted_spans(samples: DataFrame, word_vectors: DataFrame, model: VectorMo
                 .select(F.col("post_id").alias("sample_id"), "begin", "end", "label"))
 
 
-def evaluate_taggers(samples: DataFrame, word_vectors: DataFrame, taggers: dict[str, VectorModel]) -> DataFrame:
+def score_spans(samples: DataFrame, found: dict[str, DataFrame]) -> DataFrame:
     """Support, predictions, precision and recall of each tagger and label.
 
-    ``samples`` has sample_id, text and the marked ``spans``.  A prediction is
-    right when its offsets and label equal those of a marked span.
+    ``samples`` has sample_id, text and the marked ``spans``, ``found`` the
+    spans that each tagger finds.  A prediction is right when its offsets and
+    label equal those of a marked span.
     """
-    marked = samples.select("sample_id", F.inline("spans")).dropna().select(*SPAN).distinct().withColumn("marked", F.lit(1))
-    found = [predicted_spans(samples, word_vectors, model).select(F.lit(name).alias("tagger"), *SPAN, F.lit(1).alias("found"))
-             for name, model in taggers.items()]
     spark = samples.sparkSession
-    grid = spark.createDataFrame([(name, label) for name in taggers for label in LABELS], "tagger string, label string")
-    if not found:
-        found = [spark.createDataFrame([], "tagger string, sample_id bigint, begin int, end int, label string, found int")]
-    hits = reduce(DataFrame.unionByName, found).join(marked, SPAN, "left")
+    marked = samples.select("sample_id", F.inline("spans")).dropna().select(*SPAN).distinct().withColumn("marked", F.lit(1))
+    rows = [spans.select(F.lit(name).alias("tagger"), *SPAN, F.lit(1).alias("found")) for name, spans in found.items()]
+    grid = spark.createDataFrame([(name, label) for name in found for label in LABELS], "tagger string, label string")
+    if not rows:
+        rows = [spark.createDataFrame([], "tagger string, sample_id bigint, begin int, end int, label string, found int")]
+    hits = reduce(DataFrame.unionByName, rows).join(marked, SPAN, "left")
     counts = hits.groupBy("tagger", "label").agg(F.count("found").alias("predicted"), F.count("marked").alias("correct"))
     support = marked.groupBy("label").agg(F.count("marked").alias("support"))
     rows = grid.join(support, "label", "left").join(counts, ["tagger", "label"], "left").fillna(0)
@@ -67,6 +70,39 @@ def evaluate_taggers(samples: DataFrame, word_vectors: DataFrame, taggers: dict[
                        F.try_divide("correct", "support").alias("recall"))
 
 
+def evaluate_taggers(samples: DataFrame, word_vectors: DataFrame, taggers: dict[str, VectorModel]) -> DataFrame:
+    """``score_spans`` of taggers over word vectors."""
+    return score_spans(samples, {name: predicted_spans(samples, word_vectors, model) for name, model in taggers.items()})
+
+
+def gazetteer_spans(samples: DataFrame, gazetteer: GazetteerModel) -> DataFrame:
+    """(sample_id, begin, end, label) of each name that the gazetteer finds."""
+    posts = samples.select(F.lit("sample").alias("kind"), F.col("sample_id").alias("post_id"), "text")
+    places = post_tokens(posts).select("post_id", "pos", "begin", "end")
+    names = entity_mentions(posts, gazetteer).select("post_id", F.col("start_pos").alias("pos"), "end_pos", "label")
+    begins = names.join(places.drop("end"), ["post_id", "pos"]).select("post_id", F.col("end_pos").alias("pos"), "begin", "label")
+    return begins.join(places.drop("begin"), ["post_id", "pos"]).select(F.col("post_id").alias("sample_id"), "begin", "end", "label")
+
+
+def entity_tagger_train(spark: SparkSession, data_dir: str, model_path: str | None = None,
+                        names_path: str | None = None) -> DataFrame:
+    """Train the tagger on hand-marked texts and compare it with the gazetteer on every fifth, which it hasn't seen.
+
+    The trained tagger is stored in ``model_path``, and the names that it
+    finds in all current posts in ``names_path``.
+    """
+    t = Tables(spark, data_dir)
+    model_path, names_path = model_path or work_path(spark, "tagger"), names_path or work_path(spark, "names")
+    gazetteer, held_out = build_gazetteer(t.gazetteer), F.col("sample_id") % 5 == 0
+    weights = train(t.entity_spans.where(~held_out), gazetteer)
+    write_tagger(spark, weights, model_path)
+    posts = current_posts(t.submissions, t.comments, ["kind", "post_id", "text"])
+    find_names(posts, weights, gazetteer, ["kind", "post_id"]).write.parquet(names_path)
+    samples = t.entity_spans.where(held_out)
+    return score_spans(samples, {"trained": find_names(samples, weights, gazetteer, ["sample_id"]),
+                                 "gazetteer": gazetteer_spans(samples, gazetteer)})
+
+
 def entity_tag_model_eval(spark: SparkSession, data_dir: str, taggers: dict[str, VectorModel] | None = None) -> DataFrame:
     """Precision and recall of the stored taggers, or of any others given, per label."""
     t = Tables(spark, data_dir)
