@@ -30,6 +30,7 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{16,}")
 
 TOKEN = re.compile(r"[A-Za-z0-9+/_-]+|[^\sA-Za-z0-9+/_-]")
+TOKEN_CHARACTER = re.compile(r"[A-Za-z0-9+/_-]")
 OPENING = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z+/_-]*+[0-9][A-Za-z0-9+/_-]*+")
 CONTEXT_CHARS = 48
 KEYWORDS = re.compile(r"(?i)pass|pwd|secret|token|key|auth|bearer|credential|private")
@@ -171,6 +172,20 @@ def _log_sum(values: list[float]) -> float:
     return top + math.log(sum(math.exp(v - top) for v in values))
 
 
+def window_start(text: str, opening: int) -> int:
+    """Where to begin tagging for a token at ``opening``: some words before it, at a space or else between two tokens.
+
+    It lies within twice the context, so texts without spaces are not tagged again and again.
+    """
+    start = max(0, opening - CONTEXT_CHARS)
+    space = text.rfind(" ", max(0, start - CONTEXT_CHARS), start)
+    if space >= 0 or not start:
+        return space + 1
+    while start < opening and TOKEN_CHARACTER.match(text, start - 1):
+        start += 1
+    return start
+
+
 def find_secrets(text: str, weights: dict) -> tuple[list[Span], list[Span]]:
     """(spans of the fixed forms, all spans) by start; the field's spans, of kind ``secret``, never touch a fixed one."""
     fixed = fixed_spans(text)
@@ -183,7 +198,7 @@ def find_secrets(text: str, weights: dict) -> tuple[list[Span], list[Span]]:
         while at < len(openings) and openings[at].start() <= end + 2 * CONTEXT_CHARS:
             end = openings[at].end()
             at += 1
-        begin = text.rfind(" ", 0, max(0, begin - CONTEXT_CHARS)) + 1 if begin > CONTEXT_CHARS else 0
+        begin = window_start(text, begin)
         found = list(TOKEN.finditer(text, begin, min(len(text), end + CONTEXT_CHARS)))
         tokens = [m[0] for m in found]
         path = viterbi([token_features(tokens, i, code) for i in range(len(tokens))], tokens, weights)
