@@ -195,8 +195,9 @@ def match_current(versions: DataFrame, terms: DataFrame, among: Column | None =
     """One row per (current post, matching term), from every fetched version of the posts.
 
     Each version is matched where it is read; only then are the matches kept
-    that belong to their post's current version.  So no text is shuffled.
+    that belong to their post's current version.  So no text is shuffled, and
+    only the ids of matching posts are grouped.
     ``among`` limits the posts by a condition on their current version.
     """
     matches = match_terms(versions if among is None else versions.where(among), terms, kind_col=kind_col)
-    return matches.join(latest_retrieval(versions), ["kind", "post_id", "retrieved_ts"], "left_semi").drop("retrieved_ts")
+    return keep_current(matches, versions).drop("retrieved_ts")

@@ -799,3 +799,10 @@ FROM (SELECT kind, post_id, subreddit, created_ts, unnest(words) AS word, genera
 WHERE word <> ''
 GROUP BY word, kind, post_id, subreddit, created_ts
 """)
+
+STREAM_NEWEST_HITS = with_ctes(CURRENT_POSTS_CTE, SEARCHES_CTE, body=f"""
+SELECT s.search_term, s.subreddit, p.post_id AS comment_id, p.created_ts, p.retrieved_ts
+FROM searches s JOIN posts p ON p.kind = 'C' AND s.kind = 'C' AND p.subreddit = s.subreddit
+WHERE p.text IS NOT NULL AND {fold_core('s.search_term')} <> '' AND contains({fold('p.text')}, {fold('s.search_term')})
+QUALIFY row_number() OVER (PARTITION BY s.search_term, s.subreddit ORDER BY p.created_ts DESC, p.post_id DESC) <= 500
+""")

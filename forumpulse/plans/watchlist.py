@@ -151,7 +151,7 @@ def entity_report_all(spark: SparkSession, data_dir: str, as_of=None) -> DataFra
     version = ["kind", "post_id", "retrieved_ts"]
     annotated = annotate_posts(recent, build_gazetteer(t.gazetteer), fit(t.sentiment_training), keys=version) \
         .select(*version, "subreddit", "tags", "chunks", "sentiment", "confidence").where(F.size("chunks") > 0)
-    annotated = annotated.join(search_ops.latest_retrieval(versions), version, "left_semi").dropDuplicates(["kind", "post_id"])
+    annotated = search_ops.keep_current(annotated, versions).dropDuplicates(["kind", "post_id"])
     return report_all_entities(annotated, ["kind", "subreddit"], run_timestamp()).select(*REPORT_COLUMNS)
 
 

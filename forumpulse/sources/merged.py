@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Collection
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forumpulse.sources.tables import read_or_empty
@@ -37,8 +37,8 @@ def current_rows(spark: SparkSession, path: str, schema: str, buckets: Collectio
 
 
 def merge_batch(batch: DataFrame, path: str, schema: str, key: str, merge: Callable[[DataFrame], DataFrame],
-                step: int | None = None, bucket: str | None = None) -> None:
-    """Merge ``batch`` into the table at ``path``.
+                step: int | None = None, bucket: str | None = None) -> set[int]:
+    """Merge ``batch`` into the table at ``path``; returns the buckets that it touches.
 
     ``merge`` reduces rows to those that the table shall hold, and must give
     the same result for rows that it has reduced before.  Buckets are ranges
@@ -46,16 +46,25 @@ def merge_batch(batch: DataFrame, path: str, schema: str, key: str, merge: Calla
     ``bucket``.  Without ``step`` the merge comes after all earlier ones.
     """
     spark, columns = batch.sparkSession, spark_columns(schema)
-    number = F.expr(bucket or f"coalesce({key} div {BUCKET_IDS}, -1)").cast("long")
     fresh = merge(batch).select(*columns).persist()
-    touched = {row[0] for row in fresh.select(number).distinct().collect()}
+    touched = {row[0] for row in fresh.select(bucket_number(key, bucket)).distinct().collect()}
     if touched:
         if step is None:
             step = max(newest_steps(spark, path).values(), default=-1) + 1
         rows = merge(current_rows(spark, path, schema, touched, before=step).unionByName(fresh)).select(*columns)
-        (rows.withColumn("bucket", number).repartitionByRange("bucket", key)
-             .write.mode("overwrite").partitionBy("bucket").parquet(f"{path}/step={step}"))
+        replace_buckets(rows, path, key, step, bucket)
     fresh.unpersist()
+    return touched
+
+
+def replace_buckets(rows: DataFrame, path: str, key: str, step: int, bucket: str | None = None) -> None:
+    """Make ``rows`` the whole contents of the buckets in which they lie."""
+    (rows.withColumn("bucket", bucket_number(key, bucket)).repartitionByRange("bucket", key)
+         .write.mode("overwrite").partitionBy("bucket").parquet(f"{path}/step={step}"))
+
+
+def bucket_number(key: str, bucket: str | None = None) -> Column:
+    return F.expr(bucket or f"coalesce({key} div {BUCKET_IDS}, -1)").cast("long")
 
 
 def spark_columns(schema: str) -> list[str]:

@@ -29,9 +29,10 @@ from forumpulse.functions.text import fold, fold_core
 from forumpulse.functions.timeframe import minus_seconds
 from forumpulse.operators import posts as post_ops
 from forumpulse.operators import search as search_ops
+from forumpulse.operators.ranking import top_k_per_group
 from forumpulse.plans import entities as entity_plans
 from forumpulse.sources import payloads as payload_src
-from forumpulse.sources.merged import current_rows, merge_batch
+from forumpulse.sources.merged import bucket_number, current_rows, merge_batch, replace_buckets
 from forumpulse.sources.tables import read_or_empty
 
 ON_TIME_SECONDS = 6 * 3600
@@ -154,6 +155,54 @@ def watched_hits(spark: SparkSession, out_path: str) -> DataFrame:
     return current_rows(spark, f"{out_path}/hits", HITS_DDL)
 
 
+# --- newest hits of every search ---------------------------------------------
+
+MATCHES_DDL = "comment_id bigint, subreddit string, created_ts timestamp, retrieved_ts timestamp, terms array<string>"
+NEWEST_DDL = "search_term string, subreddit string, comment_id bigint, created_ts timestamp, retrieved_ts timestamp"
+
+
+def _newest(hits: DataFrame, cap: int, *within: str) -> DataFrame:
+    return top_k_per_group(hits, [*within, "search_term", "subreddit"], [F.desc("created_ts"), F.desc("comment_id")], cap).drop("rank")
+
+
+def keep_newest_hits(spark: SparkSession, source: str, watchlist: DataFrame, out_path: str, cap: int = search_ops.SEARCH_CAP,
+                     base_path: str | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Keep the newest ``cap`` comments of every comment search ready, by their current texts.
+
+    ``<out>/comments`` knows of each comment its current version and the terms
+    that it matches, but not its text.  ``<out>/newest`` holds the newest hits
+    of each search within each range of comment ids.  A batch renews both for
+    the ranges that it touches, so a hit that is edited away makes room for the
+    one behind it, and the newest hits of all ranges hold those of the search.
+    """
+    searches = search_ops.clean_watchlist(watchlist).filter(F.col("kind") == "C")
+    searches = stored(searches.select("search_term", "subreddit", fold(F.trim("search_term")).alias("_fterm"))
+                      .filter(fold_core(F.trim("search_term")) != ""))
+    stream = read_stream(spark, source, schemas.COMMENTS, base_path, max_files_per_trigger)
+    version = ["comment_id", "subreddit", "created_ts", "retrieved_ts"]
+    stream = stream.select(*version, fold(F.col("body")).alias("_ftext"))
+
+    def latest(rows: DataFrame) -> DataFrame:
+        return post_ops.latest_versions(rows, ["comment_id"], ["subreddit", "created_ts", "terms"])
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        term = F.when(F.instr("_ftext", F.col("_fterm")) > 0, F.col("search_term"))
+        matched = batch.join(searches, "subreddit", "left").groupBy(*version).agg(F.collect_set(term).alias("terms"))
+        touched = merge_batch(matched, f"{out_path}/comments", MATCHES_DDL, "comment_id", latest, batch_id)
+        if touched:
+            comments = current_rows(spark, f"{out_path}/comments", MATCHES_DDL, touched, before=batch_id + 1)
+            # Comments without a term count as a search of their own, so that a range which loses its last hit is written too.
+            hits = comments.select(F.explode_outer("terms").alias("search_term"), *version).withColumn("range", bucket_number("comment_id"))
+            replace_buckets(_newest(hits, cap, "range").drop("range"), f"{out_path}/newest", "comment_id", batch_id)
+
+    return run_batches(stream, handle, f"{out_path}/_checkpoint")
+
+
+def newest_hits(spark: SparkSession, out_path: str, cap: int = search_ops.SEARCH_CAP) -> DataFrame:
+    """The newest ``cap`` hits of each search as of the last batch."""
+    return _newest(current_rows(spark, f"{out_path}/newest", NEWEST_DDL).where(F.col("search_term").isNotNull()), cap)
+
+
 # --- running term counts and alerts ----------------------------------------
 
 MENTIONS_DDL = "search_term string, subreddit string, comment_id bigint"

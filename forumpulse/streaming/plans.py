@@ -52,6 +52,14 @@ def stream_watchlist_hits(spark: SparkSession, data_dir: str, out_path: str | No
     return jobs.watched_hits(spark, out_path)
 
 
+def stream_newest_hits(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """The newest 500 comments of every search, kept ready while comments arrive, are edited or deleted."""
+    out_path = out_path or work_path(spark, "stream_newest_hits")
+    source, base = _source(data_dir, "comments")
+    jobs.keep_newest_hits(spark, source, Tables(spark, data_dir).watchlist, out_path, base_path=base)
+    return jobs.newest_hits(spark, out_path)
+
+
 def stream_term_counts(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Running mention counts of each watchlist term per subreddit."""
     out_path = out_path or work_path(spark, "stream_term_counts")

@@ -68,6 +68,26 @@ def test_hits_and_counts_resume_without_repeats(spark, scratch):
     assert counts == [("acme", "s", 2), ("acme", "t", 1)]
 
 
+def test_newest_hits_follow_edits_whatever_the_batches(spark, scratch):
+    far = 3_000_000  # in another range of ids
+    rows = [(i, 1, None, "s", "u", "acme", 1, T0 + i * H, T0 + 50 * H) for i in (1, 2, 3, 4)]
+    rows += [(4, 1, None, "s", "u", "[deleted]", 1, T0 + 4 * H, T0 + 60 * H), (3, 1, None, "s", "u", "old acme", 1, T0 + 3 * H, T0 + 40 * H),
+             (far, 1, None, "s", "u", "Acme!", 1, T0 + 9 * H, T0 + 50 * H), (far, 1, None, "s", "u", None, 1, T0 + 9 * H, T0 + 60 * H),
+             (5, 1, None, "s", "u", "nothing", 1, T0, T0 + 50 * H), (5, 1, None, "s", "u", "acme now", 1, T0, T0 + 60 * H),
+             (6, 1, None, "elsewhere", "u", "acme", 1, T0 + 9 * H, T0 + 50 * H), (7, 11, None, "t", "u", "ACME!", 1, T0, T0 + 7 * H)]
+
+    def hits(cap, batches):
+        land, out = f"{scratch}/land{cap}{len(batches)}", f"{scratch}/out{cap}{len(batches)}"
+        for number, batch in enumerate(batches):  # each batch is a run of its own, resumed from the checkpoint
+            _land(spark, land, batch, 2, prefix=f"run{number}")
+            jobs.keep_newest_hits(spark, f"{land}/*", _watchlist(spark), out, cap, base_path=land, max_files_per_trigger=1)
+        return sorted((r.search_term, r.comment_id, r.retrieved_ts) for r in jobs.newest_hits(spark, out, cap).collect())
+
+    want = [("Acme", 2, T0 + 50 * H), ("Acme", 3, T0 + 50 * H), ("acme", 7, T0 + 7 * H)]
+    assert hits(2, [rows]) == hits(2, [rows[:4], rows[4:7], rows[7:]]) == hits(2, [rows[::-1][:5], rows[::-1][5:]]) == want
+    assert [row[1] for row in hits(9, [rows])] == [1, 2, 3, 5, 7]
+
+
 def test_alerts_ignore_late_rows_and_fire_once(spark, scratch):
     rows = [(100 + i, 1, None, "s", f"u{i}", "acme", 1, T0, T0 + H) for i in range(3)]
     rows += [(200, 1, None, "s", "late", "acme", 1, T0, T0 + 7 * H)]
