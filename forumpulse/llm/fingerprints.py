@@ -24,7 +24,7 @@ WORD = r"[^ \t\n\x0B\f\r]{1,32}"
 def _sketch(words: Column, width: int, size: int) -> Column:
     """The ``size`` smallest shingle hashes of an array of words; fewer words than ``width`` are one shingle."""
     starts = F.sequence(F.lit(1), F.greatest(F.size(words) - (width - 1), F.lit(1)))
-    hashes = F.transform(starts, lambda start: F.xxhash64(F.slice(words, start, width)))
+    hashes = F.transform(starts, lambda start: F.xxhash64(*(F.get(words, start + i) for i in range(-1, width - 1))))
     smallest = F.slice(F.sort_array(F.array_distinct(hashes)), 1, size)
     return F.when(F.size(words) > 0, smallest).otherwise(F.array().cast("array<bigint>"))
 
