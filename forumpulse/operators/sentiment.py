@@ -15,6 +15,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
+from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -119,14 +120,44 @@ def post_sentiment(posts: DataFrame, model: SentimentModel) -> DataFrame:
     return with_sentiment(feats, model).select("kind", "post_id", F.col("_score").alias("score"), "sentiment", "confidence")
 
 
-def evaluate(training: DataFrame, k: int = DEFAULT_K, folds: int = 5) -> DataFrame:
-    """Held-out precision and recall per label: rows with sample_id % folds == 0 are the test set."""
+def held_out(training: DataFrame, k: int = DEFAULT_K, folds: int = 5) -> tuple[SentimentModel, DataFrame]:
+    """A model that hasn't seen the rows with sample_id % folds == 0, and (label, score, predicted) of these rows."""
     rows = training_rows(training)
     is_test = (F.col("sample_id") % folds) == 0
     train = rows.filter(~is_test)
     model = fit(train.select("sample_id", "text", F.col("label").alias("sentiment")), k)
     test = rows.filter(is_test).withColumn("_feat", features(tokens(F.col("text"))))
-    scored = with_sentiment(test, model).select("label", F.col("sentiment").alias("predicted"))
+    return model, with_sentiment(test, model).select("label", F.col("_score").alias("score"), F.col("sentiment").alias("predicted"))
+
+
+def calibrate(scored: DataFrame) -> list[tuple[float, float]]:
+    """(absolute score, share of right labels from there on): the best fit that never falls, by isotonic regression.
+
+    ``scored`` is as from ``held_out``; rows labelled na don't count.  The
+    steps are few: one or two per level of the fitted function.
+    """
+    size = F.abs("score").alias("size")
+    right = (F.col("label") == F.col("predicted")).cast("double")
+    levels = scored.where("predicted <> 'na'").groupBy(size).agg(F.avg(right).alias("right"), F.count("*").cast("double").alias("weight"))
+    if levels.isEmpty():
+        return []
+    fitted = IsotonicRegression(featuresCol="size", labelCol="right", weightCol="weight").fit(levels)
+    return list(zip(fitted.boundaries.toArray().tolist(), fitted.predictions.toArray().tolist()))
+
+
+def calibrated(score: Column, sentiment: Column, steps: list[tuple[float, float]]) -> Column:
+    """How likely a post's label is right: the last step not above its score, or the first; 0.5 for na."""
+    if not steps:
+        return F.when(sentiment == "na", 0.5)
+    table = F.array(*(F.struct(F.lit(size).alias("size"), F.lit(share).alias("share")) for size, share in steps))
+    reached = F.filter(table, lambda step: step["size"] <= F.abs(score))
+    share = F.coalesce(F.array_max(F.transform(reached, lambda step: step["share"])), F.lit(steps[0][1]))
+    return F.when(sentiment == "na", 0.5).otherwise(share)
+
+
+def evaluate(training: DataFrame, k: int = DEFAULT_K, folds: int = 5) -> DataFrame:
+    """Held-out precision and recall per label: rows with sample_id % folds == 0 are the test set."""
+    scored = held_out(training, k, folds)[1].drop("score")
     labels = scored.sparkSession.createDataFrame([("positive",), ("negative",)], "label string")
     support = scored.groupBy("label").agg(F.count(F.lit(1)).alias("support"))
     predicted = scored.groupBy(F.col("predicted").alias("label")).agg(F.count(F.lit(1)).alias("predicted"))

@@ -141,6 +141,16 @@ def sentiment_model_eval(spark: SparkSession, data_dir: str, k: int = sentiment_
     return sentiment_ops.evaluate(Tables(spark, data_dir).sentiment_training, k)
 
 
+def calibrated_sentiment(spark: SparkSession, data_dir: str, k: int = sentiment_ops.DEFAULT_K) -> DataFrame:
+    """Each post's sentiment with the share of held-out labels that proved right at its confidence."""
+    t = Tables(spark, data_dir)
+    model, scored = sentiment_ops.held_out(t.sentiment_training, k)
+    steps = sentiment_ops.calibrate(scored)
+    posts = sentiment_ops.post_sentiment(_current(t, ["kind", "post_id", "text"]), model)
+    return posts.select("kind", "post_id", "sentiment", "confidence",
+                        sentiment_ops.calibrated(F.col("score"), F.col("sentiment"), steps).alias("calibrated"))
+
+
 def post_annotations(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Tags, chunks, sentiment and confidence of every current post, written as a table."""
     t = Tables(spark, data_dir)

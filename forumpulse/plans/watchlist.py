@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from forumpulse.operators import search as search_ops
 from forumpulse.operators.annotate import build_gazetteer
 from forumpulse.operators.posts import post_versions
+from forumpulse.operators.ranges import sentiment_ranges
 from forumpulse.operators.report import (annotate_posts, finished_annotation_units, load_stamp,
-                                         report_all_entities, run_timestamp, sentiment_aggregate,
+                                         report_all_entities, report_rows, run_timestamp, sentiment_aggregate,
                                          sentiment_report)
 from forumpulse.operators.search import SEARCH_CAP, SEARCH_KEYS, clean_watchlist
 from forumpulse.operators.sentiment import fit
@@ -87,6 +88,21 @@ def _report_inputs(spark: SparkSession, data_dir: str, lists_path: str | None):
     return t, searches
 
 
+def _annotated_hits(t: Tables, searches: DataFrame, as_of, cap: int | None) -> tuple[DataFrame, DataFrame]:
+    """The searches' hits with their texts, and the same annotated."""
+    hits = search_ops.watchlist_hits(searches, _versions(t), as_of, "24h", cap, extra_columns=("text",))
+    checkpoint_root(t.spark)
+    hits = hits.checkpoint()
+    return hits, annotate_posts(hits, build_gazetteer(t.gazetteer), fit(t.sentiment_training))
+
+
+def report_ranges(spark: SparkSession, data_dir: str, as_of=None, cap: int | None = SEARCH_CAP) -> DataFrame:
+    """The averages of the watchlist report, each with the range in which chance alone may put it (95 %)."""
+    t = Tables(spark, data_dir)
+    _, annotated = _annotated_hits(t, clean_watchlist(t.watchlist), as_of, cap)
+    return sentiment_ranges(report_rows(annotated), ["kind", "subreddit", "named_entities", "entity_type"])
+
+
 def build_watchlist_report(spark: SparkSession, data_dir: str, as_of=None, cap: int | None = SEARCH_CAP,
                            lists_path: str | None = None, load_ts: dt.datetime | None = None,
                            among: Column | None = None):
@@ -94,10 +110,7 @@ def build_watchlist_report(spark: SparkSession, data_dir: str, as_of=None, cap:
     t, searches = _report_inputs(spark, data_dir, lists_path)
     if among is not None:
         searches = searches.where(among)
-    hits = search_ops.watchlist_hits(searches, _versions(t), as_of, "24h", cap, extra_columns=("text",))
-    checkpoint_root(spark)
-    hits = hits.checkpoint()
-    annotated = annotate_posts(hits, build_gazetteer(t.gazetteer), fit(t.sentiment_training))
+    hits, annotated = _annotated_hits(t, searches, as_of, cap)
     report = sentiment_report(annotated, ["kind", "subreddit"], load_ts or run_timestamp())
     misses = search_ops.watchlist_misses(searches, hits)
     return report.select(*REPORT_COLUMNS), misses
