@@ -14,15 +14,18 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forumpulse.functions.joins import stored
+from forumpulse.functions.text import fold_core
 from forumpulse.operators import search as search_ops
 from forumpulse.operators.annotate import build_gazetteer
-from forumpulse.operators.posts import post_versions
+from forumpulse.operators.posts import current_posts, post_versions
 from forumpulse.operators.ranges import sentiment_ranges
 from forumpulse.operators.report import (annotate_posts, finished_annotation_units, load_stamp,
                                          report_all_entities, report_rows, run_timestamp, sentiment_aggregate,
                                          sentiment_report)
 from forumpulse.operators.search import SEARCH_CAP, SEARCH_KEYS, clean_watchlist
 from forumpulse.operators.sentiment import fit
+from forumpulse.operators.spelling import nearest_names
 from forumpulse.plans.resume import open_buckets, read_run, run_report_buckets, search_bucket
 from forumpulse.session import checkpoint_root, work_path
 from forumpulse.sources import search_index
@@ -61,6 +64,29 @@ def watchlist_misses(spark: SparkSession, data_dir: str, as_of=None) -> DataFram
     return search_ops.watchlist_misses(searches, matches)
 
 
+def watchlist_repairs(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """For searches that find nothing, the community or the name that was probably meant.
+
+    A community is only proposed if that of the search has no posts of its
+    kind, and a name if the gazetteer doesn't hold the search's term.
+    """
+    t = Tables(spark, data_dir)
+    misses = stored(watchlist_misses(spark, data_dir, as_of)
+                    .withColumns({"_sub": F.lower("subreddit"), "_term": fold_core(F.trim("search_term"))}))
+    communities = current_posts(t.submissions, t.comments, ["kind", "post_id", "subreddit"]).select(
+        "kind", F.col("subreddit").alias("name"), F.lower("subreddit").alias("text")).distinct()
+    communities = stored(communities)
+    missing = misses.join(communities.select("kind", F.col("name").alias("subreddit")), ["kind", "subreddit"], "left_anti")
+    subs = nearest_names(missing.withColumn("text", F.col("_sub")), communities, ["kind"])
+    phrases = t.gazetteer.select(F.trim("phrase").alias("name"), fold_core(F.trim("phrase")).alias("text"))
+    names = nearest_names(misses.withColumn("text", F.col("_term")), phrases, []).where("edits > 0")
+    found = (misses.join(names.select(F.col("text").alias("_term"), F.col("name").alias("suggested_term")), "_term", "left")
+             .join(missing.join(subs.select("kind", F.col("text").alias("_sub"), F.col("name").alias("suggested_subreddit")), ["kind", "_sub"])
+                   .select(*SEARCH_KEYS, "suggested_subreddit"), SEARCH_KEYS, "left"))
+    return found.where("suggested_term IS NOT NULL OR suggested_subreddit IS NOT NULL").select(
+        *SEARCH_KEYS, "suggested_term", "suggested_subreddit")
+
+
 def search_coverage(spark: SparkSession, data_dir: str, as_of=None, cap: int = SEARCH_CAP) -> DataFrame:
     """Per search: matches before the cap, kept, capped and the kept time range."""
     t = Tables(spark, data_dir)
