@@ -1,11 +1,11 @@
 """SentencePiece segmentation with merge dropout, and its exact inverse.
 
 A text is cut into words, and each word is merged from characters to pieces by
-an agenda of candidate merges, best score first.  Every candidate of every word
-of a document is skipped or not by a draw of its own, so a word that comes twice
-can have other pieces each time.  The draws follow from the seed and the
-document's key: one seed always gives the same pieces, other seeds and documents
-give others, and all of them decode to the same text.
+an agenda of candidate merges, best score first.  Whether a candidate is skipped
+is decided by a hash of the seed, the document, the word's place in it and the
+candidate's number in the agenda, so every decision can be made again from its
+key alone.  A word that comes twice can have other pieces each time, and all
+segmentations decode to the same text.
 """
 
 from __future__ import annotations
@@ -13,9 +13,11 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
-from math import inf, log
-from random import Random
+from itertools import chain, count
+from math import inf
 
+import numpy as np
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -28,13 +30,27 @@ CACHED_WORDS = 500_000
 CACHED_LENGTH = 64
 
 
+# Odd multipliers that spread the parts of a key over 64 bits, and those of the mixing steps after them.
+PLACE_FACTOR, NUMBER_FACTOR = 0x9E3779B97F4A7C15, 0xD1B54A32D192ED03
+MIX_FACTORS = 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
+ALL_BITS = 2 ** 64 - 1
+
+
+def keyed_hash(document: int, place: np.ndarray, number: np.ndarray) -> np.ndarray:
+    """64 even bits for each candidate merge: its document's hash, the word's place and the candidate's number."""
+    bits = place.astype(np.uint64) * np.uint64(PLACE_FACTOR) + number.astype(np.uint64) * np.uint64(NUMBER_FACTOR) + np.uint64(document)
+    for shift, factor in zip((30, 27), MIX_FACTORS):
+        bits ^= bits >> np.uint64(shift)
+        bits *= np.uint64(factor)
+    return bits ^ (bits >> np.uint64(31))
+
+
 class DropoutEncoder:
     """Pieces of texts under a piece model, each merge skipped with probability ``dropout``.
 
     A word's pieces depend only on which of its candidate merges are skipped, so
-    they are remembered by word and skipped candidates.  Instead of a draw for
-    each candidate, one draw gives the number of candidates up to the next
-    skipped one, which has the same distribution.
+    they are remembered by word and skipped candidates.  The hashes of a whole
+    text are worked out at once.
     """
 
     def __init__(self, model_file: str, seed: int = 0, dropout: float = 0.1):
@@ -52,60 +68,76 @@ class DropoutEncoder:
                 self._pieces[piece.replace(SPACE, " ")] = -model.get_score(number), number
                 self.bytes[number] = piece.replace(SPACE, " ").encode()
         self._costs = {piece: cost for piece, (cost, _) in self._pieces.items()}
-        self._seed, self._dropout = seed, dropout
-        self._known: dict[str | tuple[str, tuple[float, ...]], tuple[int, tuple[int, ...]]] = {}
+        self._seed, self._limit = seed, min(max(int(dropout * 2 ** 64), 0), ALL_BITS)
+        self._known: dict[tuple[str, tuple[int, ...]], tuple[int, tuple[int, ...]]] = {}
 
     def encode(self, text: str, key: str = "") -> list[int]:
         """Piece numbers of a text, which gets a space in front as the model expects."""
-        known, out, gaps = self._known, [], self._gaps(Random(f"{self._seed} {key}"))
-        gap = next(gaps)  # candidates before the next skipped one
-        for word in WORD.findall(" " + text) if text else ():
+        words = WORD.findall(" " + text) if text else []
+        document = xxhash.xxh3_64_intdigest(f"{self._seed} {key}")
+        found = [self._merged(word, ()) if len(word) <= CACHED_LENGTH else (0, ()) for word in words]
+        pieces, sizes = [own for _, own in found], np.array([size for size, _ in found], dtype=np.int64)
+        places = np.repeat(np.arange(len(words)), sizes)
+        numbers = np.arange(len(places)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        skipped = np.flatnonzero(keyed_hash(document, places, numbers) < np.uint64(self._limit))
+        by_word: dict[int, tuple[int, ...]] = {}
+        for place, number in zip(places[skipped].tolist(), numbers[skipped].tolist()):
+            by_word[place] = (*by_word.get(place, ()), number)
+        for place, own in by_word.items():
+            pieces[place] = self._with_skipped(words[place], own, found[place][0], document, place)
+        for place, word in enumerate(words):
             if len(word) > CACHED_LENGTH:
-                out += self._merge_long(word, gaps)
-                continue
-            found, skipped = known.get(word), ()
-            while found and gap < found[0]:
-                skipped += (gap,)
-                gap += 1 + next(gaps)
-                found = known.get((word, skipped))
-            if not found:
-                found, skipped, gap = self._merge(word, skipped, gap, gaps)
-                if len(known) >= CACHED_WORDS:
-                    known.clear()
-                known[(word, skipped) if skipped else word] = found
-            gap -= found[0]
-            out += found[1]
-        return out
+                pieces[place] = self._merge_long(word, self._decisions(document, place))
+        return list(chain.from_iterable(pieces))
+
+    def _with_skipped(self, word: str, skipped: tuple[int, ...], decided: int, document: int, place: int) -> tuple[int, ...]:
+        """The pieces of a word without the candidates ``skipped``, which are all those below ``decided``.
 
-    def _gaps(self, draw: Random) -> Iterator[float]:
-        """How many candidates are merged before each skipped one."""
-        if self._dropout <= 0 or self._dropout >= 1:
-            while True:
-                yield inf if self._dropout <= 0 else 0
-        scale, chance = 1 / log(1 - self._dropout), draw.random
+        Skipping one can bring up further candidates, which are then decided too.
+        """
         while True:
-            yield int(log(1 - chance()) * scale)
+            size, pieces = self._merged(word, skipped)
+            if size <= decided:
+                return pieces
+            more = tuple(number for number in range(decided, size) if self._skips(document, place, number))
+            if not more:
+                return pieces
+            skipped, decided = skipped + more, size
+
+    def _skips(self, document: int, place: int, number: int) -> bool:
+        """``keyed_hash`` of one candidate against the limit, in plain whole numbers."""
+        bits = place * PLACE_FACTOR + number * NUMBER_FACTOR + document & ALL_BITS
+        bits = (bits ^ bits >> 30) * MIX_FACTORS[0] & ALL_BITS
+        bits = (bits ^ bits >> 27) * MIX_FACTORS[1] & ALL_BITS
+        return bits ^ bits >> 31 < self._limit
+
+    def _decisions(self, document: int, place: int) -> Iterator[bool]:
+        """Whether each candidate of a word is skipped, without end."""
+        for start in count(0, 4096):
+            numbers = np.arange(start, start + 4096)
+            yield from (keyed_hash(document, np.full(len(numbers), place), numbers) < np.uint64(self._limit)).tolist()
 
     def decode(self, pieces: list[int]) -> str:
         table = self.bytes
         return b"".join([table[p] for p in pieces]).decode("utf-8", "surrogatepass")[1:]
 
-    def _merge(self, word: str, skipped: tuple[float, ...], gap: float,
-               gaps: Iterator[float]) -> tuple[tuple[int, tuple[int, ...]], tuple[float, ...], float]:
-        """((number of candidates, pieces), skipped candidates, next one to skip) of a word.
-
-        The candidates ``skipped`` and ``gap`` are skipped, and those drawn from there on.
-        For short words a scan for the best candidate is faster than a heap.
-        """
-        cost, parts, count = self._costs.get, list(word), 0
+    def _merged(self, word: str, skipped: tuple[int, ...]) -> tuple[int, tuple[int, ...]]:
+        """(number of candidates, pieces) of a word if the candidates ``skipped`` are."""
+        known = self._known.get((word, skipped))
+        if known is None:
+            if len(self._known) >= CACHED_WORDS:
+                self._known.clear()
+            known = self._known[word, skipped] = self._merge(word, skipped)
+        return known
+
+    def _merge(self, word: str, skipped: tuple[int, ...]) -> tuple[int, tuple[int, ...]]:
+        """For short words a scan for the best candidate is faster than a heap."""
+        cost, parts, number = self._costs.get, list(word), 0
         costs = [cost(a + b, inf) for a, b in zip(word, word[1:])] + [inf]
         while (best := min(costs)) < inf:
             left = costs.index(best)
-            count += 1
-            if count > gap:
-                skipped += (gap,)
-                gap += 1 + next(gaps)
-            if count - 1 in skipped:
+            number += 1
+            if number - 1 in skipped:
                 costs[left] = inf
                 continue
             part = parts[left] = parts[left] + parts.pop(left + 1)
@@ -114,14 +146,13 @@ class DropoutEncoder:
                 costs[left] = cost(part + parts[left + 1], inf)
             if left:
                 costs[left - 1] = cost(parts[left - 1] + part, inf)
-        return (count, tuple(self._numbers(parts))), skipped, gap
+        return number, tuple(self._numbers(parts))
 
-    def _merge_long(self, word: str, gaps: Iterator[float]) -> list[int]:
-        """The pieces of a word of any length; after each gap of candidates one is skipped."""
+    def _merge_long(self, word: str, skips: Iterator[bool]) -> list[int]:
+        """The pieces of a word of any length."""
         table, size = self._pieces, len(word)
         parts: list[str | None] = list(word)
         after, before = list(range(1, size + 1)), list(range(-1, size - 1))
-        count, skip = 0, next(gaps)
         agenda = []
         for left in range(size - 1):
             if found := table.get(word[left:left + 2]):
@@ -133,9 +164,7 @@ class DropoutEncoder:
             right = after[left]
             if part is None or right >= size or len(part) + len(parts[right]) != length:
                 continue  # one side has been merged since
-            count += 1
-            if count > skip:
-                skip = count + next(gaps)
+            if next(skips):
                 continue
             part = parts[left] = part + parts[right]
             parts[right] = None
