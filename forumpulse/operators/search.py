@@ -15,10 +15,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forumpulse.functions.barrier import settle
+from forumpulse.functions.joins import stored
 from forumpulse.functions.lookup import fits_broadcast
 from forumpulse.functions.text import fold, fold_core
 from forumpulse.functions.timeframe import lookback_start, utc
-from forumpulse.session import checkpoint_root
 
 DEFAULT_AS_OF = dt.datetime(2026, 3, 15, 0, 0, 0)
 SEARCH_CAP = 500
@@ -56,13 +56,12 @@ def keep_current(rows: DataFrame, versions: DataFrame) -> DataFrame:
     """The rows (each one version of a post) that are their post's current version.
 
     ``rows`` are few (already filtered by window, subreddit or phrase); they
-    are checkpointed, and their ids — broadcast when the count check allows —
+    are stored, and their ids — broadcast when the count check allows —
     restrict the scan of all versions before the latest retrieval time per
     post is aggregated, so only the candidates' versions are shuffled.
     Exact copies of a version are kept once.
     """
-    checkpoint_root(rows.sparkSession)
-    rows = rows.checkpoint()
+    rows = stored(rows)
     ids = rows.select("kind", "post_id").distinct()
     if fits_broadcast(ids, MAX_CANDIDATE_IDS):
         ids = F.broadcast(ids)
