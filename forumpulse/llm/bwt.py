@@ -12,7 +12,12 @@ from __future__ import annotations
 
 import numpy as np
 
-PACKED = 1 << 21
+PACKED = 1 << 21  # from this size on, two ranks and a place don't fit one 64-bit number
+
+
+def _places(size: int) -> type:
+    """The integer type for places in a text of ``size`` bytes; narrow ones halve the memory to move."""
+    return np.int32 if size < np.iinfo(np.int32).max else np.int64
 
 
 def _ranks(order: np.ndarray, changes: np.ndarray) -> np.ndarray:
@@ -28,17 +33,18 @@ def suffix_order(text: np.ndarray, depth: int) -> np.ndarray:
     keys = np.zeros(size, np.uint64)
     for place in range(8):
         keys = (keys << np.uint64(8)) | ring[place:place + size]
-    order = np.argsort(keys, kind="stable")
+    order = np.argsort(keys)
     ordered = keys[order]
     ranks, known = _ranks(order, np.r_[False, ordered[1:] != ordered[:-1]]), 8
     while known < depth:
         step = min(known, depth - known)
-        pairs = ranks * size + np.roll(ranks, -(step % size))
+        following = np.roll(ranks, -(step % size))
         if size <= PACKED:
-            packed = np.sort((ranks << 42) | (np.roll(ranks, -(step % size)) << 21) | np.arange(size))
+            packed = np.sort((ranks << 42) | (following << 21) | np.arange(size))
             order, ordered = packed & (PACKED - 1), packed >> 21
         else:
-            order = np.argsort(pairs, kind="stable")
+            pairs = ranks * size + following
+            order = np.argsort(pairs)
             ordered = pairs[order]
         ranks, known = _ranks(order, np.r_[False, ordered[1:] != ordered[:-1]]), known + step
     return order
@@ -46,30 +52,32 @@ def suffix_order(text: np.ndarray, depth: int) -> np.ndarray:
 
 def shared_prefixes(text: np.ndarray, order: np.ndarray, least: int) -> np.ndarray:
     """Common prefix of each suffix with the one before it in ``order``; -1 where it has ``least`` bytes or more."""
-    size = len(text)
+    size, whole = len(text), _places(len(text))
     transform = text[order - 1]
-    by_char = np.argsort(transform, kind="stable")  # rows in the order of their extended suffixes
-    extended = np.empty(size, np.int64)
-    extended[by_char] = np.arange(size)
-    same = transform[by_char][1:] == transform[by_char][:-1]
-    following, previous = np.full(size, size, np.int64), np.full(size, -1, np.int64)
+    by_char = np.argsort(transform, kind="stable").astype(whole)  # rows in the order of their extended suffixes
+    extended = np.empty(size, whole)
+    extended[by_char] = np.arange(size, dtype=whole)
+    same = np.diff(transform[by_char]) == 0
+    following, previous = np.full(size, size, whole), np.full(size, -1, whole)
     following[by_char[:-1][same]] = by_char[1:][same]
     previous[by_char[1:][same]] = by_char[:-1][same]
 
-    shared = np.full(size + 1, -1, np.int64)
+    shared = np.full(size + 1, -1, whole)
     shared[0] = shared[size] = 0
-    starts, ends = np.array([0]), np.array([size])
+    starts, ends = np.array([0], whole), np.array([size], whole)
     for level in range(least):
         sizes = ends - starts
-        rows = np.arange(sizes.sum()) + np.repeat(starts - np.r_[0, np.cumsum(sizes)[:-1]], sizes)
+        before = (np.cumsum(sizes) - sizes).astype(whole)
+        rows = np.repeat(starts - before, sizes)
+        rows += np.arange(len(rows), dtype=whole)
         first = rows[previous[rows] < np.repeat(starts, sizes)]
         last = rows[following[rows] >= np.repeat(ends, sizes)]
         # the extended intervals are disjoint, so their sorted starts and ends belong together
         starts, ends = np.sort(extended[first]), np.sort(extended[last]) + 1
         new = shared[ends] < 0
+        shared[ends[new]] = level
         if level == 0:
             new |= ends == size
-        shared[ends[shared[ends] < 0]] = level
         starts, ends = starts[new], ends[new]
         if not len(starts):
             break

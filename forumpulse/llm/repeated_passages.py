@@ -37,7 +37,7 @@ LENGTH = 50
 ANCHOR = 26
 BLOCK_BYTES = 2 << 20
 PART_BYTES = 4 << 20
-GROUP_BYTES = 2 << 20
+GROUP_BYTES = 1 << 20  # groups end somewhat above it, and sort fastest below 2 MB
 COMMON = 1 << 15  # occurrences from which an anchor's strings are dealt by window
 NO_ID = np.iinfo(np.int64).max
 MIXER = np.uint64(0xD6E8FEB86659FD93)
