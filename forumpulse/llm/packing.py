@@ -11,7 +11,8 @@ from __future__ import annotations
 import base64
 import os
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import chain, combinations
 
 import numpy as np
 import pyarrow as pa
@@ -109,7 +110,16 @@ def empty_sequences(sequences: list[list[int]], lengths: list[int], size: int) -
         owner[members] = number
     sizes, fills = np.array(lengths), np.array(fill)
 
-    def exchange(source: int, out: list[int], target: int, back: int | None) -> None:
+    def accepted(room: np.ndarray) -> np.ndarray:
+        """For each length, whether some sequence has room for it, at once or in place of a shorter piece."""
+        free = room[owner]
+        open_ones = free > 0
+        least, most = sizes[open_ones] + 1, (sizes + free)[open_ones] + 1
+        takes = np.cumsum(np.bincount(least, minlength=size + 2) - np.bincount(most, minlength=size + 2)) > 0
+        takes[:room.max() + 1] = True
+        return takes
+
+    def exchange(source: int, out: Iterable[int], target: int, back: int | None) -> None:
         for piece in out:
             sequences[source].remove(piece)
             sequences[target].append(piece)
@@ -131,11 +141,15 @@ def empty_sequences(sequences: list[list[int]], lengths: list[int], size: int) -
         while fills[source]:
             room = np.where((fills >= fills[source]) & (fills > 0), size - fills, -1)
             room[source] = -1
+            takes = accepted(room)
             members = sorted(sequences[source], key=lambda i: -lengths[i])
-            groups = [[i] for i in members] + [[a, b] for n, a in enumerate(members[:40]) for b in members[n + 1:40]]
+            # a third piece of one length adds no new sum, which leaves few pairs however short the pieces are
+            distinct = [i for n, i in enumerate(members) if n < 2 or lengths[members[n - 2]] != lengths[i]]
             step = None
-            for out in groups:
+            for out in chain(([i] for i in distinct), combinations(distinct, 2)):
                 length = sum(lengths[i] for i in out)
+                if not takes[length]:
+                    continue
                 fits = np.flatnonzero(room >= length)
                 if len(fits):
                     step = out, int(fits[np.argmin(room[fits])]), None
