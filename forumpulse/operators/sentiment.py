@@ -43,17 +43,19 @@ def feature_table(rows: DataFrame, n_pos: int, n_neg: int) -> DataFrame:
                    .agg(F.count_if(F.col("label") == "positive").alias("df_pos"),
                         F.count_if(F.col("label") == "negative").alias("df_neg"))
                    .filter(F.col("df_pos") + F.col("df_neg") >= 2))
-    npos, nneg = F.lit(n_pos).cast("double"), F.lit(n_neg).cast("double")
-    n = npos + nneg
-    dp, dn = F.col("df_pos").cast("double"), F.col("df_neg").cast("double")
-    present = dp + dn
+    weighed = with_weights(counts.withColumns({"n_pos": F.lit(n_pos).cast("bigint"), "n_neg": F.lit(n_neg).cast("bigint")}))
+    return weighed.select("feature", "mi", "df_pos", "df_neg", "n_pos", "n_neg", "weight")
+
+
+def with_weights(counts: DataFrame) -> DataFrame:
+    """Add ``mi`` (mutual information with the label) and ``weight`` (log odds) to rows with df_pos, df_neg, n_pos and n_neg."""
+    dp, dn, npos, nneg = (F.col(c).cast("double") for c in ("df_pos", "df_neg", "n_pos", "n_neg"))
+    n, present = npos + nneg, dp + dn
     absent = n - present
     mi = (_xlogx_term(dp, present, npos, n) + _xlogx_term(dn, present, nneg, n)
           + _xlogx_term(npos - dp, absent, npos, n) + _xlogx_term(nneg - dn, absent, nneg, n))
     weight = F.log((dp + 1) / (npos + 2)) - F.log((dn + 1) / (nneg + 2))
-    return counts.select("feature", F.round(mi, 9).alias("mi"), "df_pos", "df_neg",
-                         F.lit(n_pos).cast("bigint").alias("n_pos"), F.lit(n_neg).cast("bigint").alias("n_neg"),
-                         weight.alias("weight"))
+    return counts.withColumns({"mi": F.round(mi, 9), "weight": weight})
 
 
 def label_counts(rows: DataFrame) -> tuple[int, int]:
@@ -157,7 +159,11 @@ def calibrated(score: Column, sentiment: Column, steps: list[tuple[float, float]
 
 def evaluate(training: DataFrame, k: int = DEFAULT_K, folds: int = 5) -> DataFrame:
     """Held-out precision and recall per label: rows with sample_id % folds == 0 are the test set."""
-    scored = held_out(training, k, folds)[1].drop("score")
+    return label_quality(held_out(training, k, folds)[1])
+
+
+def label_quality(scored: DataFrame) -> DataFrame:
+    """Support, predicted, correct, precision and recall of both labels, from rows of (label, predicted)."""
     labels = scored.sparkSession.createDataFrame([("positive",), ("negative",)], "label string")
     support = scored.groupBy("label").agg(F.count(F.lit(1)).alias("support"))
     predicted = scored.groupBy(F.col("predicted").alias("label")).agg(F.count(F.lit(1)).alias("predicted"))

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from forumpulse.functions.timeframe import minus_seconds, time_frame_seconds_col
+from forumpulse.functions.joins import stored
+from forumpulse.functions.timeframe import lookback_start, minus_seconds, time_frame_seconds_col
 from forumpulse.operators import posts as post_ops
 from forumpulse.operators import search as search_ops
 from forumpulse.operators.report import run_timestamp
@@ -131,3 +132,37 @@ def service_count_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_prev.select(*SERIES, "payload_id", "fetched_ts", "mention_count",
                             F.col("prev_mention_count").alias("prev_count"),
                             (F.col("mention_count") - F.col("prev_mention_count")).alias("change"))
+
+
+SEARCH = ["kind", "search_term", "subreddit"]
+
+
+def uncovered_times(responses: DataFrame, cap: int = search_ops.SEARCH_CAP, lookback: str = "24h") -> DataFrame:
+    """(search, gap_start, gap_end): the longest stretches of each search's span that no response covers.
+
+    ``responses`` are search payloads.  One covers the ``lookback`` before its
+    fetch, unless it is malformed, has no data, or was cut off at ``cap``
+    posts.  As all cover equally long times, gaps lie between neighbours by
+    time; those are found day by day, so that a search fetched very often is
+    spread over many tasks.
+    """
+    whole = ~F.col("malformed") & F.col("_has_data") & (F.size("_doc.data") < cap)
+    term = F.lower(F.trim("search_term")).alias("search_term")
+    fetches = payload_src.parse_search_payloads(responses).select("kind", term, "subreddit", "fetched_ts", whole.alias("covers"))
+    fetches = stored(fetches.groupBy(*SEARCH, "fetched_ts").agg(F.max("covers").alias("covers")))
+    begins = lookback_start(F.col("fetched_ts"), lookback)
+    covering = previous_in_series(fetches.where("covers"), SEARCH, ["fetched_ts"], "fetched_ts", F.to_date("fetched_ts"))
+    between = covering.select(*SEARCH, F.col("prev_fetched_ts").alias("gap_start"), begins.alias("gap_end"))
+
+    covered = F.when(F.col("covers"), F.col("fetched_ts"))
+    spans = fetches.groupBy(*SEARCH).agg(
+        F.min(begins).alias("start"), F.max("fetched_ts").alias("end"),
+        F.min(F.when(F.col("covers"), begins)).alias("first"), F.max(covered).alias("last"))
+    before = spans.select(*SEARCH, "start", F.coalesce("first", "end"))
+    after = spans.select(*SEARCH, "last", "end")
+    return between.union(before).union(after).where("gap_start < gap_end")
+
+
+def download_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The times that no download of a search covers, because a run was late, failed or was cut off."""
+    return uncovered_times(Tables(spark, data_dir).search_payloads)

@@ -806,3 +806,107 @@ FROM searches s JOIN posts p ON p.kind = 'C' AND s.kind = 'C' AND p.subreddit =
 WHERE p.text IS NOT NULL AND {fold_core('s.search_term')} <> '' AND contains({fold('p.text')}, {fold('s.search_term')})
 QUALIFY row_number() OVER (PARTITION BY s.search_term, s.subreddit ORDER BY p.created_ts DESC, p.post_id DESC) <= 500
 """)
+
+DOWNLOAD_GAPS = with_ctes(PAYLOADS_CTE, body="""
+, responses AS (
+    SELECT kind, lower(trim(search_term)) AS search_term, subreddit, timezone('UTC', fetched_ts) AS fetched,
+           CASE WHEN status = 'ok' THEN json_array_length(payload, '$.data') < 500 ELSE FALSE END AS covers
+    FROM classified
+),
+spans AS (
+    SELECT kind, search_term, subreddit, min(fetched) - INTERVAL 24 HOUR AS a, max(fetched) AS b FROM responses GROUP BY ALL
+),
+covered AS (
+    SELECT kind, search_term, subreddit, fetched - INTERVAL 24 HOUR AS a, fetched AS b FROM responses WHERE covers
+    UNION ALL SELECT kind, search_term, subreddit, a, a FROM spans
+    UNION ALL SELECT kind, search_term, subreddit, b, b FROM spans
+)
+SELECT kind, search_term, subreddit, before AS gap_start, a AS gap_end
+FROM (SELECT *, max(b) OVER (PARTITION BY kind, search_term, subreddit ORDER BY a, b
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before FROM covered)
+WHERE before < a""")
+
+
+def _deleted(table: str, kind: str, key: str, fields: list[str]) -> str:
+    """CTEs ``<table>_changed`` (versions changed per post) and ``<table>_gone`` (posts without their text)."""
+    def withheld(field: str) -> str:
+        return f"trim(c.{field}) IN ('[deleted]', '[removed]')"
+
+    changes = " OR ".join(f"({withheld(f)} AND r.{f} IS DISTINCT FROM c.{f})" for f in fields)
+    return f"""
+{table}_current AS (
+    SELECT * FROM {table} QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY retrieved_ts DESC) = 1
+),
+{table}_changed AS (
+    SELECT '{kind}' AS kind, {key} AS post_id, count(DISTINCT r.retrieved_ts) AS versions
+    FROM {table} r JOIN {table}_current c USING ({key}) WHERE {changes} GROUP BY ALL
+),
+{table}_gone AS (SELECT '{kind}' AS kind, {key} AS post_id FROM {table}_current c WHERE {withheld(fields[0])})"""
+
+
+DELETIONS_APPLY = with_ctes(_deleted("submissions", "S", "sub_id", ["title", "selftext", "author"]),
+                            _deleted("comments", "C", "comment_id", ["body", "author"]), body="""
+, changed AS (FROM submissions_changed UNION ALL FROM comments_changed),
+dropped AS (
+    SELECT kind, post_id, count(*) AS annotations
+    FROM nlp_annotations JOIN (FROM submissions_gone UNION ALL FROM comments_gone) USING (kind, post_id) GROUP BY ALL
+)
+SELECT kind, post_id, coalesce(versions, 0) AS versions, coalesce(annotations, 0) AS annotations
+FROM changed FULL JOIN dropped USING (kind, post_id)""")
+
+EMERGING_PHRASES = with_ctes(CURRENT_POSTS_CTE, body=f"""
+, worded AS (
+    SELECT kind, post_id, subreddit, CASE WHEN {VALID_AUTHOR} THEN author END AS author,
+           created_ts > {AS_OF} - INTERVAL 24 HOUR AS is_new, list_filter(string_split({fold_core('text')}, ' '), lambda w: w <> '') AS words
+    FROM posts
+    WHERE text IS NOT NULL AND regexp_matches(text, '[^\\p{{Z}}\\p{{Cc}}\\s]') AND trim(text) NOT IN ('[deleted]', '[removed]')
+      AND created_ts > {AS_OF} - INTERVAL 8 DAY AND created_ts <= {AS_OF}
+),
+totals AS (
+    SELECT subreddit, count(*) FILTER (WHERE is_new) AS r, count(*) FILTER (WHERE NOT is_new) AS b FROM worded GROUP BY ALL
+),
+placed AS (SELECT *, unnest(range(1, len(words) + 1)) AS place FROM worded),
+found AS (
+    SELECT DISTINCT kind, post_id, subreddit, author, is_new, array_to_string(words[place:place + n - 1], ' ') AS phrase
+    FROM placed, range(1, 4) lengths(n) WHERE place + n - 1 <= len(words)
+),
+counted AS (
+    SELECT subreddit, phrase, count(*) FILTER (WHERE is_new) AS recent, count(*) FILTER (WHERE NOT is_new) AS before,
+           count(DISTINCT author) FILTER (WHERE is_new) AS authors
+    FROM found GROUP BY ALL
+),
+grown AS (
+    SELECT subreddit, phrase, recent, before, authors, round(((recent + 1) / (r + 1)) / ((before + 1) / (b + 1)), 9) AS growth
+    FROM counted JOIN totals USING (subreddit) WHERE authors >= 5
+)
+SELECT subreddit, row_number() OVER (PARTITION BY subreddit ORDER BY growth DESC, phrase) AS rank,
+       phrase, recent, before, authors, growth
+FROM grown WHERE growth > 1 QUALIFY rank <= 20""")
+
+SENTIMENT_DRIVERS = with_ctes(CURRENT_POSTS_CTE, ANNOTATED_CTE, body=f"""
+, judged AS (
+    SELECT entity, sentiment = 'positive' AS good, {features('text')} AS words, {features('entity')} AS own
+    FROM annotated_entities WHERE text IS NOT NULL AND sentiment <> 'none'
+),
+entities AS (
+    SELECT entity, count(*) FILTER (WHERE good) AS n_pos, count(*) FILTER (WHERE NOT good) AS n_neg
+    FROM judged GROUP BY ALL HAVING n_pos >= 5 AND n_neg >= 5
+),
+words AS (
+    SELECT entity, word, count(*) FILTER (WHERE good) AS df_pos, count(*) FILTER (WHERE NOT good) AS df_neg
+    FROM (SELECT entity, good, own, unnest(words) AS word FROM judged) WHERE NOT list_contains(own, word)
+    GROUP BY ALL HAVING count(*) >= 2
+),
+cells AS (
+    SELECT *, n_pos + n_neg AS n, unnest([df_pos, df_neg, n_pos - df_pos, n_neg - df_neg]) AS joint,
+           unnest([df_pos + df_neg, df_pos + df_neg, n - df_pos - df_neg, n - df_pos - df_neg]) AS with_word,
+           unnest([n_pos, n_neg, n_pos, n_neg]) AS with_label
+    FROM words JOIN entities USING (entity)
+),
+weighed AS (
+    SELECT entity, word, round(sum(CASE WHEN joint > 0 THEN joint / n * ln(joint * n / (with_word * with_label)) ELSE 0 END), 9) AS mi,
+           df_pos, df_neg, ln((df_pos + 1) / (n_pos + 2)) - ln((df_neg + 1) / (n_neg + 2)) AS weight
+    FROM cells GROUP BY entity, word, df_pos, df_neg, n_pos, n_neg
+)
+SELECT entity, row_number() OVER (PARTITION BY entity ORDER BY mi DESC, word) AS rank, word, mi, df_pos, df_neg, weight
+FROM weighed QUALIFY rank <= 10""")
