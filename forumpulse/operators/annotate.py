@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from forumpulse.functions.barrier import settle
 from forumpulse.functions.lookup import MAX_LOOKUP_ROWS, LookupTooLarge, collect_bounded
+from forumpulse.functions.running import running_sums
 from forumpulse.functions.text import KEY_SEP, gaps, index_range, kept_normals, normal, normals, tokens
 from forumpulse.session import checkpoint_root
 
@@ -215,27 +216,32 @@ def entity_mentions(posts: DataFrame, model: GazetteerModel) -> DataFrame:
     return rows.filter(F.col("start_pos").isNotNull())
 
 
+def with_token_ends(tokenized: DataFrame) -> DataFrame:
+    """Add ``_upto``: for each token of ``with_tokens``, the code points from the start of the text to its end."""
+    widths = F.zip_with("_gap", "_tok", lambda gap, token: F.length(gap) + F.length(token))
+    return settle(tokenized.withColumn("_upto", running_sums(widths)), ["_upto"])
+
+
+def token_span(first: Column, last: Column) -> tuple[Column, Column]:
+    """The code-point offsets of the first and last character of tokens ``first`` to ``last`` (see ``with_token_ends``)."""
+    begin = F.get("_upto", first) - F.length(F.get("_tok", first))
+    return begin.cast("int").alias("begin"), (F.get("_upto", last) - 1).cast("int").alias("end")
+
+
 def post_tokens(posts: DataFrame) -> DataFrame:
     """One row per token: kind, post_id, pos, token, normal, begin, end (code-point offsets).
 
-    Offsets are running sums of piece lengths (separator run + token).  The
-    window is partitioned by post; when ``posts`` comes from
-    ``current_posts`` it is already hash-partitioned that way, and the
-    explode keeps that partitioning, so the window needs no shuffle.
+    Offsets are running sums of piece lengths (separator run + token), made
+    inside each post's row, so the token rows are neither shuffled nor sorted.
     """
-    from pyspark.sql import Window
-
-    tokenized = posts.filter(F.col("text").isNotNull()).select(
-        "kind", "post_id", F.arrays_zip(gaps(F.col("text")).alias("gap"), tokens(F.col("text")).alias("token")).alias("z"))
+    text = F.col("text")
+    tokenized = posts.filter(text.isNotNull()).select("kind", "post_id", tokens(text).alias("_tok"), gaps(text).alias("_gap"))
+    tokenized = with_token_ends(settle(tokenized, ["_tok", "_gap"]))
     # The outer form keeps Spark from re-running the regular expressions in an
     # inferred "array is not empty" filter; empty texts are dropped right after.
-    rows = tokenized.select("kind", "post_id", F.posexplode_outer("z").alias("pos", "p"))
+    rows = tokenized.select("kind", "post_id", F.posexplode_outer(F.arrays_zip("_tok", "_upto")).alias("pos", "p"))
     rows = rows.filter(F.col("pos").isNotNull())
-    rows = rows.select("kind", "post_id", "pos", F.col("p.token").alias("token"),
-                       (F.length("p.gap") + F.length("p.token")).alias("_w"), F.length("p.token").alias("_len"))
-    w = Window.partitionBy("kind", "post_id").orderBy("pos").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    rows = rows.withColumn("_upto", F.sum("_w").over(w))
-    end = (F.col("_upto") - 1).cast("int")
-    return rows.select("kind", "post_id", F.col("pos").cast("int").alias("pos"), "token",
-                       normal(F.col("token")).alias("normal"),
-                       (end - F.col("_len") + 1).cast("int").alias("begin"), end.alias("end"))
+    token, end = F.col("p._tok"), F.col("p._upto")
+    return rows.select("kind", "post_id", F.col("pos").cast("int").alias("pos"), token.alias("token"),
+                       normal(token).alias("normal"), (end - F.length(token)).cast("int").alias("begin"),
+                       (end - 1).cast("int").alias("end"))
