@@ -18,12 +18,13 @@ from collections.abc import Callable, Sequence
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from forumpulse.functions.barrier import settle
 from forumpulse.functions.lookup import LookupTooLarge, collect_bounded
-from forumpulse.operators.annotate import _phrase, with_tokens
+from forumpulse.operators.annotate import _phrase, token_span, with_token_ends, with_tokens
 
 VectorModel = Callable[[Sequence[str], np.ndarray], Sequence[str]]
 
@@ -105,20 +106,13 @@ def _model_udf(model: VectorModel, shared=None):
     return apply_joined
 
 
-def tag_with_vector_model(posts: DataFrame, word_vectors: DataFrame, model: VectorModel | None = None,
-                          max_vocabulary: int = MAX_VOCABULARY, keys: Sequence[str] = ("kind", "post_id")) -> DataFrame:
-    """kind, post_id, tags (per kept token) and chunks (entity phrases) from ``model``.
-
-    A vector table up to ``max_vocabulary`` words goes to the Python workers
-    once as a broadcast variable.  A larger one stays a table: each post's
-    kept tokens are joined to it, gathered back per post (``keys``) and
-    handed to the model with their vectors.
-    """
+def _with_model_tags(posts: DataFrame, word_vectors: DataFrame, model: VectorModel | None, max_vocabulary: int,
+                     keys: list[str]) -> DataFrame:
+    """Tokenized posts with ``_m``: the model's tags, and the first and last kept token of each entity."""
     model = model or UnknownProperNounTagger()
     # Ship this module's code with the function, so Python workers need not
     # have the package installed.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    keys = list(keys)
     tokenized = with_tokens(posts.filter(F.col("text").isNotNull()))
     tokenized = tokenized.withColumn("_kraw", F.transform("_kp", lambda i: F.col("_tok")[i]))
     vectors = word_vectors.select("word", "vector")
@@ -130,18 +124,45 @@ def tag_with_vector_model(posts: DataFrame, word_vectors: DataFrame, model: Vect
         dim = max((len(r["vector"]) for r in rows), default=0)
         vocab = {r["word"]: np.asarray(r["vector"], dtype=np.float32) for r in rows}
         shared = posts.sparkSession.sparkContext.broadcast((vocab, dim))
-        tagged = tokenized.withColumn("_m", _model_udf(model, shared)(F.col("_kraw")))
-    else:
-        dim = vectors.agg(F.max(F.size("vector"))).first()[0] or 0
-        zeros = F.array_repeat(F.lit(0.0).cast("float"), dim)
-        words = (tokenized.select(*keys, F.posexplode_outer("_kraw").alias("i", "w"))
-                          .filter(F.col("i").isNotNull()).withColumn("word", F.lower("w")))
-        found = words.join(vectors, "word", "left").select(
-            *keys, F.struct("i", F.coalesce("vector", zeros).alias("v")).alias("iv"))
-        per_post = found.groupBy(*keys).agg(F.array_sort(F.collect_list("iv")).alias("_iv"))
-        joined = tokenized.join(per_post, keys, "left").withColumn(
-            "_kvec", F.coalesce(F.transform("_iv", lambda x: x["v"]), F.array().cast("array<array<float>>")))
-        tagged = joined.withColumn("_m", _model_udf(model)(F.col("_kraw"), F.col("_kvec")))
+        return tokenized.withColumn("_m", _model_udf(model, shared)(F.col("_kraw")))
+    dim = vectors.agg(F.max(F.size("vector"))).first()[0] or 0
+    zeros = F.array_repeat(F.lit(0.0).cast("float"), dim)
+    words = (tokenized.select(*keys, F.posexplode_outer("_kraw").alias("i", "w"))
+                      .filter(F.col("i").isNotNull()).withColumn("word", F.lower("w")))
+    found = words.join(vectors, "word", "left").select(
+        *keys, F.struct("i", F.coalesce("vector", zeros).alias("v")).alias("iv"))
+    per_post = found.groupBy(*keys).agg(F.array_sort(F.collect_list("iv")).alias("_iv"))
+    joined = tokenized.join(per_post, keys, "left").withColumn(
+        "_kvec", F.coalesce(F.transform("_iv", lambda x: x["v"]), F.array().cast("array<array<float>>")))
+    return joined.withColumn("_m", _model_udf(model)(F.col("_kraw"), F.col("_kvec")))
+
+
+def tag_with_vector_model(posts: DataFrame, word_vectors: DataFrame, model: VectorModel | None = None,
+                          max_vocabulary: int = MAX_VOCABULARY, keys: Sequence[str] = ("kind", "post_id")) -> DataFrame:
+    """kind, post_id, tags (per kept token) and chunks (entity phrases) from ``model``.
+
+    A vector table up to ``max_vocabulary`` words goes to the Python workers
+    once as a broadcast variable.  A larger one stays a table: each post's
+    kept tokens are joined to it, gathered back per post (``keys``) and
+    handed to the model with their vectors.
+    """
+    tagged = _with_model_tags(posts, word_vectors, model, max_vocabulary, list(keys))
     chunks = F.transform(F.col("_m.spans"),
                          lambda sp: _phrase(F.col("_kp")[sp[0]], F.col("_kp")[sp[1]]))
     return tagged.select(*keys, F.col("_m.tags").alias("tags"), chunks.alias("chunks"))
+
+
+def spans_of_vector_model(posts: DataFrame, word_vectors: DataFrame, model: VectorModel | None = None,
+                          max_vocabulary: int = MAX_VOCABULARY, keys: Sequence[str] = ("kind", "post_id")) -> DataFrame:
+    """``keys``, begin, end (code points, included) and label of each entity that ``model`` finds.
+
+    The places are worked out inside each post's row, without joining its tokens to its tags.
+    """
+    tagged = settle(_with_model_tags(posts, word_vectors, model, max_vocabulary, list(keys)), ["_m"])
+
+    def entity(span: Column) -> Column:
+        label = F.substring_index(F.get("_m.tags", span[0]), "-", -1)
+        return F.struct(*token_span(F.get("_kp", span[0]), F.get("_kp", span[1])), label.alias("label"))
+
+    found = with_token_ends(tagged).select(*keys, F.inline_outer(F.transform("_m.spans", entity)))
+    return found.where(F.col("begin").isNotNull())

@@ -4,15 +4,15 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forumpulse.functions.lookup import collect_bounded
-from forumpulse.operators.annotate import GazetteerModel, build_gazetteer, entity_mentions, post_tokens
+from forumpulse.operators.annotate import GazetteerModel, build_gazetteer, token_span, with_mentions, with_token_ends, with_tokens
 from forumpulse.operators.linear_tagger import LinearTagger
 from forumpulse.operators.posts import current_posts
 from forumpulse.operators.trained_tagger import find_names, train, write_tagger
-from forumpulse.operators.vectors import VectorModel, tag_with_vector_model
+from forumpulse.operators.vectors import VectorModel, spans_of_vector_model
 from forumpulse.session import work_path
 from forumpulse.sources.tables import Tables
 
@@ -34,18 +34,8 @@ def predicted_spans(samples: DataFrame, word_vectors: DataFrame, model: VectorMo
     A name starts at ``B-X``, or at ``I-X`` after a tag of another type, and
     takes in the ``I-X`` tags that follow.
     """
-    posts = samples.select(F.lit("sample").alias("kind"), F.col("sample_id").alias("post_id"), "text")
-    in_text = Window.partitionBy("post_id").orderBy("pos")
-    words = post_tokens(posts).where(F.col("normal").isNotNull()).select(
-        "post_id", (F.row_number().over(in_text) - 1).alias("pos"), "begin", "end")
-    tags = tag_with_vector_model(posts, word_vectors, model).select("post_id", F.posexplode("tags").alias("pos", "tag"))
-    label = F.when(F.col("tag") != "O", F.substring_index("tag", "-", -1))
-    rows = words.join(tags, ["post_id", "pos"]).withColumn("label", label)
-    starts = F.col("tag").startswith("B-") | ~F.col("label").eqNullSafe(F.lag("label").over(in_text))
-    rows = rows.withColumn("starts", starts.cast("int")).withColumn("name", F.sum("starts").over(in_text))
-    return (rows.where(F.col("label").isNotNull()).groupBy("post_id", "name", "label")
-                .agg(F.min("begin").alias("begin"), F.max("end").alias("end"))
-                .select(F.col("post_id").alias("sample_id"), "begin", "end", "label"))
+    posts = samples.select("sample_id", "text")
+    return spans_of_vector_model(posts, word_vectors, model, keys=["sample_id"])
 
 
 def score_spans(samples: DataFrame, found: dict[str, DataFrame]) -> DataFrame:
@@ -56,15 +46,16 @@ def score_spans(samples: DataFrame, found: dict[str, DataFrame]) -> DataFrame:
     label equal those of a marked span.
     """
     spark = samples.sparkSession
-    marked = samples.select("sample_id", F.inline("spans")).dropna().select(*SPAN).distinct().withColumn("marked", F.lit(1))
-    rows = [spans.select(F.lit(name).alias("tagger"), *SPAN, F.lit(1).alias("found")) for name, spans in found.items()]
     grid = spark.createDataFrame([(name, label) for name in found for label in LABELS], "tagger string, label string")
-    if not rows:
-        rows = [spark.createDataFrame([], "tagger string, sample_id bigint, begin int, end int, label string, found int")]
-    hits = reduce(DataFrame.unionByName, rows).join(marked, SPAN, "left")
-    counts = hits.groupBy("tagger", "label").agg(F.count("found").alias("predicted"), F.count("marked").alias("correct"))
-    support = marked.groupBy("label").agg(F.count("marked").alias("support"))
-    rows = grid.join(support, "label", "left").join(counts, ["tagger", "label"], "left").fillna(0)
+    marked = samples.select("sample_id", F.inline("spans")).dropna().select(
+        F.explode(F.array(*map(F.lit, found)).cast("array<string>")).alias("tagger"), *SPAN, F.lit(0).alias("found"), F.lit(1).alias("marked"))
+    rows = [spans.select(F.lit(name).alias("tagger"), *SPAN, F.lit(1).alias("found"), F.lit(0).alias("marked"))
+            for name, spans in found.items()]
+    spans = reduce(DataFrame.unionByName, rows, marked).groupBy("tagger", *SPAN).agg(
+        F.sum("found").alias("found"), F.max("marked").alias("marked"))
+    counts = spans.groupBy("tagger", "label").agg(F.sum("marked").cast("long").alias("support"), F.sum("found").alias("predicted"),
+                                                  F.sum(F.col("found") * F.col("marked")).alias("correct"))
+    rows = grid.join(counts, ["tagger", "label"], "left").fillna(0)
     return rows.select("tagger", "label", "support", "predicted", "correct",
                        F.try_divide("correct", "predicted").alias("precision"),
                        F.try_divide("correct", "support").alias("recall"))
@@ -77,11 +68,10 @@ def evaluate_taggers(samples: DataFrame, word_vectors: DataFrame, taggers: dict[
 
 def gazetteer_spans(samples: DataFrame, gazetteer: GazetteerModel) -> DataFrame:
     """(sample_id, begin, end, label) of each name that the gazetteer finds."""
-    posts = samples.select(F.lit("sample").alias("kind"), F.col("sample_id").alias("post_id"), "text")
-    places = post_tokens(posts).select("post_id", "pos", "begin", "end")
-    names = entity_mentions(posts, gazetteer).select("post_id", F.col("start_pos").alias("pos"), "end_pos", "label")
-    begins = names.join(places.drop("end"), ["post_id", "pos"]).select("post_id", F.col("end_pos").alias("pos"), "begin", "label")
-    return begins.join(places.drop("begin"), ["post_id", "pos"]).select(F.col("post_id").alias("sample_id"), "begin", "end", "label")
+    texts = with_tokens(samples.where(F.col("text").isNotNull()).select("sample_id", "text"))
+    tagged = with_token_ends(with_mentions(texts, gazetteer, ["sample_id"]))
+    names = F.transform("mentions", lambda m: F.struct(*token_span(m["start_pos"], m["end_pos"]), m["label"].alias("label")))
+    return tagged.select("sample_id", F.inline_outer(names)).where(F.col("begin").isNotNull())
 
 
 def entity_tagger_train(spark: SparkSession, data_dir: str, model_path: str | None = None,

@@ -6,6 +6,7 @@ from pyspark.sql import Row
 
 from forumpulse.functions.running import running_sums
 from forumpulse.operators.annotate import post_tokens
+from forumpulse.plans.taggers import evaluate_taggers
 
 
 def _plan(df) -> str:
@@ -24,3 +25,12 @@ def test_token_offsets_need_no_sort_of_token_rows(spark):
     assert "Window" not in _plan(tokens)
     assert [(r.pos, r.token, r.begin, r.end) for r in tokens.orderBy("pos").collect()] == [
         (0, "Hi", 2, 3), (1, ",", 4, 4), (2, "😀", 6, 6), (3, "you", 8, 10)]
+
+
+def test_tagger_scores_join_no_rows_per_token(spark):
+    samples = spark.createDataFrame([(1, "Ann met Bo", [(0, 2, "PER")])],
+                                    "sample_id long, text string, spans array<struct<begin int, end int, label string>>")
+    vectors = spark.createDataFrame([("met", [1.0])], "word string, vector array<float>")
+    scores = evaluate_taggers(samples, vectors, {"all": lambda tokens, vectors: ["B-PER"] * len(tokens)})
+    assert _plan(scores).count("Join") == 1  # only of the totals with the list of labels
+    assert [(r.support, r.predicted, r.correct) for r in scores.where("label = 'PER'").collect()] == [(1, 3, 1)]
