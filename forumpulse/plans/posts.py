@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forumpulse.functions.barrier import settle
 from forumpulse.functions.text import fold_core, has_letter, has_word_char, is_blank, tokens
 from forumpulse.operators import annotate as annotate_ops
 from forumpulse.operators import posts as post_ops
@@ -105,13 +106,25 @@ def vector_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.withColumn("coverage", F.col("known") / F.col("tokens"))
 
 
+def word_counts(posts: DataFrame) -> DataFrame:
+    """Occurrences of each lower-cased token with a letter, and how many posts hold it.
+
+    Each post's tokens are sorted within its row, where the first of equal
+    ones counts the post; so tokens are summed up before they are shuffled.
+    """
+    words = F.sort_array(F.transform(F.filter(tokens(F.col("text")), has_letter), F.lower))
+    rows = settle(posts.filter(F.col("text").isNotNull()).select(words.alias("_words")), ["_words"])
+
+    def counted(word: Column, at: Column) -> Column:
+        return F.struct(word.alias("token"), (~word.eqNullSafe(F.get("_words", at - 1))).alias("first"))
+
+    return (rows.select(F.inline_outer(F.transform("_words", counted))).where(F.col("token").isNotNull())
+                .groupBy("token").agg(F.count("token").alias("occurrences"), F.count_if("first").alias("posts")))
+
+
 def vocabulary_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Corpus vocabulary (lower-cased tokens with a letter) ranked by frequency."""
-    t = Tables(spark, data_dir)
-    toks = (_raw_tokens(_current(t, ["kind", "post_id", "text"]))
-            .filter(has_letter(F.col("token"))).withColumn("token", F.lower("token")))
-    per_post = toks.groupBy("token", "kind", "post_id").agg(F.count(F.lit(1)).alias("n"))
-    vocab = per_post.groupBy("token").agg(F.sum("n").alias("occurrences"), F.count(F.lit(1)).alias("posts"))
+    vocab = word_counts(_current(Tables(spark, data_dir), ["kind", "post_id", "text"]))
     ranked = global_index(vocab, [F.col("occurrences").desc(), F.col("token").asc()])
     return ranked.select("token", "occurrences", "posts", "rank")
 

@@ -6,6 +6,7 @@ from pyspark.sql import Row
 
 from forumpulse.functions.running import running_sums
 from forumpulse.operators.annotate import post_tokens
+from forumpulse.plans.posts import word_counts
 from forumpulse.plans.taggers import evaluate_taggers
 
 
@@ -34,3 +35,10 @@ def test_tagger_scores_join_no_rows_per_token(spark):
     scores = evaluate_taggers(samples, vectors, {"all": lambda tokens, vectors: ["B-PER"] * len(tokens)})
     assert _plan(scores).count("Join") == 1  # only of the totals with the list of labels
     assert [(r.support, r.predicted, r.correct) for r in scores.where("label = 'PER'").collect()] == [(1, 3, 1)]
+
+
+def test_vocabulary_is_summed_up_by_word_alone(spark):
+    posts = spark.createDataFrame([("C", 1, "b a B"), ("S", 1, "a, 1"), ("C", 2, "b"), ("C", 3, None)], "kind string, post_id long, text string")
+    counts = word_counts(posts)
+    assert _plan(counts).count("Aggregate") == 1
+    assert sorted((r.token, r.occurrences, r.posts) for r in counts.collect()) == [("a", 2, 2), ("b", 3, 2)]
