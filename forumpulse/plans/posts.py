@@ -210,7 +210,8 @@ def upsert_posts(table_path: str, batch: DataFrame) -> DataFrame:
     """
     keys = ["kind", "post_id"]
     others = [c for c in post_ops.POST_COLUMNS if c not in keys]
-    merge_batch(batch, table_path, POSTS_DDL, "post_id", lambda rows: post_ops.latest_versions(rows, keys, others))
+    merge_batch(batch, table_path, POSTS_DDL, "post_id", lambda rows: post_ops.latest_versions(rows, keys, others),
+                keyed=True)
     return current_rows(batch.sparkSession, table_path, POSTS_DDL)
 
 

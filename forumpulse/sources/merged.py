@@ -37,13 +37,15 @@ def current_rows(spark: SparkSession, path: str, schema: str, buckets: Collectio
 
 
 def merge_batch(batch: DataFrame, path: str, schema: str, key: str, merge: Callable[[DataFrame], DataFrame],
-                step: int | None = None, bucket: str | None = None) -> set[int]:
+                step: int | None = None, bucket: str | None = None, keyed: bool = False) -> set[int]:
     """Merge ``batch`` into the table at ``path``; returns the buckets that it touches.
 
     ``merge`` reduces rows to those that the table shall hold, and must give
     the same result for rows that it has reduced before.  Buckets are ranges
     of the number in column ``key``, or given by the SQL expression
     ``bucket``.  Without ``step`` the merge comes after all earlier ones.
+    ``keyed`` says that ``merge`` groups rows by columns that include ``key``:
+    rows are then dealt out by it once, both for merging and for writing.
     """
     spark, columns = batch.sparkSession, spark_columns(schema)
     fresh = merge(batch).select(*columns).persist()
@@ -51,16 +53,22 @@ def merge_batch(batch: DataFrame, path: str, schema: str, key: str, merge: Calla
     if touched:
         if step is None:
             step = max(newest_steps(spark, path).values(), default=-1) + 1
-        rows = merge(current_rows(spark, path, schema, touched, before=step).unionByName(fresh)).select(*columns)
-        replace_buckets(rows, path, key, step, bucket)
+        rows = current_rows(spark, path, schema, touched, before=step).unionByName(fresh)
+        if keyed and bucket is None:
+            _write_buckets(merge(rows.repartitionByRange(key)).select(*columns), path, key, step)
+        else:
+            replace_buckets(merge(rows).select(*columns), path, key, step, bucket)
     fresh.unpersist()
     return touched
 
 
 def replace_buckets(rows: DataFrame, path: str, key: str, step: int, bucket: str | None = None) -> None:
     """Make ``rows`` the whole contents of the buckets in which they lie."""
-    (rows.withColumn("bucket", bucket_number(key, bucket)).repartitionByRange("bucket", key)
-         .write.mode("overwrite").partitionBy("bucket").parquet(f"{path}/step={step}"))
+    _write_buckets(rows.repartitionByRange(bucket_number(key, bucket), key), path, key, step, bucket)
+
+
+def _write_buckets(rows: DataFrame, path: str, key: str, step: int, bucket: str | None = None) -> None:
+    rows.withColumn("bucket", bucket_number(key, bucket)).write.mode("overwrite").partitionBy("bucket").parquet(f"{path}/step={step}")
 
 
 def bucket_number(key: str, bucket: str | None = None) -> Column:

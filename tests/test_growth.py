@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 
 from forumpulse.functions.running import running_sums
 from forumpulse.operators.annotate import post_tokens
 from forumpulse.plans.posts import word_counts
 from forumpulse.plans.taggers import evaluate_taggers
+from forumpulse.sources import merged
 
 
 def _plan(df) -> str:
@@ -42,3 +44,16 @@ def test_vocabulary_is_summed_up_by_word_alone(spark):
     counts = word_counts(posts)
     assert _plan(counts).count("Aggregate") == 1
     assert sorted((r.token, r.occurrences, r.posts) for r in counts.collect()) == [("a", 2, 2), ("b", 3, 2)]
+
+
+def test_merged_rows_are_dealt_out_once(spark, scratch, monkeypatch):
+    frame, dealt = type(spark.range(1)), []
+    deal = frame.repartitionByRange
+    monkeypatch.setattr(frame, "repartitionByRange", lambda self, *by: dealt.append(by) or deal(self, *by))
+    for text in ("old", "new"):
+        batch = spark.createDataFrame([("C", 1, text), ("C", 2_000_001, text)], "kind string, post_id long, text string")
+        merged.merge_batch(batch, scratch + "/table", "kind string, post_id long, text string", "post_id",
+                           lambda rows: rows.groupBy("kind", "post_id").agg(F.min("text").alias("text")), keyed=True)
+    assert dealt == [("post_id",)] * 2
+    rows = merged.current_rows(spark, scratch + "/table", "kind string, post_id long, text string")
+    assert sorted(map(tuple, rows.collect())) == [("C", 1, "new"), ("C", 2_000_001, "new")]
