@@ -17,6 +17,8 @@ from zlib import crc32
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -94,6 +96,77 @@ def best_tags(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
     return np.array(tags[::-1])
 
 
+def batch_scores(weights: np.ndarray, words: Sequence[str], word: np.ndarray, lists: Sequence[str], listed: np.ndarray,
+                 sizes: np.ndarray) -> np.ndarray:
+    """The scores of each word's tags in many texts at once: the summed weights of its ``feature_rows``.
+
+    ``word`` and ``listed`` are places in ``words`` and ``lists``, text after
+    text; ``sizes`` are the texts' lengths.  What depends on the same words or
+    shapes is hashed and added up once.
+    """
+    def hashed(features: Iterable[str]) -> np.ndarray:
+        return weights[np.fromiter((crc32(f.encode("utf-8", "surrogatepass")) % BUCKETS for f in features), dtype=np.int64)]
+
+    def numbered(values: Iterable[str]) -> tuple[list[str], np.ndarray]:
+        numbers: dict[str, int] = {}
+        found = np.array([numbers.setdefault(value, len(numbers)) for value in values])
+        return list(numbers), found
+
+    at = np.arange(len(word)) + 2 * np.repeat(np.arange(len(sizes)), sizes) + 1  # with a border on both sides of each text
+
+    def bordered(values: np.ndarray, border: int) -> np.ndarray:
+        out = np.full(len(word) + 2 * len(sizes), border)
+        out[at] = values
+        return out
+
+    def combined(values: np.ndarray, count: int, length: int) -> tuple[list[np.ndarray], np.ndarray]:
+        """The distinct runs of ``length`` values, and which of them begins at each place."""
+        keys = np.zeros(len(values) - length + 1, dtype=np.int64)
+        for place in range(length):
+            keys = keys * count + values[place:len(keys) + place]
+        distinct, where = np.unique(keys, return_inverse=True)
+        return [distinct // count ** (length - 1 - place) % count for place in range(length)], where
+
+    words, lists = [*words, "-"], [*lists, "-"]
+    lower, lower_of = numbered(w.lower() for w in words)
+    shapes, shape_of = numbered(map(shape, words))
+    own = (hashed([""]) + hashed(f"word {w}" for w in lower)[lower_of] + hashed(f"shape {s}" for s in shapes)[shape_of]
+           + hashed(f"begin {w[:3]}" for w in lower)[lower_of] + hashed(f"end {w[-3:]}" for w in lower)[lower_of]
+           + hashed(f"written {w}" for w in words))
+    scores = own[word] + hashed(f"list {name}" for name in lists)[listed]
+
+    row = bordered(lower_of[word], lower_of[-1])
+    scores += hashed(f"before {w}" for w in lower)[row[at - 1]] + hashed(f"after {w}" for w in lower)[row[at + 1]]
+    (first, second), where = combined(row, len(lower), 2)
+    pairs = [f"{lower[a]} {lower[b]}" for a, b in zip(first.tolist(), second.tolist())]
+    scores += hashed(f"pair {pair}" for pair in pairs)[where[at - 1]] + hashed(f"next {pair}" for pair in pairs)[where[at]]
+    for kind, names, values in (("shapes", shapes, bordered(shape_of[word], shape_of[-1])), ("lists", lists, bordered(listed, len(lists) - 1))):
+        runs, where = combined(values, len(names), 3)
+        scores += hashed(f"{kind} {names[a]} {names[b]} {names[c]}" for a, b, c in zip(*(run.tolist() for run in runs)))[where[at - 1]]
+    return scores
+
+
+def batch_tags(weights: np.ndarray, scores: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """``best_tags`` of many texts at once, text after text; all texts advance by one word at a time."""
+    steps = weights[BUCKETS:] + MAY_FOLLOW
+    order = np.argsort(-sizes, kind="stable")
+    starts, lengths = (np.cumsum(sizes) - sizes)[order], sizes[order]
+    active = np.searchsorted(-lengths, -np.arange(lengths.max(initial=0)), side="left")  # texts with a word at each place
+    tags, origins = np.zeros(len(scores), dtype=np.int64), np.zeros(scores.shape, dtype=np.int8)
+    if not len(active):
+        return tags
+    best = steps[-1] + scores[starts[:active[0]]]
+    for place, count in enumerate(active[1:].tolist(), 1):
+        rows, totals = starts[:count] + place, best[:count, :, None] + steps[:-1]
+        origins[rows] = totals.argmax(axis=1)
+        best[:count] = totals.max(axis=1) + scores[rows]
+    tags[(starts + lengths - 1)[:active[0]]] = best.argmax(axis=1)
+    for place in range(len(active) - 1, 0, -1):
+        rows = starts[:active[place]] + place
+        tags[rows - 1] = origins[rows, tags[rows]]
+    return tags
+
+
 def correct(weights: np.ndarray, features: np.ndarray, gold: np.ndarray) -> None:
     """Move the weights of a wrongly tagged text just as far as the marked tags need to win by one per wrong tag.
 
@@ -193,26 +266,39 @@ def find_names(texts: DataFrame, weights: np.ndarray, gazetteer: GazetteerModel,
     Names don't overlap.  A possessive ending is not part of a name.
     """
     shipped = texts.sparkSession.sparkContext.broadcast(weights)
+    rows = with_mentions(with_tokens(texts.where(F.col("text").isNotNull())), gazetteer, keys)
+    rows = rows.select(*keys, "text", F.col("_tok").alias("tokens"), F.col("_gap").alias("gaps"), F.col("_kp").alias("kept"), "tags")
+    schema = ", ".join(f"{name} {kind}" for name, kind in texts.select(*keys).dtypes)
 
-    def names(row) -> Iterator[tuple]:
-        words, begins = _words(row.tokens, row.gaps, row.kept)
-        if not words:
-            return
-        tags = [TAGS[tag] for tag in best_tags(shipped.value, feature_rows(words, row.listed))]
-        text = "".join(part for pair in zip(row.gaps, row.tokens) for part in pair)
-        starts = [i for i, tag in enumerate(tags) if tag.startswith("B-")]
-        for first in starts:
-            last = first
-            while last + 1 < len(tags) and tags[last + 1].startswith("I-"):
-                last += 1
-            end = begins[last] + len(words[last]) - 1
-            yield begins[first], end, tags[first][2:], text[begins[first]:end + 1]
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [(*(getattr(row, key) for key in keys), *name) for row in batch.itertuples() for name in names(row)]
-            yield pd.DataFrame(found, columns=[*keys, "begin", "end", "label", "phrase"])
-
-    rows = _tokenized(texts, gazetteer, keys)
-    schema = ", ".join(f"{name} {kind}" for name, kind in texts.select(*keys).dtypes)
-    return rows.mapInPandas(run, f"{schema}, {SPANS}")
+            column = {name: batch.column(name) for name in ("tokens", "gaps", "kept", "tags")}
+            sizes = column["kept"].value_lengths().to_numpy()
+            tokens, text_of = column["tokens"].flatten(), np.repeat(np.arange(len(sizes)), sizes)
+            counts = column["tokens"].value_lengths().to_numpy()
+            kept = column["kept"].flatten().to_numpy() + (np.cumsum(counts) - counts)[text_of]
+            lengths = pc.utf8_length(tokens).to_numpy()
+            ends = np.cumsum(lengths + pc.utf8_length(column["gaps"].flatten()).to_numpy(), dtype=np.int64)
+            before = np.concatenate([[0], ends])[np.cumsum(counts) - counts]
+            begins = (ends - lengths)[kept] - before[text_of]
+
+            written, listed = tokens.take(pa.array(kept)).dictionary_encode(), column["tags"].flatten().dictionary_encode()
+            words = [POSSESSIVE.sub("", word) for word in written.dictionary.to_pylist()]
+            word = written.indices.to_numpy()
+            scores = batch_scores(shipped.value, words, word, listed.dictionary.to_pylist(), listed.indices.to_numpy(), sizes)
+            tags = batch_tags(shipped.value, scores, sizes)
+
+            begin_tag = np.array([tag.startswith("B-") for tag in TAGS])[tags]
+            inside = np.array([tag.startswith("I-") for tag in TAGS])[tags]
+            first = np.flatnonzero(begin_tag)
+            outside = np.append(np.flatnonzero(~inside), len(tags))
+            last = outside[np.searchsorted(outside, first, side="right")] - 1  # an I- tag never begins a text
+            begin, end = begins[first], begins[last] + np.array([len(w) for w in words], dtype=np.int64)[word[last]] - 1
+            own = pa.array(text_of[first])
+            phrases = [text[a:b + 1] for text, a, b in zip(batch.column("text").take(own).to_pylist(), begin.tolist(), end.tolist())]
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(key).take(own) for key in keys), pa.array(begin, pa.int32()), pa.array(end, pa.int32()),
+                 pa.array([TAGS[tag][2:] for tag in tags[first].tolist()], pa.string()), pa.array(phrases, pa.string())],
+                names=[*keys, "begin", "end", "label", "phrase"])
+
+    return rows.mapInArrow(run, f"{schema}, {SPANS}")

@@ -32,6 +32,18 @@ def test_best_tags_are_the_best_of_all_allowed_sequences():
         assert score(found) == max(map(score, product(tags, repeat=4)))
 
 
+def test_texts_tagged_together_get_their_best_tags():
+    draw, weights = np.random.default_rng(5), tagger.blank_weights()
+    weights[:] = draw.integers(-99, 99, weights.shape)
+    texts, lists = [["Ann", "met", "X-9", "-"], [], ["Ann"], ["met", "Ann", "Ann", "É", "met", "x"]], ["O", "B-PER", "I-PER"]
+    words, sizes = sorted({word for text in texts for word in text}), np.array([len(text) for text in texts])
+    listed = [draw.integers(0, len(lists), size) for size in sizes]
+    scores = tagger.batch_scores(weights, words, np.array([words.index(word) for text in texts for word in text]), lists,
+                                 np.concatenate(listed), sizes)
+    alone = [tagger.best_tags(weights, tagger.feature_rows(text, [lists[i] for i in own])) for text, own in zip(texts, listed) if text]
+    assert tagger.batch_tags(weights, scores, sizes).tolist() == np.concatenate(alone).tolist()
+
+
 def test_marks_may_overlap_run_over_or_be_incomplete():
     spans = [{"begin": 0, "end": 7, "label": "PER"}, {"begin": 4, "end": 9, "label": "ORG"}, None,
              {"begin": 20, "end": None, "label": "PER"}, {"begin": 12, "end": 12, "label": "other"}, {"begin": 12, "end": 99, "label": "LOC"}]
