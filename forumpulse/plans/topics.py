@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel, HashingTF, StopWordsRemover, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+import numpy as np
+from pyspark.ml.feature import CountVectorizerModel, HashingTF, StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forumpulse.functions.joins import stored
 from forumpulse.functions.text import kept_normals, tokens
 from forumpulse.operators.posts import current_posts, is_removed_text
+from forumpulse.operators.topic_model import fit_topics, with_topics
 from forumpulse.sources.tables import Tables
 
 
+def _with_terms(frame: DataFrame, counts: str) -> DataFrame:
+    """``frame`` with the sparse vector ``counts`` as two arrays: the numbers of its words and how often each comes."""
+    entries = F.unwrap_udt(counts)
+    return frame.withColumns({"terms": entries["indices"], "amounts": entries["values"]}).drop(counts)
+
+
 def discussion_topics(spark: SparkSession, data_dir: str, topics: int = 20, words_per_topic: int = 10,
                       vocabulary: int = 50_000, rounds: int = 20, seed: int = 1) -> DataFrame:
     """Each subreddit's share of every topic, with the topic's leading words.
@@ -42,26 +48,27 @@ def discussion_topics(spark: SparkSession, data_dir: str, topics: int = 20, word
         return spark.createDataFrame([], "subreddit string, topic int, rank int, share double, posts bigint, words array<string>")
 
     counter = CountVectorizerModel.from_vocabulary(names, inputCol="words", outputCol="counts")
-    counted, features = counter.transform(posts), "counts"
+    counted, size = _with_terms(counter.transform(posts), "counts"), len(names)
     if len(names) == vocabulary:
         last = frequent[-1]
         rest = telling.where((F.col("posts") < last["posts"]) | (F.col("posts") == last["posts"]) & (F.col("word") > last["word"]))
         others = (posts.select("kind", "post_id", F.explode("words").alias("word")).join(rest, "word")
                   .groupBy("kind", "post_id").agg(F.collect_list("word").alias("others")))
-        counted = (counted.join(others, ["kind", "post_id"], "left")
-                   .withColumn("others", F.coalesce("others", F.array().cast("array<string>"))))
-        counted = HashingTF(numFeatures=vocabulary, inputCol="others", outputCol="hashed").transform(counted)
-        counted, features = VectorAssembler(inputCols=["counts", "hashed"], outputCol="features").transform(counted), "features"
-    counted = stored(counted.select("subreddit", features))
-    model = LDA(k=topics, maxIter=rounds, seed=seed, featuresCol=features, optimizer="em").fit(counted)
-    named = F.slice(F.filter("termIndices", lambda i: i < len(names)), 1, words_per_topic)
-    leading = [(row["topic"], [names[i] for i in row["named"]])
-               for row in model.describeTopics(2 * vocabulary).select("topic", named.alias("named")).collect()]
+        hashed = HashingTF(numFeatures=vocabulary, inputCol="others", outputCol="hashed").transform(others)
+        hashed = _with_terms(hashed, "hashed").select(
+            "kind", "post_id", F.transform("terms", lambda i: i + vocabulary).alias("more_terms"), F.col("amounts").alias("more_amounts"))
+        counted, size = counted.join(hashed, ["kind", "post_id"], "left"), 2 * vocabulary
+        for column in ("terms", "amounts"):
+            more = F.coalesce(f"more_{column}", F.slice(column, 1, 0))
+            counted = counted.withColumn(column, F.concat(column, more))
+    counted = stored(counted.where(F.size("terms") > 0).select("subreddit", "terms", "amounts"))
+    weights = fit_topics(counted, size, topics, rounds, seed)
+    leading = [(topic, [names[i] for i in np.argsort(-own[:len(names)], kind="stable")[:words_per_topic]])
+               for topic, own in enumerate(weights.T)]
 
-    mix = vector_to_array("topicDistribution")  # all 0 for a post without words of the vocabulary
-    shares = (model.transform(counted).select("subreddit", mix.alias("mix")).where(F.exists("mix", lambda share: share > 0))
-              .select("subreddit", F.posexplode("mix").alias("topic", "share"))
-              .groupBy("subreddit", "topic").agg(F.avg("share").alias("share"), F.count("share").alias("posts")))
+    means = F.array(*(F.avg(F.get("mix", F.lit(topic))) for topic in range(topics)))
+    shares = (with_topics(counted, weights).groupBy("subreddit").agg(F.count("*").alias("posts"), means.alias("means"))
+              .select("subreddit", "posts", F.posexplode("means").alias("topic", "share")))
     order = Window.partitionBy("subreddit").orderBy(F.col("share").desc(), "topic")
     return (shares.withColumn("rank", F.row_number().over(order))
             .join(spark.createDataFrame(leading, "topic int, words array<string>"), "topic")

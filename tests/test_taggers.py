@@ -6,6 +6,7 @@ import datetime as dt
 
 import numpy as np
 
+from forumpulse.operators import topic_model
 from forumpulse.operators.linear_tagger import LinearTagger
 from forumpulse.plans.entities import gazetteer_gaps
 from forumpulse.plans.taggers import evaluate_taggers
@@ -78,6 +79,24 @@ def test_words_beyond_the_vocabulary_count_for_topics(spark, scratch):
     assert all(set(row.words) == {"roses", "tulips"} for row in rows)
 
 
+def test_topic_weights_equal_those_of_a_plain_loop(spark):
+    posts = [([0, 1], [1.0, 2.0]), ([2], [1.0]), ([1, 2], [3.0, 1.0]), ([0, 1, 2], [1.0, 1.0, 1.0])] * 5
+    frame = spark.createDataFrame(posts, "terms array<int>, amounts array<double>").repartition(3)
+    totals = np.random.default_rng(4).random((3, 2))
+    for _ in range(2):
+        weights, totals = topic_model.word_weights(totals), np.zeros((3, 2))
+        for terms, amounts in posts:
+            of_post = np.zeros(2)
+            for _ in range(topic_model.PASSES):
+                parts = [weights[term] * (of_post + 25) for term in terms]
+                parts = [amount * part / part.sum() for amount, part in zip(amounts, parts)]
+                of_post = sum(parts)
+            for term, part in zip(terms, parts):
+                totals[term] += part
+    got = topic_model.fit_topics(frame, words=3, topics=2, rounds=2, seed=4)
+    assert np.allclose(got, topic_model.word_weights(totals), rtol=1e-4)
+
+
 def test_no_posts_give_no_topics(spark, scratch):
     _write_posts(spark, scratch, [])
     assert discussion_topics(spark, scratch).count() == 0
