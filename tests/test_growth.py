@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from forumpulse.functions.running import running_sums
 from forumpulse.operators.annotate import post_tokens
+from forumpulse.operators.similarity import near_duplicate_pairs
 from forumpulse.plans.posts import word_counts
 from forumpulse.plans.taggers import evaluate_taggers
 from forumpulse.sources import merged
@@ -57,3 +58,12 @@ def test_merged_rows_are_dealt_out_once(spark, scratch, monkeypatch):
     assert dealt == [("post_id",)] * 2
     rows = merged.current_rows(spark, scratch + "/table", "kind string, post_id long, text string")
     assert sorted(map(tuple, rows.collect())) == [("C", 1, "new"), ("C", 2_000_001, "new")]
+
+
+def test_near_duplicates_cut_each_text_into_words_once(spark):
+    words = " ".join(f"w{letter}" for letter in "abcdefghijklmnopqrst")
+    posts = spark.createDataFrame([("C", 1, words), ("S", 2, words + "."), ("C", 3, words + " more"), ("C", 4, "other")],
+                                  "kind string, post_id long, text string")
+    pairs = near_duplicate_pairs(posts)
+    assert "regexp_extract_all" not in _plan(pairs)
+    assert sorted((r.post_id_a, r.post_id_b, r.jaccard) for r in pairs.collect()) == [(1, 2, 1.0), (1, 3, 18 / 19), (2, 3, 18 / 19)]
