@@ -48,6 +48,16 @@ def test_deleted_fields_are_withheld_in_every_version(spark, forum, tmp_path):
     assert deletions.deletions_apply(spark, out).isEmpty()
 
 
+@pytest.mark.parametrize("shipped", [terms.MAX_SHIPPED_PHRASES, 0])
+def test_earlier_posts_are_searched_for_many_or_few_phrases(spark, forum, monkeypatch, shipped):
+    monkeypatch.setattr(terms, "MAX_SHIPPED_PHRASES", shipped)
+    new = [(n, "s", f"u{n}", "gizmo talk", 1, day(14.5), day(15)) for n in range(5)]
+    old = [(n, "s", "u", text, 1, day(10), day(15)) for n, text in enumerate(["gizmo", "other", "other", "other"], 10)]
+    top = terms.emerging_phrases(spark, forum(submissions=(SUBMISSIONS, new + old)))
+    # 5 of 5 new posts; of the 4 old ones, one has "gizmo": (6 / 6) / (2 / 5)
+    assert found(top) == {("s", 1, "gizmo talk", 5, 0, 5, 5.0), ("s", 2, "talk", 5, 0, 5, 5.0), ("s", 3, "gizmo", 5, 1, 5, 2.5)}
+
+
 def test_phrases_that_many_authors_take_up(spark, forum):
     new = [(n, "s", f"u{n}", "New Gizmo!", 1, day(14.5), day(15)) for n in range(5)]
     old = [(n, "s", "u", "old talk, new", 1, day(10), day(15)) for n in range(10, 14)]
