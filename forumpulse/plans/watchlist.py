@@ -221,7 +221,7 @@ def payload_files_report(files_path: str, log: DataFrame, gazetteer: DataFrame,
     ``read_downloads`` for the folder's layout).  ``<out_path>/report`` gets the
     report, ``<out_path>/misses`` the downloads without a usable post and why.
     """
-    downloads = read_downloads(log.sparkSession, files_path, log)
+    downloads = stored(read_downloads(log.sparkSession, files_path, log))  # opening each file takes longest
     payload_misses(downloads).write.mode("append").json(f"{out_path}/misses")
     return report_on_payloads(downloads, gazetteer, training, f"{out_path}/report")
 

@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from forumpulse.plans import watchlist
 from forumpulse.plans.annotations import payload_annotations
 from forumpulse.plans.payloads import counts_files_report
 from forumpulse.plans.watchlist import payload_files_report, payload_report
@@ -51,6 +52,19 @@ def test_search_files_report_equals_the_report_from_the_table(spark, medium_dir,
     assert "malformed" in misses
 
 
+def test_downloaded_files_are_opened_once(spark, small_dir, scratch, monkeypatch):
+    t, read = Tables(spark, small_dir), []
+    files = _files(f"{scratch}/in", {1: '{"data": [{"subreddit": "a", "body": "Acme"}]}', 2: ""})  # made-up responses
+    for step in ("payload_misses", "report_on_payloads"):
+        def noted(downloads, *rest, run=getattr(watchlist, step)):
+            read.extend(downloads.inputFiles())
+            return run(downloads, *rest)
+        monkeypatch.setattr(watchlist, step, noted)
+    log = spark.createDataFrame([(1, "C", "acme"), (2, "C", "acme")], "payload_id long, kind string, search_term string")
+    payload_files_report(files, log, t.gazetteer, t.sentiment_training, f"{scratch}/out")
+    assert read and not [path for path in read if "payload_id=" in path]
+
+
 @pytest.fixture()
 def response_dir(spark, small_dir, scratch):
     """A data folder with one made-up response; the lookup tables are those of the small data set."""
