@@ -48,6 +48,9 @@ def latest_retrieval(versions: DataFrame) -> DataFrame:
     return versions.groupBy("kind", "post_id").agg(F.max("retrieved_ts").alias("retrieved_ts"))
 
 
+# Term lists up to this many rows are broadcast to the scan of the texts.
+MAX_BROADCAST_TERMS = 1_000_000
+
 # Candidate ids up to this many rows are broadcast to the scan of all versions.
 MAX_CANDIDATE_IDS = 5_000_000
 
@@ -155,26 +158,29 @@ def term_occurrences(posts: DataFrame, terms: DataFrame, text_col: str = "text",
     """One row per place where a post's text holds a term, with the term in ``search_term``.
 
     ``terms`` has ``search_term`` and, when ``kind_col`` is given, ``kind``: a term
-    then only matches posts of its kind.  Each word of a text goes with the
-    words that follow it, as many as the longest term has, and is joined to the
-    terms on their first word.  This is one plan for term lists of any size, for
-    tables and streams.  The text itself is dropped, so it is never copied per word.
+    then only matches posts of its kind.  Each word of a text is looked up among the
+    terms' first words; only where one begins are the words that follow compared.
+    Up to ``MAX_BROADCAST_TERMS`` terms this happens where the text is read.  A longer
+    list is joined to words that go with those following them, as many as the longest
+    term has, so that the text itself is never copied per word.
     """
-    folded = fold_core(F.trim("search_term"))
+    phrase = F.split(fold_core(F.trim("search_term")), " ")
     kind = [F.col("kind").alias("_kind")] if kind_col else []
-    listed = terms.select(*kind, "search_term", F.split(folded, " ")[0].alias("_first"),
-                          F.concat(folded, F.lit(" ")).alias("_phrase")).where(F.col("_first") != "")
-    longest = listed.agg(F.max(F.size(F.split("_phrase", " ")) - 1)).first()[0] or 1
+    listed = terms.select(*kind, "search_term", phrase[0].alias("_first"), phrase.alias("_phrase")).where(F.col("_first") != "")
     kept = [c for c in posts.columns if c != text_col]
     words = settle(posts.where(F.col(text_col).isNotNull())
                         .select(*kept, F.split(fold_core(F.col(text_col)), " ").alias("_words")), ["_words"])
-
-    def with_following(word: Column, place: Column) -> Column:
-        run = F.array_join(F.slice("_words", place + 1, F.lit(longest)), " ")
-        return F.struct(word.alias("_word"), F.concat(run, F.lit(" ")).alias("_run"))
-
-    placed = words.select(*kept, F.inline_outer(F.transform("_words", with_following)))
-    same = (F.col("_word") == F.col("_first")) & F.col("_run").startswith(F.col("_phrase"))
+    if fits_broadcast(listed, MAX_BROADCAST_TERMS):
+        listed = F.broadcast(listed)
+        placed = words.select(*kept, "_words", F.posexplode("_words").alias("_place", "_word"))
+        following = F.slice("_words", F.col("_place") + 1, F.size("_phrase"))
+    else:
+        longest = listed.agg(F.max(F.size("_phrase"))).first()[0]
+        runs = F.transform("_words", lambda word, place: F.struct(
+            word.alias("_word"), F.slice("_words", place + 1, F.lit(longest)).alias("_run")))
+        placed = words.select(*kept, F.inline_outer(runs))
+        following = F.slice("_run", F.lit(1), F.size("_phrase"))
+    same = (F.col("_word") == F.col("_first")) & (following == F.col("_phrase"))
     if kind_col:
         same = same & (F.col(kind_col) == F.col("_kind"))
     return placed.join(listed, same).select(*kept, "search_term")

@@ -71,29 +71,50 @@ def counts_files_report(files_path: str, log: DataFrame, out_path: str,
     return report_on_counts(downloads, out_path, {"bg_count": "bigint"} if fields is None else fields)
 
 
+def matches_until(matches: DataFrame, times: DataFrame, series: list[str]) -> DataFrame:
+    """Add ``until`` to each row of ``times``: the matches of its series up to and including its ``ts``.
+
+    ``matches`` has the ``series`` columns and ``ts``.  Both are put in one order
+    by time and counted through once, so the work does not grow with the number of
+    matches per row of ``times``.  That is done day by day, with the totals of the
+    days before added, so that a busy series is spread over many tasks.  Rows with
+    a null in ``series`` or ``ts`` are left out.
+    """
+    rows = matches.select(*series, "ts", F.lit(1).alias("_n")).unionByName(
+        times.withColumn("_n", F.lit(0)), allowMissingColumns=True)
+    rows = stored(rows.dropna(subset=[*series, "ts"]).withColumn("_day", F.to_date("ts")))
+    days = rows.groupBy(*series, "_day").agg(F.sum("_n").alias("_total"))
+    before = Window.partitionBy(*series).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.select(*series, "_day", F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_before"))
+    same_day = F.sum("_n").over(Window.partitionBy(*series, "_day").orderBy("ts"))
+    counted = rows.withColumn("_same_day", same_day).where(F.col("_n") == 0).join(days, [*series, "_day"])
+    return counted.select(*times.columns, (F.col("_before") + F.col("_same_day")).alias("until"))
+
+
 def counts_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Service counts next to counts from our own posts for the same term, subreddit and window."""
     t = Tables(spark, data_dir)
     parsed = payload_src.parse_count_payloads(t.count_payloads).filter(~F.col("malformed"))
     buckets = parsed.select("payload_id", "kind", "search_term", "fetched_ts",
                             time_frame_seconds_col(F.col("time_frame")).alias("_secs"),
-                            F.posexplode("_doc.aggs.subreddit").alias("_pos", "b"))
-    buckets = buckets.filter(F.col("_secs").isNotNull()).select(
-        "payload_id", "_pos", "kind", F.col("b.key").alias("subreddit"),
+                            F.explode("_doc.aggs.subreddit").alias("b"))
+    buckets = stored(buckets.filter(F.col("_secs").isNotNull()).select(
+        F.monotonically_increasing_id().alias("bucket"), "payload_id", "kind", F.col("b.key").alias("subreddit"),
         F.col("b.doc_count").alias("service_count"), "search_term", "fetched_ts",
-        minus_seconds(F.col("fetched_ts"), F.col("_secs")).alias("_start"))
+        minus_seconds(F.col("fetched_ts"), F.col("_secs")).alias("start_ts")))
     terms = buckets.select("kind", "search_term").distinct()
     posts = post_ops.post_versions(t.submissions, t.comments).select(
         "kind", "post_id", "subreddit", "text", "created_ts", "retrieved_ts")
-    matched = search_ops.match_current(posts, terms, kind_col="kind").select(
-        "kind", "subreddit", "search_term", "created_ts")
-    per_bucket = (buckets.join(matched, ["kind", "subreddit", "search_term"])
-                  .filter((F.col("created_ts") > F.col("_start")) & (F.col("created_ts") <= F.col("fetched_ts")))
-                  .groupBy("payload_id", "_pos").agg(F.count(F.lit(1)).alias("post_count")))
-    out = buckets.join(per_bucket, ["payload_id", "_pos"], "left")
+    series = ["kind", "subreddit", "search_term"]
+    matched = search_ops.match_current(posts, terms, kind_col="kind").select(*series, F.col("created_ts").alias("ts"))
+    ends = F.inline(F.array(F.struct(F.col("fetched_ts").alias("ts"), F.lit(1).alias("sign")),
+                            F.struct(F.col("start_ts").alias("ts"), F.lit(-1).alias("sign"))))
+    until = matches_until(matched, buckets.select("bucket", *series, ends), series)
+    in_window = until.groupBy("bucket").agg(F.sum(F.col("sign") * F.col("until")).alias("post_count"))
     post_count = F.coalesce(F.col("post_count"), F.lit(0)).cast("bigint")
-    return out.select("payload_id", "subreddit", "service_count", post_count.alias("post_count"),
-                      (F.col("service_count") - post_count).alias("difference"))
+    return buckets.join(in_window, "bucket", "left").select(
+        "payload_id", "subreddit", "service_count", post_count.alias("post_count"),
+        (F.col("service_count") - post_count).alias("difference"))
 
 
 SERIES = ["kind", "search_term", "time_frame", "subreddit"]

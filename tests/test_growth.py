@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from forumpulse.functions.running import running_sums
 from forumpulse.operators.annotate import post_tokens
 from forumpulse.operators.similarity import near_duplicate_pairs
+from forumpulse.plans.payloads import matches_until
 from forumpulse.plans.posts import word_counts
 from forumpulse.plans.taggers import evaluate_taggers
 from forumpulse.sources import merged
@@ -67,3 +70,16 @@ def test_near_duplicates_cut_each_text_into_words_once(spark):
     pairs = near_duplicate_pairs(posts)
     assert "regexp_extract_all" not in _plan(pairs)
     assert sorted((r.post_id_a, r.post_id_b, r.jaccard) for r in pairs.collect()) == [(1, 2, 1.0), (1, 3, 18 / 19), (2, 3, 18 / 19)]
+
+
+def test_matches_of_many_windows_are_counted_without_pairing_them(spark):
+    def at(day, hour):
+        return dt.datetime(2026, 3, day, hour, tzinfo=dt.timezone.utc)
+
+    matches = spark.createDataFrame([("a", at(1, 5)), ("a", at(1, 5)), ("a", at(1, 9)), ("a", at(3, 0)), ("b", at(1, 1)), (None, at(1, 1))],
+                                    "term string, ts timestamp")
+    times = [(1, "a", at(1, 4)), (2, "a", at(1, 5)), (3, "a", at(2, 0)), (4, "a", at(3, 0)), (5, "b", at(9, 0)), (6, "c", at(9, 0)),
+             (7, None, at(9, 0)), (8, "a", None), (2, "a", at(1, 5))]
+    until = matches_until(matches, spark.createDataFrame(times, "id long, term string, ts timestamp"), ["term"])
+    assert sorted((r.id, r.until) for r in until.collect()) == [(1, 0), (2, 2), (2, 2), (3, 3), (4, 4), (5, 1), (6, 0)]
+    assert _plan(until).count("Join") == 1  # only of each day with the totals of the days before

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from forumpulse.operators import search
 from forumpulse.operators.search import match_terms, search_coverage, search_matches, watchlist_hits
 
 AS_OF = dt.datetime(2026, 3, 15)
@@ -67,3 +68,14 @@ def test_long_term_lists_do_not_grow_the_plan(spark):
     plans = [match_terms(posts, terms)._jdf.queryExecution().optimizedPlan().toString() for terms in (few, many)]
     assert abs(len(plans[0]) - len(plans[1])) < 100
     assert sorted(r.search_term for r in match_terms(posts, many).collect()) == ["term 59999", "term 7"]
+
+
+def test_following_words_are_compared_only_where_a_term_begins(spark, monkeypatch):
+    posts = spark.createDataFrame([(1, "New York, new york city"), (2, "a new city; York"), (3, "new")], "post_id long, text string")
+    terms = spark.createDataFrame([("new york",), ("New York City",), ("york",), ("city york new",)], "search_term string")
+    expected = [(1, "New York City"), (1, "new york"), (1, "york"), (2, "york")]
+    found = match_terms(posts, terms)
+    assert "lambda" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted((r.post_id, r.search_term) for r in found.collect()) == expected
+    monkeypatch.setattr(search, "MAX_BROADCAST_TERMS", 2)  # a list too long to send to every task
+    assert sorted((r.post_id, r.search_term) for r in match_terms(posts, terms).collect()) == expected
