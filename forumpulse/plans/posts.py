@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forumpulse.functions.barrier import settle
+from forumpulse.functions.lookup import fits_broadcast
 from forumpulse.functions.text import fold_core, has_letter, has_word_char, is_blank, tokens
 from forumpulse.operators import annotate as annotate_ops
 from forumpulse.operators import posts as post_ops
@@ -82,12 +83,24 @@ def _vectors(t: Tables) -> tuple[DataFrame, int]:
     return vectors, int(dim)
 
 
+# Characters of text whose tokens one task writes with their vectors.
+TEXT_PER_TASK = 4_000_000
+
+
 def token_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every raw token with the vector of its lower-cased form, zeros when unknown."""
+    """Every raw token with the vector of its lower-cased form, zeros when unknown.
+
+    The rows take many times the room of the texts, so the posts are dealt out by the
+    length of their texts.  Within a task equal words stand together: stored files then
+    hold each vector in little room, and are written faster.
+    """
     t = Tables(spark, data_dir)
     vectors, dim = _vectors(t)
-    toks = _raw_tokens(_current(t, ["kind", "post_id", "text"])).withColumn("word", F.lower("token"))
-    joined = toks.join(vectors, "word", "left")
+    length = post_ops.post_versions(t.submissions, t.comments).agg(F.sum(F.length("text"))).first()[0] or 0
+    posts = _current(t, ["kind", "post_id", "text"]).repartition(length // TEXT_PER_TASK + 1, "kind", "post_id")
+    toks = _raw_tokens(posts).withColumn("word", F.lower("token"))
+    joined = toks.join(F.broadcast(vectors) if fits_broadcast(vectors) else vectors, "word", "left")
+    joined = joined.withColumn("_order", F.xxhash64("word")).sortWithinPartitions("_order")
     zeros = F.array_repeat(F.lit(0.0).cast("float"), dim)
     return joined.select("kind", "post_id", "pos", "token",
                          F.coalesce(F.col("vector"), zeros).alias("vector"),

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from forumpulse.functions.running import running_sums
 from forumpulse.operators.annotate import post_tokens
 from forumpulse.operators.similarity import near_duplicate_pairs
+from forumpulse.plans import posts as post_plans
 from forumpulse.plans.payloads import matches_until
 from forumpulse.plans.posts import word_counts
 from forumpulse.plans.taggers import evaluate_taggers
@@ -72,6 +73,23 @@ def test_near_duplicates_cut_each_text_into_words_once(spark):
     assert sorted((r.post_id_a, r.post_id_b, r.jaccard) for r in pairs.collect()) == [(1, 2, 1.0), (1, 3, 18 / 19), (2, 3, 18 / 19)]
 
 
+def test_token_vectors_are_dealt_by_text_length_with_equal_words_together(spark, scratch, monkeypatch):
+    monkeypatch.setattr(post_plans, "TEXT_PER_TASK", 100)
+    ts = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    posts = [(i, "s", "the cat The dog the", ts, ts) for i in range(40)]
+    for table, key, text in (("submissions", "sub_id", "title"), ("comments", "comment_id", "body")):
+        spark.createDataFrame(posts, f"{key} long, subreddit string, {text} string, created_ts timestamp, retrieved_ts timestamp") \
+            .write.parquet(f"{scratch}/{table}.parquet")
+    spark.createDataFrame([("the", [1.0, 2.0]), ("dog", [3.0, 4.0])], "word string, vector array<float>") \
+        .write.parquet(f"{scratch}/word_vectors.parquet")
+    rows = post_plans.token_vectors(spark, scratch).withColumn("task", F.spark_partition_id()).collect()
+    assert len(rows) == 400 and len({r.task for r in rows}) > 8
+    assert {(r.token, tuple(r.vector), r.known) for r in rows} == {
+        ("the", (1.0, 2.0), True), ("The", (1.0, 2.0), True), ("dog", (3.0, 4.0), True), ("cat", (0.0, 0.0), False)}
+    words = [(r.task, r.token.lower()) for r in rows]
+    assert sum(a != b for a, b in zip(words, words[1:])) + 1 == len(set(words))
+
+
 def test_matches_of_many_windows_are_counted_without_pairing_them(spark):
     def at(day, hour):
         return dt.datetime(2026, 3, day, hour, tzinfo=dt.timezone.utc)
